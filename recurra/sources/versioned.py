@@ -1,0 +1,53 @@
+"""A table kept as numbered Parquet versions plus a commit log, for jobs that update a
+stored table step by step (file-by-file merges, streaming micro-batches) without a table
+format that supports MERGE.
+
+Each step writes the whole next version to its own folder and then commits it; readers
+see the highest committed version. A step that is replayed after a failure rewrites the
+same version folder, so replays are idempotent, and a reader never sees a half-written
+version. Each version is read back from Parquet, which also cuts the lineage between steps.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def committed(self) -> list[tuple[int, str]]:
+        """(version, tag) of every commit, in version order. One small row per step."""
+        c = self.commits()
+        if c is None:
+            return []
+        return sorted((int(r["version"]), r["tag"]) for r in c.select("version", "tag").collect())
+
+    def current_version(self) -> int:
+        done = self.committed()
+        return done[-1][0] if done else 0
+
+    def read(self, empty_schema: str | None = None) -> DataFrame | None:
+        v = self.current_version()
+        if v == 0:
+            return self.spark.createDataFrame([], empty_schema) if empty_schema else None
+        return self.spark.read.parquet(self._version_path(v))
+
+    def write_version(self, df: DataFrame, version: int, tag: str) -> None:
+        """Write the full content of `version`, then commit it under `tag`."""
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag"))
+        marker.write.mode("overwrite").parquet(f"{self.root}/_commits/part={version:08d}")
