@@ -46,6 +46,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], empty_schema) if empty_schema else None
         return self.spark.read.parquet(self._version_path(v))
 
+    def read_before(self, version: int, empty_schema: str) -> DataFrame:
+        """The highest committed version below `version` (empty before the first). A
+        replayed step therefore always starts from the same base."""
+        prior = [v for v, _ in self.committed() if v < version]
+        if not prior:
+            return self.spark.createDataFrame([], empty_schema)
+        return self.spark.read.parquet(self._version_path(max(prior)))
+
     def write_version(self, df: DataFrame, version: int, tag: str) -> None:
         """Write the full content of `version`, then commit it under `tag`."""
         df.write.mode("overwrite").parquet(self._version_path(version))
