@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions import normalize_category, read_number
+from recurra.operators import check_rows
 from recurra.plans import duck
 from recurra.sources import ENTITIES, read_extract_files, read_landing, to_bronze
 
@@ -172,45 +173,35 @@ def source_preview(files: DataFrame, lines_1_to_5: DataFrame) -> DataFrame:
 
 def bronze_checks(bronze: DataFrame, table_name: str) -> DataFrame:
     """Every bronze check of one table as report rows
-    (table_name, check, target, severity, observed, passed)."""
-    def rows(df, check, severity, target, observed, passed=None):
-        return df.select(F.lit(table_name).alias("table_name"), F.lit(check).alias("check"),
-                         target.alias("target"), F.lit(severity).alias("severity"),
-                         observed.cast("long").alias("observed"),
-                         (passed if passed is not None else F.lit(True)).alias("passed"))
-
-    parts = [
-        rows(required_null_counts(bronze, table_name), "required_not_null", FAIL,
-             F.concat_ws(".", "table_name", "column_name"), F.col("null_count"), F.col("passed")),
-        rows(optional_null_profile(bronze, table_name), "optional_nulls", INFO,
-             F.concat_ws(".", "table_name", "column_name"), F.col("null_count")),
-    ]
-    dv = domain_violations(bronze, table_name)
-    if dv is not None:
-        domain_cols = list(ENTITIES[table_name].domains)
-        per_col = dv.groupBy("column_name").agg(F.sum("row_count").alias("n"))
-        all_cols = bronze.sparkSession.createDataFrame([(c,) for c in domain_cols], "column_name string")
-        per_col = all_cols.join(per_col, "column_name", "left").select(
-            "column_name", F.coalesce("n", F.lit(0)).alias("n"))
-        parts.append(rows(per_col, "domain", WARN, F.concat(F.lit(table_name + "."), "column_name"),
-                          F.col("n"), F.col("n") == 0))
+    (table_name, check, target, severity, observed, passed).
+
+    All counters are evaluated by ONE aggregation over the table (one scan, partial
+    aggregates per task, a single-row result), then unpivoted into report rows."""
+    ent = ENTITIES[table_name]
+    t = lambda c: f"{table_name}.{c}"
+    checks = [("required_not_null", t(c), FAIL, F.count_if(F.col(c).isNull()), lambda o: o == 0)
+              for c in ent.required]
+    checks += [("optional_nulls", t(c), INFO, F.count_if(F.col(c).isNull()), None) for c in ent.optional]
+    for c, allowed in ent.domains.items():
+        outside = F.col(c).isNull() | ~F.col(c).isin(*allowed)
+        checks.append(("domain", t(c), WARN, F.count_if(outside), lambda o: o == 0))
     if table_name == "subscriptions":
-        parts.append(rows(negative_mrr_check(bronze), "non_negative_mrr", FAIL, F.lit("subscriptions.mrr"),
-                          F.col("negative_count"), F.col("passed")))
-        prof = mrr_profile(bronze)
-        parts.append(rows(prof, "mrr_readable", INFO, F.lit("subscriptions.mrr"), F.col("readable_count")))
-        parts.append(rows(subscription_id_formats(bronze), "id_prefix", WARN,
-                          F.concat(F.lit("subscriptions.subscription_id:"), "prefix"), F.col("row_count"),
-                          F.lit(True)))
+        mrr = read_number("mrr")
+        checks += [
+            ("non_negative_mrr", t("mrr"), FAIL, F.count_if(mrr < 0), lambda o: o == 0),
+            ("mrr_readable", t("mrr"), INFO, F.count(mrr), None),
+        ]
+        checks += [("id_prefix", f"{t('subscription_id')}:{p}", WARN,
+                    F.count_if(F.col("subscription_id").startswith(p)), None) for p in SUBSCRIPTION_ID_PREFIXES]
     if table_name == "feedbacks":
-        parts.append(rows(nps_range_check(bronze), "nps_range", WARN, F.lit("feedbacks.nps_score"),
-                          F.col("out_of_range_count"), F.col("passed")))
-        parts.append(rows(nps_fill_by_channel(bronze), "nps_filled", INFO,
-                          F.concat(F.lit("feedbacks.nps_score:"), "scope"), F.col("filled_count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        score = read_number("nps_score")
+        filled, is_nps = F.col("nps_score").isNotNull(), F.col("channel").eqNullSafe("nps")
+        checks += [
+            ("nps_range", t("nps_score"), WARN, F.count_if((score < 0) | (score > 10)), lambda o: o == 0),
+            ("nps_filled", f"{t('nps_score')}:nps", INFO, F.count_if(filled & is_nps), None),
+            ("nps_filled", f"{t('nps_score')}:other", INFO, F.count_if(filled & ~is_nps), None),
+        ]
+    return check_rows(bronze, table_name, checks)
 
 
 def source_file_rows(source_checks: DataFrame) -> DataFrame:

@@ -133,35 +133,36 @@ def _as_lines(df: DataFrame, id_col: str) -> DataFrame:
 def row_count_audit(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame,
                     ctx: RunContext = RunContext()) -> DataFrame:
     """Per entity: source rows, rows without key, superseded rows, invalid rows, clean rows
-    (and active subscriptions). Each stage is counted by one aggregation; no row moves to
-    the driver."""
-    def stage(entity: str, df: DataFrame, **counts) -> DataFrame:
-        cols = {k: F.lit(0).cast("long") for k in ("source", "with_key", "keys", "clean", "active")}
-        cols.update(counts)
-        return df.agg(*[v.cast("long").alias(k) for k, v in cols.items()]).select(F.lit(entity).alias("entity"), "*")
-
-    c_keyed = customers.where(F.col("customer_id").isNotNull())
-    s_keyed = subscription_versions(subscriptions)
-    f_keyed = feedbacks.where(F.col("feedback_id").isNotNull())
+    (and active subscriptions). Two aggregations per entity: one over the bronze rows
+    (rows, rows with a key, distinct keys with null ids as one key) and one over the cleaned
+    table. No row moves to the driver."""
+    def source_counts(entity: str, df: DataFrame, has_key, key) -> DataFrame:
+        keyed_key = F.when(has_key, key)
+        null_key_group = F.max(F.when(has_key & key.isNull(), 1).otherwise(0))
+        return df.agg(
+            F.count("*").alias("source"), F.count_if(has_key).alias("with_key"),
+            (F.count_distinct(keyed_key) + null_key_group).alias("keys"),
+        ).select(F.lit(entity).alias("entity"), "*", F.lit(0).alias("clean"), F.lit(0).alias("active"))
+
+    def clean_counts(entity: str, df: DataFrame, active=None) -> DataFrame:
+        return df.agg(F.count("*").alias("clean"), (F.count_if(active) if active is not None else F.lit(0)).alias("active")).select(
+            F.lit(entity).alias("entity"), F.lit(0).alias("source"), F.lit(0).alias("with_key"), F.lit(0).alias("keys"),
+            "clean", "active")
+
     parts = [
-        stage("customers", customers, source=F.count("*")),
-        stage("customers", c_keyed, with_key=F.count("*")),
-        stage("customers", keep_latest(c_keyed, ["customer_id"]), keys=F.count("*")),
-        stage("customers", clean_customers(customers, ctx), clean=F.count("*")),
-        stage("subscriptions", subscriptions, source=F.count("*")),
-        stage("subscriptions", s_keyed, with_key=F.count("*")),
-        stage("subscriptions", keep_latest(s_keyed, ["subscription_id"]), keys=F.count("*")),
-        stage("subscriptions", clean_subscriptions(subscriptions, ctx), clean=F.count("*"),
-              active=F.count_if("is_active")),
-        stage("feedbacks", feedbacks, source=F.count("*")),
-        stage("feedbacks", f_keyed, with_key=F.count("*")),
-        stage("feedbacks", keep_latest(f_keyed, ["feedback_id"]), keys=F.count("*")),
-        stage("feedbacks", clean_feedbacks(feedbacks, ctx), clean=F.count("*")),
+        source_counts("customers", customers, F.col("customer_id").isNotNull(), F.col("customer_id")),
+        clean_counts("customers", clean_customers(customers, ctx)),
+        source_counts("subscriptions", subscriptions, F.col("customer_id").isNotNull(),
+                      canonical_subscription_id("subscription_id")),
+        clean_counts("subscriptions", clean_subscriptions(subscriptions, ctx), F.col("is_active")),
+        source_counts("feedbacks", feedbacks, F.col("feedback_id").isNotNull(), F.col("feedback_id")),
+        clean_counts("feedbacks", clean_feedbacks(feedbacks, ctx)),
     ]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    t = u.groupBy("entity").agg(*[F.sum(c).alias(c) for c in ("source", "with_key", "keys", "clean", "active")])
+    cols = ("source", "with_key", "keys", "clean", "active")
+    t = u.groupBy("entity").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
     return t.select(
         "entity", F.col("source").alias("source_rows"),
         (F.col("source") - F.col("with_key")).alias("null_key_rows"),
