@@ -1,13 +1,13 @@
 """Reusable DataFrame operators: dedup, labelled multi-dimension aggregation, ranking,
 reshaping and quality-check report rows."""
 
-from recurra.operators.dedup import keep_latest, latest_marker, SOURCE_ORDER
+from recurra.operators.dedup import keep_latest, SOURCE_ORDER
 from recurra.operators.grouping import by_dimensions
 from recurra.operators.ranking import rank_within
 from recurra.operators.reshape import pivot_counts, share_of_total
 from recurra.operators.checks import check_rows, REPORT_COLUMNS
 
 __all__ = [
-    "keep_latest", "latest_marker", "SOURCE_ORDER", "by_dimensions", "rank_within",
+    "keep_latest", "SOURCE_ORDER", "by_dimensions", "rank_within",
     "pivot_counts", "share_of_total", "check_rows", "REPORT_COLUMNS",
 ]

@@ -16,7 +16,7 @@ from recurra.functions import (
     canonical_subscription_id, normalize_category, read_number, read_timestamp, read_truthy,
     strip_ws, whole_days_between,
 )
-from recurra.operators import keep_latest, latest_marker
+from recurra.operators import keep_latest
 from recurra.plans import duck
 from recurra.sources import read_landing, to_bronze
 
@@ -96,6 +96,18 @@ def canonical_subscription_ids(bronze: DataFrame) -> DataFrame:
     return ids.select("raw_id", canonical_subscription_id("raw_id").alias("canonical_id"))
 
 
+def _superseded_and_latest(versions: DataFrame, key: str, id_col: str):
+    """(superseded lines, latest rows) of keyed versions. The latest row per key comes from
+    keep_latest, which limits each group on the map side; superseded lines are the versions
+    whose (file, line) is not a latest one, found by an anti-join on the line identity, a
+    key without hot values, so no key's versions ever gather in one task."""
+    latest = keep_latest(versions, [key])
+    winners = latest.select("_source_file", "_line_no")
+    superseded = versions.join(winners, ["_source_file", "_line_no"], "left_anti").select(
+        "_source_file", "_line_no", id_col, F.lit("superseded").alias("reason"))
+    return superseded, latest
+
+
 def quarantine_subscriptions(bronze: DataFrame) -> DataFrame:
     """Every distinct source line that does not reach clean_subscriptions, with the first
     reason: missing_customer, superseded (a later line has the same canonical id) or
@@ -104,12 +116,11 @@ def quarantine_subscriptions(bronze: DataFrame) -> DataFrame:
                .select("_source_file", "_line_no", "subscription_id", F.lit("missing_customer").alias("reason")))
     versions = bronze.where(F.col("customer_id").isNotNull()).withColumn(
         "__canon", canonical_subscription_id("subscription_id"))
-    marked = versions.withColumn("__latest", latest_marker(["__canon"]))
+    superseded, latest = _superseded_and_latest(versions, "__canon", "subscription_id")
     mrr = read_number("mrr")
-    dropped = marked.where(~F.col("__latest") | mrr.isNull() | (mrr < 0)).select(
-        "_source_file", "_line_no", "subscription_id",
-        F.when(~F.col("__latest"), "superseded").otherwise("invalid_mrr").alias("reason"))
-    return _as_lines(missing.unionByName(dropped), "subscription_id")
+    invalid = latest.where(mrr.isNull() | (mrr < 0)).select(
+        "_source_file", "_line_no", "subscription_id", F.lit("invalid_mrr").alias("reason"))
+    return _as_lines(missing.unionByName(superseded).unionByName(invalid), "subscription_id")
 
 
 def quarantine_feedbacks(bronze: DataFrame) -> DataFrame:
@@ -117,11 +128,11 @@ def quarantine_feedbacks(bronze: DataFrame) -> DataFrame:
     reason: missing_feedback_id, superseded or missing_customer."""
     missing = (bronze.where(F.col("feedback_id").isNull())
                .select("_source_file", "_line_no", "feedback_id", F.lit("missing_feedback_id").alias("reason")))
-    marked = bronze.where(F.col("feedback_id").isNotNull()).withColumn("__latest", latest_marker(["feedback_id"]))
-    dropped = marked.where(~F.col("__latest") | F.col("customer_id").isNull()).select(
-        "_source_file", "_line_no", "feedback_id",
-        F.when(~F.col("__latest"), "superseded").otherwise("missing_customer").alias("reason"))
-    return _as_lines(missing.unionByName(dropped), "feedback_id")
+    superseded, latest = _superseded_and_latest(bronze.where(F.col("feedback_id").isNotNull()),
+                                                "feedback_id", "feedback_id")
+    no_customer = latest.where(F.col("customer_id").isNull()).select(
+        "_source_file", "_line_no", "feedback_id", F.lit("missing_customer").alias("reason"))
+    return _as_lines(missing.unionByName(superseded).unionByName(no_customer), "feedback_id")
 
 
 def _as_lines(df: DataFrame, id_col: str) -> DataFrame:
