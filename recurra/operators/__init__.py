@@ -6,8 +6,12 @@ from recurra.operators.grouping import by_dimensions
 from recurra.operators.ranking import rank_within
 from recurra.operators.reshape import pivot_counts, share_of_total
 from recurra.operators.checks import check_rows, REPORT_COLUMNS
+from recurra.operators.frames import (
+    count_by, distinct_values, slice_dimension, sort_by_measure, stack, value_counts,
+)
 
 __all__ = [
     "keep_latest", "SOURCE_ORDER", "by_dimensions", "rank_within",
-    "pivot_counts", "share_of_total", "check_rows", "REPORT_COLUMNS",
+    "pivot_counts", "share_of_total", "check_rows", "REPORT_COLUMNS", "count_by", "distinct_values",
+    "slice_dimension", "sort_by_measure", "stack", "value_counts",
 ]

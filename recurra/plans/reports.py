@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
-from recurra.operators import by_dimensions, pivot_counts, rank_within, share_of_total
+from recurra.operators import by_dimensions, count_by, pivot_counts, rank_within, share_of_total, slice_dimension
 from recurra.plans import duck
 from recurra.plans.gold import (
     CHURN_BY_DIMENSION_SQL, FEEDBACK_KPIS_BY_DIMENSION_SQL, MRR_BY_DIMENSION_SQL, churn_by_dimension_job,
@@ -31,7 +31,7 @@ def feedback_by_status(feedbacks: DataFrame, customers: DataFrame) -> DataFrame:
     """Feedback entries per (type, customer status), inner join on exact customer_id, so
     unknown or misspelt ids drop out. Feedback is counted per (customer, type) first: the
     join then meets one row per pair instead of every entry of a heavy account."""
-    per_customer = feedbacks.groupBy("customer_id", "type").agg(F.count("*").alias("n"))
+    per_customer = count_by(feedbacks, ["customer_id", "type"], name="n")
     joined = per_customer.join(customers.select("customer_id", "status"), "customer_id", "inner")
     return joined.groupBy("type", "status").agg(F.sum("n").cast("long").alias("total"))
 
@@ -108,8 +108,7 @@ def lost_mrr_ranking(churn_kpis: DataFrame) -> DataFrame:
 
 def sentiment_by_channel(kpis: DataFrame) -> DataFrame:
     """Positive and negative sentiment shares per channel."""
-    return kpis.where(F.col("dimension") == "channel").select(
-        F.col("dimension_value").alias("channel"), "positive_pct", "negative_pct")
+    return slice_dimension(kpis, "channel", ["positive_pct", "negative_pct"], value_name="channel")
 
 
 def resolution_by_type(kpis: DataFrame) -> DataFrame:
@@ -120,8 +119,8 @@ def resolution_by_type(kpis: DataFrame) -> DataFrame:
 
 def nps_by_channel(kpis: DataFrame) -> DataFrame:
     """Average score and NPS per channel that has at least one score (may be empty)."""
-    return kpis.where((F.col("dimension") == "channel") & F.col("avg_nps_score").isNotNull()).select(
-        F.col("dimension_value").alias("channel"), "avg_nps_score", "nps_calc")
+    return slice_dimension(kpis, "channel", ["avg_nps_score", "nps_calc"], not_null=["avg_nps_score"],
+                           value_name="channel")
 
 
 # ---------------------------------------------------------------- jobs over the landing folder
