@@ -14,8 +14,7 @@ from recurra.plans.bronze import load_bronze
 from recurra.plans.gold import (
     churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, mrr_by_dimension,
 )
-from recurra.plans.quality import quality_gate, check_source_files, _landing_lines, required_null_counts, \
-    negative_mrr_check, TABLE_NAMES
+from recurra.plans.quality import TABLE_NAMES
 from recurra.plans.silver import (
     clean_customers, clean_feedbacks, clean_subscriptions, quarantine_feedbacks, quarantine_subscriptions,
     subscription_versions,
@@ -51,12 +50,9 @@ def daily_full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
     for e in TABLE_NAMES[1:]:
         report = report.unionByName(loads[e].report)
     write_table(report, warehouse, "quality_report")
-
-    source_checks = check_source_files(read_extract_files(spark, source_dir), _landing_lines(spark, source_dir))
-    required = required_null_counts(loads["customers"].table, "customers")
-    for e in TABLE_NAMES[1:]:
-        required = required.unionByName(required_null_counts(loads[e].table, e))
-    gate = quality_gate(source_checks, required, negative_mrr_check(loads["subscriptions"].table))
+    # The gate is read from the stored report: the fail-severity rows are already there,
+    # so the bronze tables are not scanned again.
+    gate = gate_from_report(read_table(spark, warehouse, "quality_report"))
     write_table(gate, warehouse, "quality_gate")
     gate = read_table(spark, warehouse, "quality_gate")
     failed = gate.limit(1).count() > 0
@@ -80,9 +76,17 @@ def daily_full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
         counts += [(t, read_table(spark, warehouse, t).count()) for t in SILVER_AND_GOLD]
 
     tables = spark.createDataFrame(counts, "table_name string, row_count long")
+    log = tables.select("table_name", "row_count", F.lit(ctx.run_id).alias("run_id"),
+                        F.lit(ctx.now).cast("timestamp_ntz").alias("run_at"), F.lit(failed).alias("gate_failed"))
+    write_table(log, warehouse, "refresh_log")
     return RefreshResult(tables=tables, gate=gate, failed=failed)
 
 
+def gate_from_report(report: DataFrame) -> DataFrame:
+    """Failed fail-severity rows of a quality report, as (check, target, observed)."""
+    return report.where((F.col("severity") == "fail") & ~F.col("passed")).select("check", "target", "observed")
+
+
 def daily_full_refresh_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
                            warehouse: str | None = None) -> DataFrame:
     """Run the daily refresh into the shared warehouse folder and return (table_name,

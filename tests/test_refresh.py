@@ -78,3 +78,23 @@ def test_incremental_upserts_resume_and_match_full_clean(spark, scratch):
     assert rows(got.toPandas()) == rows(want.toPandas()) == rows(again.toPandas())
     cust = refresh.incremental_upsert(spark, src, "customers", f"{scratch}/inc_c", CTX)
     assert rows(cust.toPandas()) == rows(clean_customers_job(spark, src, CTX).toPandas())
+
+
+def test_health_score_components(spark):
+    from recurra.plans.profiles import customer_health_score
+    from recurra.plans.silver import clean_customers, clean_feedbacks, clean_subscriptions
+    from recurra.sources import to_bronze
+    c = clean_customers(to_bronze(spark.createDataFrame([
+        ("CUST-1", "A", "a", "starter", "SMB", "active", "2023-01-01", "BR", "f", 1),
+        ("CUST-2", "B", "b", "starter", "SMB", "churned", "2023-01-01", "BR", "f", 2)], CUST), "customers"), CTX)
+    s = clean_subscriptions(to_bronze(spark.createDataFrame([
+        ("SUB-1", "CUST-1", "starter", "active", "99", "2023-01-01", None, "monthly", "f", 1)], SUB), "subscriptions"), CTX)
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    f = clean_feedbacks(to_bronze(spark.createDataFrame([
+        ("FB-1", "CUST-2", "complaint", "email", "negative", "m", "2023-12-30", "2", "no", "f", 1, t),
+        ("FB-2", "CUST-2", "bug", "email", "negative", "m", "2023-12-30", None, "yes", "f", 2, t)], FB), "feedbacks"), CTX)
+    got = {r.customer_id: (r.health_score, r.health_band) for r in customer_health_score(c, s, f).collect()}
+    # CUST-1: active revenue, no feedback -> 30 + 25*0.5 + 20*0.5 + 15 + 10 = 77.5
+    # CUST-2: no revenue, score 2 -> 25*0.2 = 5, sentiment 0, issues 0, resolution 10*0.5 = 5 -> 10
+    assert got == {"CUST-1": (77.5, "healthy"), "CUST-2": (10.0, "at_risk")}
