@@ -35,18 +35,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                    rsd: float = RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(keys..., name): distinct non-null `value` per group, estimated with HLL++ and
-    exact for groups whose estimate is below exact_below. Null keys form groups."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"))
+                    rsd: float = RSD, exact_below: int = EXACT_BELOW, extra=()) -> DataFrame:
+    """(keys..., name, extra...): distinct non-null `value` per group, estimated with HLL++
+    and exact for groups whose estimate is below exact_below. Null keys form groups.
+    `extra` aggregates are computed in the same pass as the sketch."""
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"), *extra)
     small = est.where(F.col("__est") < exact_below).select(*keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, value)
     in_small = rows.join(small, _null_safe_on(rows, small, keys), "left_semi")
     exact = in_small.distinct().groupBy(*keys).agg(F.count("*").alias("__exact"))
     out = est.join(exact, _null_safe_on(est, exact, keys), "left")
+    extra_names = [c for c in est.columns if c not in keys and c != "__est"]
     return out.select(*[est[k] for k in keys],
                       F.when(F.col("__est") < exact_below, F.coalesce("__exact", F.lit(0)))
-                      .otherwise(F.col("__est")).cast("long").alias(name))
+                      .otherwise(F.col("__est")).cast("long").alias(name), *extra_names)
 
 
 def approx_churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS) -> DataFrame:
@@ -82,10 +84,9 @@ def mrr_quantiles_by_plan(subscriptions: DataFrame) -> DataFrame:
 def approx_customers_by_channel(feedbacks: DataFrame) -> DataFrame:
     """Per (month written, channel): exact feedback count and estimated distinct customers."""
     df = feedbacks.select(F.trunc(F.col("created_at").cast("date"), "month").alias("month"), "channel", "customer_id")
-    counts = df.groupBy("month", "channel").agg(F.count("*").cast("long").alias("feedback_count"))
-    reach = approx_distinct(df, ["month", "channel"], "customer_id", "customers")
-    out = counts.join(reach, _null_safe_on(counts, reach, ["month", "channel"]), "left")
-    return out.select(counts.month, counts.channel, "feedback_count", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"))
+    reach = approx_distinct(df, ["month", "channel"], "customer_id", "customers",
+                            extra=[F.count("*").cast("long").alias("feedback_count")])
+    return reach.select("month", "channel", "feedback_count", "customers")
 
 
 # ---------------------------------------------------------------- jobs over the landing folder
