@@ -31,7 +31,8 @@ def held_out(id_col: str) -> Column:
 
 
 def _save(model: PipelineModel, path: str) -> PipelineModel:
-    model.write().overwrite().save(path)
+    """Save to a path that must not exist yet (models are never overwritten), then load."""
+    model.write().save(path)
     return PipelineModel.load(path)
 
 

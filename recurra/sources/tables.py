@@ -1,24 +1,29 @@
-"""Layer tables as Parquet folders under one root; each write replaces the table whole."""
+"""Layer tables under one root, each an append-only versioned table: a write publishes a
+new version that replaces the table's content as a whole for every later reader."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recurra.sources.versioned import VersionedTable
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace the table `name` under root with df. Never call it with a df that reads the
-    same table: Parquet overwrite deletes the old files before the new ones are written."""
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Publish df as the new content of table `name` under root and return the folder
+    written. Safe even when df reads the same table: the new version goes to a new folder."""
+    return VersionedTable(df.sparkSession, table_path(root, name)).publish(df, tag=name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """The current content of table `name` under root."""
+    df = VersionedTable(spark, table_path(root, name)).read()
+    if df is None:
+        raise FileNotFoundError(f"table {name} has no committed version under {root}")
+    return df
 
 
 def register_views(spark: SparkSession, root: str, names) -> None:

@@ -1,61 +1,95 @@
-"""A table kept as numbered Parquet versions plus a commit log, for jobs that update a
-stored table step by step (file-by-file merges, streaming micro-batches) without a table
-format that supports MERGE.
-
-Each step writes the whole next version to its own folder and then commits it; readers
-see the highest committed version. A step that is replayed after a failure rewrites the
-same version folder, so replays are idempotent, and a reader never sees a half-written
-version. Each version is read back from Parquet, which also cuts the lineage between steps.
+"""Append-only versioned tables.
+
+Every write of a table goes to a new folder and is then published by appending one commit
+record (version, tag, folder); readers see, for each version, its latest commit, and the
+table's current content is the highest committed version. Nothing is ever deleted or
+overwritten, so:
+
+* replacing a table never disturbs a reader of the previous version, and a failed write
+  leaves the previous version current;
+* a step replayed after a failure (a file merge, a streaming micro-batch) writes a fresh
+  folder and commits the same version again, so replays are idempotent;
+* each version is read back from Parquet, which cuts the lineage between steps.
+
+Old versions stay on storage until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+COMMIT_SCHEMA = "version long, tag string, folder string, committed_at timestamp_ntz, seq string"
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def commits(self) -> DataFrame | None:
+    def _commit_rows(self) -> list:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            c = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return None
+            return []
+        # One small row per committed step.
+        return c.collect()
+
+    def _folders(self) -> dict[int, tuple[str, str]]:
+        """version -> (folder, tag) of its latest commit."""
+        latest: dict[int, tuple] = {}
+        for r in self._commit_rows():
+            key = (r["committed_at"], r["seq"])
+            if r["version"] not in latest or key > latest[r["version"]][0]:
+                latest[r["version"]] = (key, r["folder"], r["tag"])
+        return {v: (f, t) for v, (_, f, t) in latest.items()}
 
     def committed(self) -> list[tuple[int, str]]:
-        """(version, tag) of every commit, in version order. One small row per step."""
-        c = self.commits()
-        if c is None:
-            return []
-        return sorted((int(r["version"]), r["tag"]) for r in c.select("version", "tag").collect())
+        """(version, tag) of every committed version, in version order."""
+        return sorted((v, t) for v, (_, t) in self._folders().items())
 
     def current_version(self) -> int:
-        done = self.committed()
-        return done[-1][0] if done else 0
+        folders = self._folders()
+        return max(folders) if folders else 0
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(folder)
 
     def read(self, empty_schema: str | None = None) -> DataFrame | None:
-        v = self.current_version()
-        if v == 0:
+        folders = self._folders()
+        if not folders:
             return self.spark.createDataFrame([], empty_schema) if empty_schema else None
-        return self.spark.read.parquet(self._version_path(v))
+        return self._read_folder(folders[max(folders)][0])
 
     def read_before(self, version: int, empty_schema: str) -> DataFrame:
         """The highest committed version below `version` (empty before the first). A
         replayed step therefore always starts from the same base."""
-        prior = [v for v, _ in self.committed() if v < version]
-        if not prior:
+        folders = {v: f for v, (f, _) in self._folders().items() if v < version}
+        if not folders:
             return self.spark.createDataFrame([], empty_schema)
-        return self.spark.read.parquet(self._version_path(max(prior)))
+        return self._read_folder(folders[max(folders)])
+
+    def read_all(self, empty_schema: str, below: int | None = None) -> DataFrame:
+        """Union of every committed version (below `below` if given): for tables where
+        each version holds one step's new rows rather than the whole content."""
+        folders = [f for v, (f, _) in sorted(self._folders().items()) if below is None or v < below]
+        if not folders:
+            return self.spark.createDataFrame([], empty_schema)
+        return self.spark.read.schema(empty_schema).parquet(*folders)
+
+    def write_version(self, df: DataFrame, version: int, tag: str) -> str:
+        """Write `version` to a new folder, then commit it under `tag`."""
+        seq = uuid.uuid4().hex
+        folder = f"{self.root}/v={version:08d}-{seq}"
+        df.write.parquet(folder)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        record = self.spark.createDataFrame([(version, tag, folder, now, seq)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return folder
 
-    def write_version(self, df: DataFrame, version: int, tag: str) -> None:
-        """Write the full content of `version`, then commit it under `tag`."""
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        marker = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag"))
-        marker.write.mode("overwrite").parquet(f"{self.root}/_commits/part={version:08d}")
+    def publish(self, df: DataFrame, tag: str = "") -> str:
+        """Make df the table's new current content."""
+        return self.write_version(df, self.current_version() + 1, tag)

@@ -183,22 +183,27 @@ def late_feedback_stream(stream: DataFrame, late_root: str, forward_root: str, c
                          late_days: int = 7, trigger_once: bool = True) -> StreamingQuery:
     """Route lines landing more than late_days after they were written to a side table
     (one row per distinct source line), and pass every line on unchanged to the regular
-    feedback load folder. Each batch writes its own folders, so a replay overwrites them."""
+    feedback load. Each batch commits its rows as one version of each table, so a replayed
+    batch replaces its own rows instead of adding them twice."""
     spark = stream.sparkSession
+    late_table, forward = VersionedTable(spark, late_root), VersionedTable(spark, forward_root)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{forward_root}/batch={batch_id:08d}")
+        version = batch_id + 1
+        forward.write_version(batch, version, f"batch-{batch_id}")
+        seen = late_table.read_all(LATE_SCHEMA, below=version).select("src_file", "line_no")
         late = late_lines(batch, late_days).dropDuplicates(["src_file", "line_no"])
-        try:
-            seen = spark.read.parquet(late_root).where(F.col("batch") < batch_id).select("src_file", "line_no")
-            late = late.join(seen, ["src_file", "line_no"], "left_anti")
-        except Exception:
-            pass  # no earlier batch has written late lines yet
-        late.write.mode("overwrite").parquet(f"{late_root}/batch={batch_id:08d}")
+        late = late.join(seen, ["src_file", "line_no"], "left_anti")
+        late_table.write_version(late, version, f"batch-{batch_id}")
 
     return _run(stream.writeStream.foreachBatch(route), checkpoint, trigger_once)
 
 
+def read_late_feedback(spark: SparkSession, late_root: str) -> DataFrame:
+    """Every late line routed so far."""
+    return VersionedTable(spark, late_root).read_all(LATE_SCHEMA)
+
+
 # ---------------------------------------------------------------- complaint spikes
 
 ALERT_THRESHOLD = 3
@@ -230,17 +235,22 @@ def complaint_alerts_stream(stream: DataFrame, root: str, checkpoint: str, thres
                             trigger_once: bool = True) -> StreamingQuery:
     """Write complaint-spike alerts as they cross the threshold (update mode: an alert
     appears in the batch that crosses it and is updated while its day stays open)."""
+    table = VersionedTable(stream.sparkSession, root)
+
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id:08d}")
+        table.write_version(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id + 1, f"batch-{batch_id}")
 
     return _run(complaint_alerts(stream, threshold).writeStream.outputMode("update").foreachBatch(store),
                 checkpoint, trigger_once)
 
 
+ALERT_SCHEMA = "day date, customer_id string, complaints long, batch long"
+
+
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current alerts: the latest count written for each (day, customer)."""
-    a = spark.read.parquet(root)
-    w = F.max(F.struct("complaints", "batch")).alias("m")
+    a = VersionedTable(spark, root).read_all(ALERT_SCHEMA)
+    w = F.max(F.struct("batch", "complaints")).alias("m")
     return a.groupBy("day", "customer_id").agg(w).select("day", "customer_id", F.col("m.complaints").alias("complaints"))
 
 
@@ -279,17 +289,14 @@ def late_feedback_stream_job(spark: SparkSession, source_dir: str, late_days: in
     base = state_path(spark, "streams", "late_feedback", fresh=True)
     _drain(late_feedback_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/late",
                                 f"{base}/forward", f"{base}/checkpoint", late_days))
-    return spark.read.schema(LATE_SCHEMA).parquet(f"{base}/late").select(*[c.split()[0] for c in LATE_SCHEMA.split(", ")])
+    return read_late_feedback(spark, f"{base}/late")
 
 
 def complaint_alerts_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_path(spark, "streams", "complaint_alerts", fresh=True)
     _drain(complaint_alerts_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/alerts",
                                    f"{base}/checkpoint"))
-    try:
-        return read_alerts(spark, f"{base}/alerts")
-    except Exception:
-        return spark.createDataFrame([], "day date, customer_id string, complaints bigint")
+    return read_alerts(spark, f"{base}/alerts")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

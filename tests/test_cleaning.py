@@ -11,6 +11,7 @@ from recurra.plans.silver import (
     clean_customers, clean_feedbacks, clean_subscriptions, quarantine_feedbacks, quarantine_subscriptions,
 )
 
+# All rows in this module are made up for the tests.
 CTX = RunContext(as_of=dt.date(2025, 1, 1), now=dt.datetime(2025, 1, 1), run_id="test")
 
 SUB_COLS = ("subscription_id string, customer_id string, plan string, status string, mrr string, start_date string, "

@@ -9,6 +9,7 @@ from recurra.plans import refresh
 from recurra.plans.quality import QualityGateError, enforce_gate, quality_gate_job
 from recurra.plans.silver import clean_customers_job, clean_subscriptions_job
 from tests.conftest import data_dir
+from recurra.sources import read_table
 from tests.helpers import rows
 
 CTX = RunContext()
@@ -22,6 +23,8 @@ FILES = "file_name string, entity string, header string, landed_at timestamp"
 
 
 def _write_landing(spark, folder, bad=False):
+    """Made-up landing tables for the tests: two customers, two subscriptions, two
+    feedback entries and their file listing."""
     import datetime as dt
     t = dt.datetime(2024, 1, 1, 5)
     c = [("CUST-1", "Acme", "a@x.example", "starter", "SMB", "active", "2023-01-01", "BR", "customers_20240101_0000_n00.csv", 1),
@@ -48,10 +51,12 @@ def test_refresh_writes_ten_tables_and_is_repeatable(spark, scratch):
     assert not first.failed
     counts = {r.table_name: r.row_count for r in first.tables.collect()}
     assert len(counts) == 10 and counts["silver_subscriptions"] == 2 and counts["gold_churn_analysis"] == 4
-    snapshot = spark.read.parquet(f"{scratch}/wh/gold_feedback_metrics").toPandas()
+    snapshot = read_table(spark, f"{scratch}/wh", "gold_feedback_metrics").toPandas()
     second = refresh.daily_full_refresh(spark, src, f"{scratch}/wh", CTX)
     assert rows(second.tables.toPandas()) == rows(first.tables.toPandas())
-    assert rows(spark.read.parquet(f"{scratch}/wh/gold_feedback_metrics").toPandas()) == rows(snapshot)
+    assert rows(read_table(spark, f"{scratch}/wh", "gold_feedback_metrics").toPandas()) == rows(snapshot)
+    log = read_table(spark, f"{scratch}/wh", "refresh_log")
+    assert log.count() == 10 and log.where("gate_failed").count() == 0
 
 
 def test_refresh_stops_at_gate(spark, scratch):

@@ -32,3 +32,20 @@ def test_scan_csv_binds_by_name_and_keeps_order(spark, scratch):
     latest = keep_latest(bronze, ["customer_id"])
     got = {r.customer_id: r.name for r in latest.collect()}
     assert len(got) == 1000 and got["CUST-0000000001"] == "Firm 2001" and got["CUST-0000000000"] == "Firm 3000"
+
+
+def test_versioned_tables_never_delete_and_replay_idempotently(spark, scratch):
+    from recurra.sources import read_table, write_table
+    from recurra.sources.versioned import VersionedTable
+    root = f"{scratch}/wh"
+    first = write_table(spark.range(3), root, "t")
+    second = write_table(spark.range(5), root, "t")
+    assert read_table(spark, root, "t").count() == 5
+    assert os.path.isdir(first) and os.path.isdir(second)   # the old version is kept
+    v = VersionedTable(spark, f"{scratch}/steps")
+    v.write_version(spark.range(1), 1, "a")
+    v.write_version(spark.range(2), 1, "a")                 # a replay of step 1
+    v.write_version(spark.range(4), 2, "b")
+    assert v.committed() == [(1, "a"), (2, "b")]
+    assert v.read_before(2, "id long").count() == 2
+    assert v.read_all("id long").count() == 6

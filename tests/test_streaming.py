@@ -100,8 +100,9 @@ def test_late_stream_routes_distinct_late_lines(spark, scratch):
     _stage(spark, feed, list(FILES))
     stream = st.read_feedback_stream(spark, f"{feed}/*", max_files_per_trigger=1)
     _run(st.late_feedback_stream(stream, f"{scratch}/late", f"{scratch}/fwd", f"{scratch}/ck", late_days=7))
-    late = spark.read.parquet(f"{scratch}/late")
+    late = st.read_late_feedback(spark, f"{scratch}/late")
     got = sorted((r.src_file, r.line_no, r.lateness_days) for r in late.collect())
     assert got == [("feedbacks_20240301_0000_n00.csv", 1, 60), ("feedbacks_20240302_0001_n00.csv", 1, 10),
                    ("feedbacks_20240303_0002_n00.csv", 1, 425), ("feedbacks_20240303_0002_n00.csv", 2, 274)]
-    assert spark.read.parquet(f"{scratch}/fwd").count() == sum(len(_landing_rows(n)) for n in FILES)
+    forwarded = st.VersionedTable(spark, f"{scratch}/fwd").read_all(st.FEEDBACK_LANDING_SCHEMA)
+    assert forwarded.count() == sum(len(_landing_rows(n)) for n in FILES)
