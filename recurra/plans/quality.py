@@ -41,15 +41,12 @@ def required_null_counts(bronze: DataFrame, table_name: str) -> DataFrame:
 
 
 def optional_null_profile(bronze: DataFrame, table_name: str) -> DataFrame:
-    """Null count of each optional column, with the table's row count."""
+    """Null count of each optional column, with the table's row count (one aggregation)."""
     cols = ENTITIES[table_name].optional
-    out = _unpivot(bronze, [(c, F.count_if(F.col(c).isNull())) for c in cols] + [("__rows", F.count("*"))])
-    rows = out.where(F.col("column_name") == "__rows").select(F.col("null_count").alias("row_count"))
-    nulls = out.where(F.col("column_name") != "__rows")
-    # Both sides are single aggregated rows of the same job; a join on a constant key keeps
-    # them in one plan.
-    return nulls.withColumn("__k", F.lit(1)).join(rows.withColumn("__k", F.lit(1)), "__k").select(
-        F.lit(table_name).alias("table_name"), "column_name", "null_count", "row_count")
+    items = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).cast("long").alias("null_count"),
+                      F.count("*").cast("long").alias("row_count")) for c in cols]
+    return bronze.agg(F.array(*items).alias("a")).select(F.explode("a").alias("r")).select(
+        F.lit(table_name).alias("table_name"), "r.*")
 
 
 def _exploded(bronze: DataFrame, columns) -> DataFrame:

@@ -25,3 +25,17 @@ def test_feedback_aggregated_before_customer_join(spark, sf001):
     logical = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = logical.find("Join Inner")
     assert join_at >= 0 and "Aggregate [customer_id" in logical[join_at:]
+
+
+def test_no_cross_joins_in_any_query(spark, sf001):
+    from tests.test_reference_sql import CASES
+    from recurra.plans import approx, integrity, profiles
+    skip = {"load_bronze_customers_job", "load_bronze_subscriptions_job", "load_bronze_feedbacks_job",
+            "incremental_customer_upsert_job", "incremental_subscription_upsert_job", "feedback_dedup_stream_job",
+            "feedback_daily_counts_stream_job", "feedback_kpis_stream_job", "late_feedback_stream_job"}
+    jobs = [job for job, _ in CASES if job.__name__ not in skip]
+    jobs += [approx.approx_churn_by_dimension_job, approx.mrr_quantiles_by_plan_job, quality.quality_report_job,
+             profiles.customer_health_score_job, integrity.plan_mismatches_job]
+    for job in jobs:
+        text = plan_text(job(spark, sf001))
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job.__name__
