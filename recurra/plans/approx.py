@@ -16,8 +16,7 @@ from recurra.context import RunContext
 from recurra.functions import pct, r2
 from recurra.functions.numeric import EXACT
 from recurra.operators import by_dimensions
-from recurra.plans import duck
-from recurra.plans.gold import CHURN_DIMENSIONS, WIDE_CTE, silver_frames, wide_job
+from recurra.plans.gold import CHURN_DIMENSIONS, silver_frames, wide_job
 from recurra.plans.silver import CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
 
 RSD = 0.01

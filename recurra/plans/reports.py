@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.operators import by_dimensions, count_by, pivot_counts, rank_within, share_of_total, slice_dimension
-from recurra.plans import duck
 from recurra.plans.gold import (
     CHURN_BY_DIMENSION_SQL, FEEDBACK_KPIS_BY_DIMENSION_SQL, MRR_BY_DIMENSION_SQL, churn_by_dimension_job,
     feedback_kpis_job, mrr_by_dimension_job, silver_frames,

@@ -3,8 +3,6 @@ unreadable latest versions, missing customers, out-of-range scores and boundary
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from recurra.context import RunContext
 from recurra.plans.gold import churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, mrr_by_dimension
 from recurra.plans.silver import (

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from recurra.plans import approx, gold, reports, silver
-from recurra.plans.quality import _landing_lines
 
 
 def test_quarantine_plus_clean_is_every_line(spark, sf001):

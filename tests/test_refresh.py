@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from recurra.context import RunContext
 from recurra.plans import refresh
 from recurra.plans.quality import QualityGateError, enforce_gate, quality_gate_job

@@ -3,8 +3,6 @@ the order key keeps file order so keep-latest works on CSV input."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from recurra.operators import keep_latest
 from recurra.sources import scan_csv, to_bronze
 
