@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
+from recurra.operators import preview_source
 from recurra.plans import duck
 from recurra.plans.quality import (
     QualityGateError, _landing_lines, bronze_checks, check_source_files, source_file_rows,
@@ -39,7 +40,7 @@ def load_bronze(spark: SparkSession, source_dir: str, entity: str, warehouse: st
     lines = _landing_lines(spark, source_dir).where(F.col("entity") == entity)
     source_checks = source_file_rows(check_source_files(files, lines))
     landing = read_landing(spark, source_dir, entity)
-    preview = landing.orderBy("src_file", "line_no").limit(PREVIEW_ROWS)
+    preview = preview_source(landing, PREVIEW_ROWS)
     name = f"bronze_{entity}"
     write_table(to_bronze(landing, entity, ctx.now, ctx.run_id), warehouse, name)
     table = read_table(spark, warehouse, name)

@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import (
-    canonical_subscription_id, normalize_category, read_number, read_timestamp, read_truthy,
-    strip_ws, whole_days_between,
+    canonical_subscription_id, normalize_category, read_number, read_timestamp, read_truthy, whole_days_between,
+)
+from recurra.operators import (
+    drop_null_keys, fill_and_upper, flag_active, keep_latest, keep_valid_amounts, null_out_of_range, stamp_layer,
 )
-from recurra.operators import keep_latest
 from recurra.plans import duck
 from recurra.sources import read_landing, to_bronze
 
 
-def _stamp(ctx: RunContext) -> list:
-    now = F.lit(ctx.now).cast("timestamp_ntz")
-    return [now.alias("_ingested_at"), now.alias("_processed_at")]
+STAMPS = ("_ingested_at", "_processed_at")
 
 
 # ---------------------------------------------------------------- customers
@@ -31,23 +30,21 @@ def _stamp(ctx: RunContext) -> list:
 def clean_customers(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Latest row per customer_id (exact text), categories normalised, created_at typed,
     missing country 'UNKNOWN' and upper-cased, customer_age_days at as_of midnight."""
-    df = keep_latest(bronze.where(F.col("customer_id").isNotNull()), ["customer_id"])
-    created = read_timestamp("created_at")
-    return df.select(
+    df = keep_latest(drop_null_keys(bronze, ["customer_id"]), ["customer_id"])
+    df = fill_and_upper(df.withColumn("created_at", read_timestamp("created_at")), "country", "unknown")
+    df = df.select(
         "customer_id", "name", "email",
         *[normalize_category(c).alias(c) for c in ("plan", "segment", "status")],
-        created.alias("created_at"),
-        F.upper(strip_ws(F.coalesce(F.col("country"), F.lit("unknown")))).alias("country"),
-        whole_days_between(created, ctx.as_of).alias("customer_age_days"),
-        "_source_file", *_stamp(ctx),
-    )
+        "created_at", "country", whole_days_between("created_at", ctx.as_of).alias("customer_age_days"),
+        "_source_file")
+    return stamp_layer(df, STAMPS, ctx.now)
 
 
 # ---------------------------------------------------------------- subscriptions
 
 def subscription_versions(bronze: DataFrame) -> DataFrame:
     """Rows with a customer, keyed by canonical subscription id (null ids stay null)."""
-    return (bronze.where(F.col("customer_id").isNotNull())
+    return (drop_null_keys(bronze, ["customer_id"])
             .withColumn("subscription_id", canonical_subscription_id("subscription_id")))
 
 
@@ -55,18 +52,16 @@ def clean_subscriptions(bronze: DataFrame, ctx: RunContext = RunContext()) -> Da
     """Canonical ids, latest version per id, categories normalised, dates and mrr typed,
     rows with unreadable or negative mrr dropped, is_active and age added."""
     df = keep_latest(subscription_versions(bronze), ["subscription_id"])
-    start, end, mrr = read_timestamp("start_date"), read_timestamp("end_date"), read_number("mrr")
-    status = normalize_category("status")
-    as_of = F.lit(ctx.as_of_midnight).cast("timestamp_ntz")
-    active = status.eqNullSafe("active") & F.coalesce(end.isNull() | (end > as_of), F.lit(False))
     typed = df.select(
         "subscription_id", "customer_id", normalize_category("plan").alias("plan"),
-        status.alias("status"), mrr.alias("mrr"), start.alias("start_date"), end.alias("end_date"),
-        normalize_category("billing_cycle").alias("billing_cycle"),
-        active.alias("is_active"), whole_days_between(start, ctx.as_of).alias("subscription_age_days"),
-        "_source_file", *_stamp(ctx),
-    )
-    return typed.where(F.col("mrr").isNotNull() & (F.col("mrr") >= 0))
+        normalize_category("status").alias("status"), read_number("mrr").alias("mrr"),
+        read_timestamp("start_date").alias("start_date"), read_timestamp("end_date").alias("end_date"),
+        normalize_category("billing_cycle").alias("billing_cycle"), "_source_file")
+    typed = flag_active(typed, ctx.as_of).withColumn(
+        "subscription_age_days", whole_days_between("start_date", ctx.as_of))
+    typed = typed.select("subscription_id", "customer_id", "plan", "status", "mrr", "start_date", "end_date",
+                         "billing_cycle", "is_active", "subscription_age_days", "_source_file")
+    return keep_valid_amounts(stamp_layer(typed, STAMPS, ctx.now), "mrr")
 
 
 # ---------------------------------------------------------------- feedback
@@ -75,17 +70,15 @@ def clean_feedbacks(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFr
     """Latest row per feedback_id, then rows without customer dropped; categories
     normalised, created_at and nps_score typed, out-of-range scores nulled on the nps
     channel only, resolved as a non-null boolean."""
-    df = keep_latest(bronze.where(F.col("feedback_id").isNotNull()), ["feedback_id"])
-    df = df.where(F.col("customer_id").isNotNull())
-    channel = normalize_category("channel")
-    score = read_number("nps_score")
-    score = F.when((channel == "nps") & ~score.between(0, 10), F.lit(None).cast("double")).otherwise(score)
-    return df.select(
+    df = keep_latest(drop_null_keys(bronze, ["feedback_id"]), ["feedback_id"])
+    df = drop_null_keys(df, ["customer_id"])
+    df = df.select(
         "feedback_id", "customer_id", normalize_category("type").alias("type"),
-        channel.alias("channel"), normalize_category("sentiment").alias("sentiment"), "message",
-        read_timestamp("created_at").alias("created_at"), score.alias("nps_score"),
-        read_truthy("resolved").alias("resolved"), "_source_file", *_stamp(ctx),
-    )
+        normalize_category("channel").alias("channel"), normalize_category("sentiment").alias("sentiment"),
+        "message", read_timestamp("created_at").alias("created_at"), read_number("nps_score").alias("nps_score"),
+        read_truthy("resolved").alias("resolved"), "_source_file")
+    df = null_out_of_range(df, "nps_score", 0, 10, F.col("channel") == "nps")
+    return stamp_layer(df, STAMPS, ctx.now)
 
 
 # ---------------------------------------------------------------- audits of the cleaning
