@@ -39,3 +39,13 @@ def test_no_cross_joins_in_any_query(spark, sf001):
     for job in jobs:
         text = plan_text(job(spark, sf001))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, job.__name__
+
+
+def test_one_scan_of_each_table_per_kpi_table(spark, sf001):
+    import re
+    for job, tables in [(gold.feedback_kpis_job, ("feedback_entries", "crm_customers")),
+                        (gold.mrr_by_dimension_job, ("billing_subscriptions", "crm_customers")),
+                        (gold.churn_by_dimension_job, ("billing_subscriptions", "crm_customers"))]:
+        text = plan_text(job(spark, sf001))
+        for t in tables:
+            assert len(re.findall(rf"{t}\.parquet", text)) == 1, (job.__name__, t)

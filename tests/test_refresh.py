@@ -101,3 +101,13 @@ def test_health_score_components(spark):
     # CUST-1: active revenue, no feedback -> 30 + 25*0.5 + 20*0.5 + 15 + 10 = 77.5
     # CUST-2: no revenue, score 2 -> 25*0.2 = 5, sentiment 0, issues 0, resolution 10*0.5 = 5 -> 10
     assert got == {"CUST-1": (77.5, "healthy"), "CUST-2": (10.0, "at_risk")}
+
+
+def test_command_line_refresh(spark, scratch):
+    from recurra.__main__ import main
+    src = f"{scratch}/landing"
+    _write_landing(spark, src)
+    assert main(["refresh", src, f"{scratch}/wh", "--as-of", "2025-01-01", "--run-id", "cli-test"]) == 0
+    assert read_table(spark, f"{scratch}/wh", "silver_customers").count() == 2
+    _write_landing(spark, f"{scratch}/bad", bad=True)
+    assert main(["refresh", f"{scratch}/bad", f"{scratch}/wh2"]) == 1
