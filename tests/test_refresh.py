@@ -111,3 +111,19 @@ def test_command_line_refresh(spark, scratch):
     assert read_table(spark, f"{scratch}/wh", "silver_customers").count() == 2
     _write_landing(spark, f"{scratch}/bad", bad=True)
     assert main(["refresh", f"{scratch}/bad", f"{scratch}/wh2"]) == 1
+
+
+def test_incremental_upsert_resumes_after_a_stop(spark, scratch):
+    from recurra.sources.versioned import VersionedTable
+    src = os.path.join(data_dir(), "sf0.001")
+    root = f"{scratch}/resume"
+    table = VersionedTable(spark, root)
+    pending = refresh._pending_files(spark, src, "subscriptions", table)
+    assert len(pending) >= 2 and pending == sorted(pending)
+    merge = lambda s, r: refresh.merge_subscriptions(s, r, CTX)
+    merge.schema = refresh.SUBSCRIPTION_SILVER_SCHEMA
+    refresh._merge_file(spark, src, "subscriptions", table, pending[0], merge)   # then the job stops
+    assert [t for _, t in table.committed()] == pending[:1]
+    got = refresh.incremental_upsert(spark, src, "subscriptions", root, CTX)
+    assert [t for _, t in table.committed()] == pending
+    assert rows(got.toPandas()) == rows(clean_subscriptions_job(spark, src, CTX).toPandas())
