@@ -127,3 +127,18 @@ def test_incremental_upsert_resumes_after_a_stop(spark, scratch):
     got = refresh.incremental_upsert(spark, src, "subscriptions", root, CTX)
     assert [t for _, t in table.committed()] == pending
     assert rows(got.toPandas()) == rows(clean_subscriptions_job(spark, src, CTX).toPandas())
+
+
+def test_sql_reports_over_stored_tables(spark, scratch):
+    from recurra.plans import reports
+    src = os.path.join(data_dir(), "sf0.001")
+    wh = f"{scratch}/wh"
+    from recurra.plans.silver import clean_customers_job, clean_feedbacks_job
+    from recurra.sources import write_table
+    write_table(clean_customers_job(spark, src, CTX), wh, "silver_customers")
+    write_table(clean_feedbacks_job(spark, src, CTX), wh, "silver_feedbacks")
+    tables = ("silver_customers", "silver_feedbacks")
+    got = reports.warehouse_sql(spark, wh, reports.FEEDBACK_BY_STATUS_SPARK_SQL, tables)
+    assert rows(got.toPandas()) == rows(reports.feedback_by_status_job(spark, src, CTX).toPandas())
+    got = reports.warehouse_sql(spark, wh, reports.CHURNED_FEEDBACK_BY_PLAN_SPARK_SQL, tables)
+    assert rows(got.toPandas()) == rows(reports.churned_feedback_by_plan_job(spark, src, CTX).toPandas())
