@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurra.context import RunContext
-from recurra.functions import normalize_category, read_timestamp, whole_days_between
+from recurra.functions import normalize_category, null_if_token, read_timestamp, whole_days_between
 from recurra.functions.numeric import EXACT
 from recurra.plans.gold import feedback_kpis, feedback_partials
 from recurra.plans.silver import clean_customers, clean_feedbacks
@@ -157,7 +157,6 @@ def feedback_daily_counts_stream(stream: DataFrame, root: str, checkpoint: str,
 
 def to_bronze_value(c: str):
     """A landing column with null tokens made null, as bronze reads it."""
-    from recurra.functions import null_if_token
     return null_if_token(F.col(c))
 
 
