@@ -28,7 +28,7 @@ from recurra.sources.versioned import VersionedTable
 
 FEEDBACK_LANDING_SCHEMA = (
     "feedback_id string, customer_id string, type string, channel string, sentiment string, message string, "
-    "created_at string, nps_score string, resolved string, src_file string, line_no bigint, landed_at timestamp")
+    "created_at string, nps_score string, resolved string, src_file string, line_no bigint, landed_at timestamp_ntz")
 
 CLEAN_FEEDBACK_SCHEMA = (
     "feedback_id string, customer_id string, type string, channel string, sentiment string, message string, "
