@@ -41,12 +41,16 @@ def read_truthy(c: Column | str) -> Column:
     return F.coalesce(F.lower(strip_ws(_col(c))).isin(*TRUTHY), F.lit(False))
 
 
-def _ts_lit(value: dt.date | dt.datetime | Column) -> Column:
-    if isinstance(value, Column):
-        return value
+def ntz_lit(value: dt.date | dt.datetime) -> Column:
+    """A timestamp_ntz literal with exactly this wall-clock time (a date means its midnight).
+    Built from ISO text so neither the driver's nor the session's time zone can shift it."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _ts_lit(value: dt.date | dt.datetime | Column) -> Column:
+    return value if isinstance(value, Column) else ntz_lit(value)
 
 
 def whole_days_between(start: Column | str, end: dt.date | dt.datetime | Column) -> Column:

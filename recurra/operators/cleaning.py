@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recurra.functions import strip_ws
+from recurra.functions import ntz_lit, strip_ws
 
 
 def drop_null_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def null_out_of_range(df: DataFrame, col: str, lo: float, hi: float, scope: Colu
 def flag_active(df: DataFrame, as_of: dt.date, status: str = "status", end: str = "end_date",
                 out: str = "is_active") -> DataFrame:
     """Non-null flag: status is 'active' and the end is null or strictly after as_of midnight."""
-    midnight = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast("timestamp_ntz")
+    midnight = ntz_lit(as_of)
     e = F.col(end)
     return df.withColumn(out, F.col(status).eqNullSafe("active") & F.coalesce(e.isNull() | (e > midnight), F.lit(False)))
 
@@ -44,13 +44,13 @@ def stamp_layer(df: DataFrame, cols: Sequence[str], now: dt.datetime, drop: Sequ
     """Add the layer's run-time columns and drop columns the layer does not keep."""
     stamped = df.drop(*drop)
     for c in cols:
-        stamped = stamped.withColumn(c, F.lit(now).cast("timestamp_ntz"))
+        stamped = stamped.withColumn(c, ntz_lit(now))
     return stamped
 
 
 def add_lineage(df: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
     """Add load time and run id to rows that already carry their source file."""
-    return df.withColumns({"_ingested_at": F.lit(now).cast("timestamp_ntz"), "_dag_run_id": F.lit(run_id)})
+    return df.withColumns({"_ingested_at": ntz_lit(now), "_dag_run_id": F.lit(run_id)})
 
 
 def preview_source(df: DataFrame, n: int = 5, order: Sequence[str] = ("src_file", "line_no")) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
-from recurra.functions import pct, r2
+from recurra.functions import ntz_lit, pct, r2
 from recurra.functions.numeric import EXACT
 from recurra.operators import by_dimensions
 from recurra.plans import duck
@@ -41,7 +41,7 @@ def customer_subscription_wide(subscriptions: DataFrame, customers: DataFrame,
         "subscription_id", "customer_id", "plan", "subscription_status", "mrr", "start_date", "end_date",
         "billing_cycle", "is_active", "subscription_age_days", "name", "email", "segment",
         "customer_status", "country", "customer_age_days", "created_at",
-        F.lit(ctx.now).cast("timestamp_ntz").alias("_gold_generated_at"))
+        ntz_lit(ctx.now).alias("_gold_generated_at"))
 
 
 def mrr_by_dimension(wide: DataFrame, dims=MRR_DIMENSIONS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
-from recurra.functions import repair_customer_id, whole_days_between
+from recurra.functions import ntz_lit, repair_customer_id, whole_days_between
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
 from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
@@ -49,7 +49,7 @@ def end_before_start(subscriptions: DataFrame) -> DataFrame:
 
 def future_feedback_dates(feedbacks: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
     """Clean feedback dated after the as_of midnight, with whole days ahead (warn only)."""
-    as_of = F.lit(ctx.as_of_midnight).cast("timestamp_ntz")
+    as_of = ntz_lit(ctx.as_of)
     return feedbacks.where(F.col("created_at") > as_of).select(
         "feedback_id", "customer_id", "created_at", whole_days_between(as_of, F.col("created_at")).alias("days_ahead"))
 

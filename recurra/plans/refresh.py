@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
+from recurra.functions import ntz_lit
 from recurra.operators import keep_latest
 from recurra.plans.bronze import load_bronze
 from recurra.plans.gold import (
@@ -69,7 +70,7 @@ def daily_full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
         f = read_table(spark, warehouse, "silver_feedbacks")
         write_table(customer_subscription_wide(s, c, ctx), warehouse, "gold_customer_subscription")
         wide = read_table(spark, warehouse, "gold_customer_subscription")
-        gold_now = F.lit(ctx.now).cast("timestamp_ntz").alias("_gold_generated_at")
+        gold_now = ntz_lit(ctx.now).alias("_gold_generated_at")
         write_table(mrr_by_dimension(wide).select("*", gold_now), warehouse, "gold_mrr_by_dimension")
         write_table(churn_by_dimension(wide).select("*", gold_now), warehouse, "gold_churn_analysis")
         write_table(feedback_kpis_by_dimension(f, c).select("*", gold_now), warehouse, "gold_feedback_metrics")
@@ -77,7 +78,7 @@ def daily_full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
 
     tables = spark.createDataFrame(counts, "table_name string, row_count long")
     log = tables.select("table_name", "row_count", F.lit(ctx.run_id).alias("run_id"),
-                        F.lit(ctx.now).cast("timestamp_ntz").alias("run_at"), F.lit(failed).alias("gate_failed"))
+                        ntz_lit(ctx.now).alias("run_at"), F.lit(failed).alias("gate_failed"))
     write_table(log, warehouse, "refresh_log")
     return RefreshResult(tables=tables, gate=gate, failed=failed)
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.functions.parse import ntz_lit
 from recurra.functions.text import null_if_token
 
 
@@ -98,7 +99,7 @@ def to_bronze(landing: DataFrame, entity_name: str, now: dt.datetime | None = No
     ]
     cols += [F.col("src_file").alias("_source_file"), F.col("line_no").cast("long").alias("_line_no")]
     if now is not None:
-        cols.append(F.lit(now).cast("timestamp_ntz").alias("_ingested_at"))
+        cols.append(ntz_lit(now).alias("_ingested_at"))
     if run_id is not None:
         cols.append(F.lit(run_id).alias("_dag_run_id"))
     return landing.select(*cols)
