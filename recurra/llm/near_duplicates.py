@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from recurra.llm.components import connected_components
 from recurra.llm.spans import FIRST, LOWER, run_hashes, text_blocks, window_hashes, word_bounds
@@ -38,6 +38,8 @@ LEAST_PREFIX = 3        # hashes that neighbours in an order must share to be ca
 NEIGHBOURS = 2          # following rows of an order that each row is paired with
 # Pairs rated lower than this are not compared: four standard deviations of a rating below 0.75.
 LEAST_RATING = 0.57
+# Texts that no centre confirms look further, twice: at the best partners of their best partners.
+WIDER, BEST, WIDER_RATING = 2, 10, 0.68
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -150,13 +152,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(_with_values(pairs, sets, "shingles").select("a", "b", "left", "right").mapInArrow(_confirmed, "a long, b long"), "near_links")
 
 
+def _rate(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    return (_with_values(pairs, classes, "signature").select("a", "b", "left", "right")
+            .mapInArrow(_ratings, "a long, b long, rating double").where(F.col("rating") >= least))
+
+
+def _wider(rated: DataFrame, alone: DataFrame, classes: DataFrame) -> DataFrame:
+    """rated, with pairs of each lone text and the best partners of its best partners added."""
+    both = rated.unionByName(rated.select(F.col("b").alias("a"), F.col("a").alias("b"), "rating"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("rating"), "b"))
+    best = stored(both.withColumn("place", place).where(F.col("place") <= BEST).select("a", "b"), "near_best")
+    onward = best.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    reached = alone.select(F.col("doc_id").alias("a")).join(best, "a").join(onward, "b").where("a <> c")
+    new = reached.select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct().join(rated, ["a", "b"], "left_anti")
+    return stored(rated.unionByName(_rate(new, classes, WIDER_RATING)), "near_rated")
+
+
 def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Links between classes(doc_id, signature), enough to connect every group: (a, b), a < b."""
     keys = classes.select("doc_id", "signature").mapInArrow(_keys, "`order` int, key binary, doc_id long")
     ordered = keys.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
     found = stored(ordered.mapInArrow(_neighbours, "a long, b long").distinct(), "near_candidates")
-    rated = stored(_with_values(found, classes, "signature").mapInArrow(_ratings, "a long, b long, rating double")
-                   .where(F.col("rating") >= LEAST_RATING), "near_rated")
+    rated = stored(_rate(found, classes, LEAST_RATING), "near_rated")
     ends = rated.select(F.explode(F.array("a", "b")).alias("doc_id"), "rating")
     nodes = stored(ends.groupBy("doc_id").agg(F.avg("rating").alias("rating")), "near_nodes")
     wanted = nodes.select("doc_id").join(docs.select("doc_id", "text"), "doc_id")
@@ -172,9 +189,15 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     hub = _confirm(spokes.select("a", "b"), sets)
     # A member that its centre confirms stands with it; every other one stands alone.
     at = stored(spokes.join(hub, ["a", "b"]).select("doc_id", "centre"), "near_hubs")
+    alone = stored(nodes.join(at, "doc_id", "left_anti").join(centres, nodes.doc_id == centres.centre, "left_anti").select("doc_id"), "near_alone")
+    for _ in range(WIDER):
+        rated = _wider(rated, alone, classes)
     apart = (rated.join(at.select(F.col("doc_id").alias("a"), F.col("centre").alias("of_a")), "a", "left")
              .join(at.select(F.col("doc_id").alias("b"), F.col("centre").alias("of_b")), "b", "left")
-             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+             .select("a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")).where("of_a <> of_b"))
+    # A text near the edge of a group may be close to its centre alone, so that pair is compared too.
+    tried = F.explode(F.array(*(F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in (("a", "b"), ("of_a", "b"), ("a", "of_b"))))).alias("pair")
+    apart = apart.select(tried).select("pair.*").where("a <> b").distinct()
     return hub.unionByName(_confirm(apart, sets))
 
 
