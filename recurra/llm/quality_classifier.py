@@ -162,6 +162,17 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def drop_low_quality(docs: DataFrame, net: Network, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of docs whose text scores the threshold or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(net)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(shared.value, batch.column("text")) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Learn quality from the labelled documents of a folder and score all of its documents."""
     docs = read_table(spark, folder, "documents")

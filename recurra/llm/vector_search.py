@@ -6,8 +6,8 @@ a neighbour that very many share splits its visitors into parties of a fixed siz
 round. The first lists come from sorted random projections.
 
 Queries walk the graph greedily: from their own neighbours to the neighbours of the best vectors
-seen so far, until the walk's rounds are over. The graph works on half-precision copies, with one
-more component that makes all lengths equal, so the nearest by angle have the largest product;
+seen so far, until the walk's rounds are over. The graph works on copies of one byte a component,
+with one more component that makes all lengths equal, so near vectors have large products;
 results are measured on the original vectors in double precision.
 
 Equal vectors are one node of the graph. Vectors that are null, empty or zero, or that hold null
@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from recurra.llm.tables import read_table, stored
 
 NEAREST = 20
-LIST = 32               # neighbours that a vector keeps
-ORDERS, PARTY = 8, 48   # random orders for the first lists; vectors that meet at once
+LIST = 72               # neighbours that a vector keeps
+ORDERS, PARTY = 8, 72   # random orders for the first lists; vectors that meet at once
 OFFERS = 8              # better neighbours that a vector takes from one meeting
 ROUNDS = 4              # of NN-descent
-HOPS, BREADTH = 3, 24   # steps of a query's walk, and vectors whose neighbours it visits in each
+HOPS, BREADTH = 2, 10   # steps of a query's walk, and vectors whose neighbours it visits in each
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_000) -> Iterator[pa.Table]:
@@ -49,7 +49,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_0
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array, kind=np.float16) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray | pa.Array, kind=np.int8) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
@@ -167,17 +167,18 @@ def _as_doubles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(i, np.array(v, np.float64)) for i, v in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()) if v and None not in v]
         rows = [(i, v) for i, v in rows if np.isfinite(v).all() and v.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), pa.array([(v + 0.0).tobytes() for _, v in rows], pa.binary()),
-                                          pa.array([float(v @ v) for _, v in rows], pa.float64())], names=["vec_id", "exact", "square"])
+                                          pa.array([float(v @ v) for _, v in rows], pa.float64()), pa.array([float(abs(v).max()) for _, v in rows], pa.float64())], names=["vec_id", "exact", "square", "peak"])
 
 
-def _levelled(largest: float):
-    """Half-precision copies, scaled and with one more component, all of length one."""
+def _levelled(largest: float, peak: float):
+    """Copies scaled to at most length one, with one more component that makes up the rest; each
+    component is a whole number from -127 (the peak's negative) to 127."""
     def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _matrix(batch.column("exact"), np.float64) / largest ** 0.5
                 rest = np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([v.tobytes() for v in np.column_stack([x, rest]).astype(np.float16)], pa.binary())], names=["id", "vector"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([v.tobytes() for v in np.rint(np.column_stack([x, rest]) * (127 / peak)).astype(np.int8)], pa.binary())], names=["id", "vector"])
     return level
 
 
@@ -185,15 +186,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     """For each vec_id of queries(vec_id), which are rows of vectors(vec_id, embedding), the nearest
     other vectors found: query_id, rank (from 1), vec_id and score, the inner product. Ties go to
     the smaller vec_id. vec_id is unique; other columns are not read."""
-    exact = stored(vectors.select("vec_id", "embedding").mapInArrow(_as_doubles, "vec_id long, exact binary, square double"), "vectors")
+    exact = stored(vectors.select("vec_id", "embedding").mapInArrow(_as_doubles, "vec_id long, exact binary, square double, peak double"), "vectors")
     # Of equal vectors, the smallest ids are all that a result can hold.
     place = F.row_number().over(Window.partitionBy("exact").orderBy("vec_id"))
     members = exact.withColumn("place", place).where(F.col("place") <= nearest + 1)
     node = F.min("vec_id").over(Window.partitionBy("exact"))
     members = stored(members.select(node.alias("id"), "vec_id", "exact"), "vector_members")
     nodes = members.where("id = vec_id").select("id", "exact")
-    largest = exact.agg(F.max("square")).first()[0] or 1.0
-    graph = neighbour_graph(stored(nodes.mapInArrow(_levelled(largest), "id long, vector binary"), "vector_nodes"))
+    size = exact.agg(F.max("square").alias("largest"), F.min("square").alias("smallest"), F.max("peak").alias("peak")).first()
+    largest = size.largest or 1.0
+    peak = max(size.peak / largest ** 0.5, (1 - size.smallest / largest) ** 0.5) if size.largest else 1.0
+    graph = neighbour_graph(stored(nodes.mapInArrow(_levelled(largest, peak), "id long, vector binary"), "vector_nodes"))
 
     wanted = exact.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), F.col("exact").alias("query"))
     wanted = stored(wanted.join(nodes.select("id", F.col("exact").alias("query")), "query"), "vector_queries")
