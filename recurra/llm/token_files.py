@@ -27,7 +27,7 @@ from recurra.llm.tables import read_table, tokenizer_file
 from recurra.session import state_path
 
 END_ID = 0
-SLOTS = 1 << 20         # words whose ids a worker remembers
+SLOTS = 1 << 21         # words whose ids a worker remembers
 JOINED_WORDS = 4096     # words given to the library in one text
 FILE_OPTIONS = {
     "compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": str(16 << 20), "parquet.page.size": str(256 << 10),
@@ -52,7 +52,7 @@ class WordIds:
 
     def _clear(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
-        self.entry = np.zeros(SLOTS, np.int64)
+        self.entry = np.zeros(SLOTS, np.int32)
         self.ids, self.cuts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode(self, words: list[str]) -> list[np.ndarray]:
@@ -75,7 +75,7 @@ class WordIds:
         starts, ranges = pretokens(data, bounds)
         hashes = run_hashes(data, starts[:-1], starts[1:])
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        if len(self.cuts) > 4 * SLOTS:
+        if len(self.cuts) > 2 * SLOTS:
             self._clear()
         missing = np.flatnonzero(self.keys[slot] != hashes)
         new, at, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
