@@ -1,6 +1,6 @@
 """Byte-level BPE for a whole corpus: every distinct word is encoded once, wherever it occurs.
 
-Texts are split into pre-tokens and grouped into chunks of about 16 MB. A chunk keeps its text as
+Texts are split into pre-tokens and grouped into chunks of about 6 MB. A chunk keeps its text as
 places in a list of its distinct words. The word lists of all chunks meet in a shuffle by word,
 where each word is encoded once for the whole corpus; the ids return to the chunks, which put them
 back at every position. A word that makes up a third of all text is one entry in each chunk's list,
@@ -25,7 +25,7 @@ from recurra.llm.spans import text_blocks
 from recurra.llm.tables import read_table, stored, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 6 << 20
 WORD_GROUPS = 256       # groups of words that are encoded together, by hash
 
 
