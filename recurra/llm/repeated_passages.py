@@ -7,7 +7,7 @@ Holding every window of a corpus in a shuffle costs several times the corpus. A
 comes first: two rows of 2**32 cells, each window counted once in either row. A task's part of the
 sketch is sparse, so it travels as two bytes for each window; the merged sketch never counts a
 window too low, so no repeated window is lost. Only windows whose cells both count two or more
-are then grouped exactly, by a 128-bit hash of their words.
+are then grouped exactly, by a 96-bit hash of their words.
 
 Null and empty texts have no words. A document of fewer than 35 words loses nothing.
 """
@@ -123,7 +123,7 @@ def _estimated_repeats(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-_SUSPECTS = ("doc_id long, n_words long, whole_sha256 string, text string, at array<int>, first array<long>, second array<long>")
+_SUSPECTS = ("doc_id long, n_words long, whole_sha256 string, text string, at array<int>, first array<long>, second array<int>")
 
 
 def _suspects(marks, width: int):
@@ -152,7 +152,7 @@ def _suspects(marks, width: int):
                     ids.cast(pa.int64()), pa.array(np.diff(ranges), pa.int64()),
                     pa.array([hashlib.sha256(x).hexdigest() for x in joined], pa.string()),
                     pa.array([x.decode() if f else None for x, f in zip(joined, found)], pa.string()),
-                    lists(local), lists(hashes[hit].view(np.int64)), lists(second.view(np.int64)),
+                    lists(local), lists(hashes[hit].view(np.int64)), lists((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ], names=["doc_id", "n_words", "whole_sha256", "text", "at", "first", "second"])
     return find
 

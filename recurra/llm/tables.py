@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of df, written once under the shared state folder and read back. Later steps
     start from the written files, so a lost executor costs no more than its running tasks."""
     path = state_path(df.sparkSession, name, fresh=True)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
