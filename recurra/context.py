@@ -20,10 +20,6 @@ class RunContext:
     now: dt.datetime = DEFAULT_NOW
     run_id: str = DEFAULT_RUN_ID
 
-    @property
-    def as_of_midnight(self) -> dt.datetime:
-        return dt.datetime(self.as_of.year, self.as_of.month, self.as_of.day)
-
     @staticmethod
     def today(run_id: str | None = None) -> "RunContext":
         """Context for a live run: as_of is today in UTC, now is the wall clock in UTC."""

@@ -10,6 +10,7 @@ from recurra.functions.text import _col
 # Money and scores are summed as decimals so the result does not depend on how rows are
 # split across tasks; 28 integer and 10 fractional digits.
 EXACT = "decimal(38,10)"
+HUGE = 1e18
 
 
 def r2(c: Column | str) -> Column:
@@ -22,6 +23,18 @@ def pct(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double")) * F.lit(100.0)
 
 
+def exact_part(c: Column | str) -> Column:
+    """The value as a decimal; null from HUGE upwards, where doubles hold no fractions anyway."""
+    return F.when(F.abs(_col(c)) < HUGE, _col(c)).cast(EXACT)
+
+
+def huge_part(c: Column | str) -> Column:
+    """The value where exact_part has none."""
+    return F.when(F.abs(_col(c)) >= HUGE, _col(c))
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column, via decimal; returned as double."""
-    return F.sum(_col(c).cast(EXACT)).cast("double")
+    """Sum of a double column, as a double. Values under HUGE are added as decimals, so their order
+    does not matter; larger ones are added as doubles, so no readable value is lost or stops a job."""
+    exact, huge = F.sum(exact_part(c)).cast("double"), F.sum(huge_part(c))
+    return F.when(huge.isNull(), exact).otherwise(huge + F.coalesce(exact, F.lit(0.0)))

@@ -1,71 +1,41 @@
 """Approximate KPIs for inputs where exact distinct counts or quantiles are too costly.
 
-Distinct counts use HyperLogLog++ (1% standard error). A small group's sketch can be off
-by one through a hash collision, so groups whose estimate is below EXACT_BELOW are
-recounted exactly: those groups have few distinct values by definition, and their rows
-are reduced per (group, value) on the map side before any shuffle."""
+Distinct counts use one HyperLogLog sketch a group, merged across tasks: small groups come out
+exact, large ones within about 1 %."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import pct, r2
-from recurra.functions.numeric import EXACT
+from recurra.functions.numeric import exact_sum
 from recurra.operators import by_dimensions
 from recurra.plans.gold import CHURN_DIMENSIONS, silver_frames, wide_job
-from recurra.plans.silver import CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
+from recurra.plans.silver import CLEAN_FEEDBACKS_CTE
 
-RSD = 0.01
-EXACT_BELOW = 1000
+SKETCH_BITS = 14
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000  # rank error at most 1 / accuracy of the group size
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                    rsd: float = RSD, exact_below: int = EXACT_BELOW, extra=()) -> DataFrame:
-    """(keys..., name, extra...): distinct non-null `value` per group, estimated with HLL++
-    and exact for groups whose estimate is below exact_below. Null keys form groups.
-    `extra` aggregates are computed in the same pass as the sketch."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__est"), *extra)
-    small = est.where(F.col("__est") < exact_below).select(*keys)
-    rows = df.where(F.col(value).isNotNull()).select(*keys, value)
-    in_small = rows.join(small, _null_safe_on(rows, small, keys), "left_semi")
-    exact = in_small.distinct().groupBy(*keys).agg(F.count("*").alias("__exact"))
-    out = est.join(exact, _null_safe_on(est, exact, keys), "left")
-    extra_names = [c for c in est.columns if c not in keys and c != "__est"]
-    return out.select(*[est[k] for k in keys],
-                      F.when(F.col("__est") < exact_below, F.coalesce("__exact", F.lit(0)))
-                      .otherwise(F.col("__est")).cast("long").alias(name), *extra_names)
+def approx_distinct(value: str):
+    """Estimated number of distinct non-null values of a group."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)), F.lit(0)).cast("long")
 
 
 def approx_churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS) -> DataFrame:
     """churn_by_dimension with an estimated distinct customer count."""
-    pairs = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value"),
-                 F.col("customer_id").alias("customer_id")) for d in dims])).alias("p")).select("p.*")
-    totals = approx_distinct(pairs, ["dimension", "dimension_value"], "customer_id", "total_customers")
     cancelled = F.col("subscription_status") == "cancelled"
-    rest = by_dimensions(wide, dims, [
+    out = by_dimensions(wide, dims, [
+        approx_distinct("customer_id").alias("total_customers"),
         F.count_if(F.col("customer_status") == "churned").alias("churned_customers"),
         F.count_if(cancelled).alias("cancelled_subscriptions"),
-        F.sum(F.when(cancelled, F.col("mrr").cast(EXACT))).cast("double").alias("__lost"),
+        exact_sum(F.when(cancelled, F.col("mrr"))).alias("__lost"),
     ])
-    out = rest.join(totals, _null_safe_on(rest, totals, ["dimension", "dimension_value"]), "left")
     return out.select(
-        rest.dimension, rest.dimension_value, F.coalesce("total_customers", F.lit(0)).cast("long").alias("total_customers"),
-        F.col("churned_customers").cast("long"),
+        "dimension", "dimension_value", "total_customers", F.col("churned_customers").cast("long"),
         F.coalesce(r2(pct("churned_customers", "total_customers")), F.lit(0.0)).alias("churn_rate_pct"),
         F.col("cancelled_subscriptions").cast("long"),
         r2(F.try_divide(F.col("__lost"), F.col("cancelled_subscriptions").cast("double"))).alias("avg_mrr_lost"))
@@ -83,9 +53,7 @@ def mrr_quantiles_by_plan(subscriptions: DataFrame) -> DataFrame:
 def approx_customers_by_channel(feedbacks: DataFrame) -> DataFrame:
     """Per (month written, channel): exact feedback count and estimated distinct customers."""
     df = feedbacks.select(F.trunc(F.col("created_at").cast("date"), "month").alias("month"), "channel", "customer_id")
-    reach = approx_distinct(df, ["month", "channel"], "customer_id", "customers",
-                            extra=[F.count("*").cast("long").alias("feedback_count")])
-    return reach.select("month", "channel", "feedback_count", "customers")
+    return df.groupBy("month", "channel").agg(F.count("*").cast("long").alias("feedback_count"), approx_distinct("customer_id").alias("customers"))
 
 
 # ---------------------------------------------------------------- jobs over the landing folder
@@ -109,7 +77,3 @@ APPROX_CUSTOMERS_BY_CHANNEL_EXACT_SQL = f"""
 SELECT date_trunc('month', created_at)::DATE AS month, channel, count(*)::BIGINT AS feedback_count,
        count(DISTINCT customer_id)::BIGINT AS customers
 FROM ({CLEAN_FEEDBACKS_CTE}) GROUP BY 1, 2"""
-
-MRR_QUANTILES_EXACT_SQL = f"""
-SELECT plan, count(*)::BIGINT AS subscription_count, list_sort(list(mrr)) AS sorted_mrr
-FROM ({CLEAN_SUBSCRIPTIONS_CTE}) GROUP BY plan"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import ntz_lit, pct, r2
-from recurra.functions.numeric import EXACT
+from recurra.operators.joins import spread_join
+from recurra.functions.numeric import exact_part, exact_sum, huge_part
 from recurra.operators import by_dimensions
 from recurra.plans import duck
 from recurra.plans.silver import (
@@ -46,11 +47,10 @@ def customer_subscription_wide(subscriptions: DataFrame, customers: DataFrame,
 
 def mrr_by_dimension(wide: DataFrame, dims=MRR_DIMENSIONS) -> DataFrame:
     """Total and active revenue, subscription counts and mean revenue per dimension value."""
-    total = F.sum(F.col("mrr").cast(EXACT))
-    active = F.sum(F.when(F.col("is_active"), F.col("mrr").cast(EXACT)))
+    total, active = exact_sum("mrr"), exact_sum(F.when(F.col("is_active"), F.col("mrr")))
     n = F.count("*")
     out = by_dimensions(wide, dims, [
-        total.cast("double").alias("__total"), active.cast("double").alias("__active"),
+        total.alias("__total"), active.alias("__active"),
         n.alias("subscription_count"), F.count_if("is_active").alias("active_subscription_count"),
     ])
     return out.select(
@@ -74,7 +74,7 @@ def churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS, count: str = "row
         F.count_distinct("customer_id").alias("total_customers"),
         churned.alias("churned_customers"),
         F.count_if(cancelled).alias("cancelled_subscriptions"),
-        F.sum(F.when(cancelled, F.col("mrr").cast(EXACT))).cast("double").alias("__lost"),
+        exact_sum(F.when(cancelled, F.col("mrr"))).alias("__lost"),
     ])
     return out.select(
         "dimension", "dimension_value", F.col("total_customers").cast("long"),
@@ -92,11 +92,10 @@ def churn_by_customer_count(wide: DataFrame, dims=CHURN_DIMENSIONS) -> DataFrame
 
 def feedback_with_customer(feedbacks: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean feedback with the customer's own plan and segment (left join, exact id).
-    A heavy account skews this join; adaptive execution splits its partition."""
+    A heavy account's feedback is dealt to several tasks."""
     c = customers.select("customer_id", "plan", "segment")
-    return feedbacks.select(
-        "feedback_id", "customer_id", "type", "channel", "sentiment", "created_at", "nps_score", "resolved",
-    ).join(c, "customer_id", "left").select(
+    rows = feedbacks.select("feedback_id", "customer_id", "type", "channel", "sentiment", "created_at", "nps_score", "resolved")
+    return spread_join(rows, c, "customer_id", "feedback_id", "left").select(
         "feedback_id", "customer_id", "type", "channel", "sentiment", "created_at", "nps_score",
         "resolved", "plan", "segment")
 
@@ -108,7 +107,7 @@ def feedback_partials(feedbacks: DataFrame, keys=("customer_id", "channel", "typ
     s = F.col("nps_score")
     return feedbacks.groupBy(*keys).agg(
         F.count("*").alias("n"), F.count(s).alias("scored"),
-        F.sum(s.cast(EXACT)).alias("score_sum"),
+        F.sum(exact_part(s)).alias("score_sum"), F.sum(huge_part(s)).alias("huge_score_sum"),
         F.count_if(s >= 9).alias("promoters"), F.count_if(s <= 6).alias("detractors"),
         F.count_if(F.col("sentiment") == "positive").alias("positive"),
         F.count_if(F.col("sentiment") == "negative").alias("negative"),
@@ -120,7 +119,7 @@ def feedback_kpis(partials: DataFrame, dims=FEEDBACK_DIMENSIONS) -> DataFrame:
     names = ("n", "scored", "promoters", "detractors", "positive", "negative", "resolved")
     out = by_dimensions(partials, dims, [
         *[F.sum(c).alias(f"__{c}") for c in names],
-        F.sum("score_sum").cast("double").alias("__score_sum"),
+        (F.coalesce(F.sum("score_sum").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("huge_score_sum"), F.lit(0.0))).alias("__score_sum"),
     ])
     scored = F.col("__scored")
     return out.select(

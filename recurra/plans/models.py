@@ -8,6 +8,9 @@ MLlib text transformers, so training data never passes through the driver.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
-from recurra.functions.numeric import EXACT
+from recurra.functions.numeric import exact_sum
 from recurra.plans.gold import silver_frames
 from recurra.session import state_path
 
@@ -85,14 +88,26 @@ def score_text_classifier(model: PipelineModel, feedbacks: DataFrame, out_col: s
     return IndexToString(inputCol="__pred", outputCol=out_col, labels=labels).transform(df).select("feedback_id", out_col)
 
 
+def _model_path(spark, name, source_dir):
+    """One place for each model and source folder, so that later calls score without training."""
+    return state_path(spark, "models", name, hashlib.sha256(source_dir.encode()).hexdigest()[:16])
+
+
+def _saved_model(spark, path):
+    """The model stored at path, or None if there is none yet."""
+    try:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return PipelineModel.load(path)
+
+
 def _text_job(spark, source_dir, ctx, label_col, labels, out_col, name, model_path):
     f = silver_frames(spark, source_dir, ctx)[2]
-    path = model_path or state_path(spark, "models", name, fresh=True)
-    try:
-        model = PipelineModel.load(path) if model_path else None
-    except Exception:
-        model = None
-    model = model or train_text_classifier(f, label_col, labels, path)
+    path = model_path or _model_path(spark, name, source_dir)
+    model = _saved_model(spark, path) or train_text_classifier(f, label_col, labels, path)
     return score_text_classifier(model, f, out_col)
 
 
@@ -127,7 +142,7 @@ def churn_features(customers: DataFrame, subscriptions: DataFrame, feedbacks: Da
         F.count_if(F.col("nps_score") >= 9).alias("fb_promoters"),
         F.count_if("resolved").alias("fb_resolved"))
     s = subscriptions.groupBy("customer_id").agg(
-        F.count("*").alias("sub_n"), F.sum(F.col("mrr").cast(EXACT)).cast("double").alias("sub_mrr"),
+        F.count("*").alias("sub_n"), exact_sum("mrr").alias("sub_mrr"),
         F.max("mrr").alias("sub_max_mrr"),
         F.count_if(F.col("billing_cycle") == "annual").alias("sub_annual"),
         *[F.count_if(F.col("plan") == p).alias(f"sub_{p}") for p in ("starter", "growth", "enterprise")],
@@ -168,10 +183,6 @@ def churn_propensity_model_job(spark: SparkSession, source_dir: str, ctx: RunCon
     """Churn probability for every clean customer, from feedback and subscription
     features. With model_path pointing at a saved model, scores without retraining."""
     features, cols = churn_features(*silver_frames(spark, source_dir, ctx))
-    path = model_path or state_path(spark, "models", "churn_propensity", fresh=True)
-    try:
-        model = PipelineModel.load(path) if model_path else None
-    except Exception:
-        model = None
-    model = model or train_churn_model(features, cols, path)
+    path = model_path or _model_path(spark, "churn_propensity", source_dir)
+    model = _saved_model(spark, path) or train_churn_model(features, cols, path)
     return score_churn(model, features)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import strip_ws
-from recurra.functions.numeric import EXACT
+from recurra.functions.numeric import exact_sum
 from recurra.operators import rank_within
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
@@ -23,10 +23,10 @@ def customer_feedback_profile(customers: DataFrame, subscriptions: DataFrame, fe
     customer before the joins, so a heavy account is one row by the time it is joined."""
     subs = subscriptions.groupBy("customer_id").agg(
         F.count("*").alias("subscription_count"),
-        F.sum(F.when(F.col("is_active"), F.col("mrr").cast(EXACT))).cast("double").alias("active_mrr"))
+        exact_sum(F.when(F.col("is_active"), F.col("mrr"))).alias("active_mrr"))
     fb = feedbacks.groupBy("customer_id").agg(
         F.count("*").alias("feedback_count"), F.count_if(F.col("type") == "complaint").alias("complaint_count"),
-        F.sum(F.col("nps_score").cast(EXACT)).cast("double").alias("__score_sum"),
+        exact_sum("nps_score").alias("__score_sum"),
         F.count("nps_score").alias("__scored"), F.max("created_at").alias("last_feedback_at"))
     out = customers.select("customer_id", "status", "plan").join(subs, "customer_id", "left").join(fb, "customer_id", "left")
     return out.select(
@@ -74,7 +74,7 @@ def customer_health_score(customers: DataFrame, subscriptions: DataFrame, feedba
     """
     subs = subscriptions.groupBy("customer_id").agg(
         F.count_if("is_active").alias("active_subscriptions"),
-        F.sum(F.when(F.col("is_active"), F.col("mrr").cast(EXACT))).cast("double").alias("active_mrr"))
+        exact_sum(F.when(F.col("is_active"), F.col("mrr"))).alias("active_mrr"))
     fb = feedbacks.groupBy("customer_id").agg(
         F.count("*").alias("n"), F.avg("nps_score").alias("avg_nps"),
         F.count_if(F.col("sentiment") == "positive").alias("pos"),

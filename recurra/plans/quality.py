@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.functions import normalize_category, read_number
+from recurra.functions.numeric import exact_sum
 from recurra.operators import check_rows
 from recurra.plans import duck
 from recurra.sources import ENTITIES, read_extract_files, read_landing, to_bronze
@@ -87,7 +88,7 @@ def mrr_profile(bronze_subs: DataFrame) -> DataFrame:
     v = read_number("mrr")
     return bronze_subs.agg(
         F.min(v).alias("min_mrr"), F.max(v).alias("max_mrr"),
-        F.sum(v.cast("decimal(38,10)")).cast("double").alias("__sum"),
+        exact_sum(v).alias("__sum"),
         F.count(v).cast("long").alias("readable_count"),
     ).select("min_mrr", "max_mrr", F.try_divide(F.col("__sum"), F.col("readable_count").cast("double")).alias("avg_mrr"),
              "readable_count")

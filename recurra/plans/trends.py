@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import pct, r2
-from recurra.functions.numeric import EXACT
+from recurra.functions.numeric import exact_sum
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
 from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
@@ -43,7 +43,7 @@ def mrr_trend_monthly(subscriptions: DataFrame, first: dt.date = FIRST_MONTH, la
                   .otherwise(F.array().cast("array<date>"))).alias("month"))
     d = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
     in_force = cand.where((F.col("start_date") <= d) & (F.col("end_date").isNull() | (F.col("end_date") > d)))
-    agg = in_force.groupBy("month").agg(F.count("*").alias("n"), F.sum(F.col("mrr").cast(EXACT)).cast("double").alias("s"))
+    agg = in_force.groupBy("month").agg(F.count("*").alias("n"), exact_sum("mrr").alias("s"))
     months = months_between_inclusive(subscriptions.sparkSession, first, last)
     return months.join(agg, "month", "left").select(
         "month", F.coalesce("n", F.lit(0)).cast("long").alias("active_subscriptions"),
@@ -63,7 +63,7 @@ def nps_trend_monthly(feedbacks: DataFrame) -> DataFrame:
     s = F.col("nps_score")
     agg = feedbacks.groupBy(_month("created_at").alias("month")).agg(
         F.count("*").cast("long").alias("feedback_count"), F.count(s).cast("long").alias("scored_count"),
-        F.sum(s.cast(EXACT)).cast("double").alias("__sum"),
+        exact_sum(s).alias("__sum"),
         (F.count_if(s >= 9) - F.count_if(s <= 6)).alias("__net"))
     return agg.select(
         "month", "feedback_count", "scored_count",

@@ -42,12 +42,6 @@ def state_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the configured checkpoint folder so Dataset.checkpoint works."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(state_root(spark))
-
-
 def local_session(app: str = "recurra", cores: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development and tests. On a cluster use the session the
     platform provides and call configure() on it."""

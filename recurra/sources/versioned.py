@@ -33,7 +33,9 @@ class VersionedTable:
     def _commit_rows(self) -> list:
         try:
             c = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         # One small row per committed step.
         return c.collect()

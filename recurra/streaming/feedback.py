@@ -36,7 +36,7 @@ CLEAN_FEEDBACK_SCHEMA = (
     "_ingested_at timestamp_ntz, _processed_at timestamp_ntz")
 
 PARTIALS_SCHEMA = (
-    "customer_id string, channel string, type string, n bigint, scored bigint, score_sum decimal(38,10), "
+    "customer_id string, channel string, type string, n bigint, scored bigint, score_sum decimal(38,10), huge_score_sum double, "
     "promoters bigint, detractors bigint, positive bigint, negative bigint, resolved bigint")
 
 BRONZE_FIELDS = ("_source_file", "_line_no", "feedback_id", "customer_id", "type", "channel", "sentiment",
@@ -118,9 +118,10 @@ def feedback_kpis_stream(stream: DataFrame, customers: DataFrame, root: str, che
         measures = ("n", "scored", "promoters", "detractors", "positive", "negative", "resolved")
         summed = base.unionByName(delta).groupBy("customer_id", "channel", "type").agg(
             *[F.sum(F.col(m) * F.col("__sign")).cast("long").alias(m) for m in measures],
-            F.sum(F.col("score_sum") * F.col("__sign")).cast(EXACT).alias("score_sum"))
+            F.sum(F.col("score_sum") * F.col("__sign")).cast(EXACT).alias("score_sum"),
+            F.sum(F.col("huge_score_sum") * F.col("__sign")).alias("huge_score_sum"))
         nxt_partials = summed.where(F.col("n") > 0).select(
-            "customer_id", "channel", "type", "n", "scored", "score_sum", "promoters", "detractors",
+            "customer_id", "channel", "type", "n", "scored", "score_sum", "huge_score_sum", "promoters", "detractors",
             "positive", "negative", "resolved")
         clean.write_version(nxt, version, f"batch-{batch_id}")
         partials.write_version(nxt_partials, version, f"batch-{batch_id}")
@@ -205,14 +206,12 @@ def read_late_feedback(spark: SparkSession, late_root: str) -> DataFrame:
 
 ALERT_THRESHOLD = 3
 ALERT_WINDOW = "1 day"
-ALERT_WATERMARK = "2 days"
 
 
 def complaint_alerts(stream: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Streaming count of distinct complaints per customer and day written; rows at or
-    above threshold are alerts. Event time is created_at with a watermark, so the state of
-    closed days is dropped; stragglers older than the watermark are deliberately ignored
-    here, since an alert about a long-past day is no longer live."""
+    above threshold are alerts. Each feedback id counts once. Dates are what customers wrote, some
+    of them in the future, so no date closes an earlier day: late complaints still count."""
     created = read_timestamp(to_bronze_value("created_at")).cast("timestamp")
     complaints = (stream.select(to_bronze_value("feedback_id").alias("feedback_id"),
                                 to_bronze_value("customer_id").alias("customer_id"),
@@ -220,8 +219,7 @@ def complaint_alerts(stream: DataFrame, threshold: int = ALERT_THRESHOLD) -> Dat
                                 created.alias("event_time"))
                   .where((F.col("type") == "complaint") & F.col("event_time").isNotNull()
                          & F.col("feedback_id").isNotNull() & F.col("customer_id").isNotNull())
-                  .withWatermark("event_time", ALERT_WATERMARK)
-                  .dropDuplicatesWithinWatermark(["feedback_id"]))
+                  .dropDuplicates(["feedback_id"]))
     counts = complaints.groupBy(F.window("event_time", ALERT_WINDOW).alias("w"), "customer_id").agg(
         F.count("*").cast("long").alias("complaints"))
     return counts.select(F.col("w.start").cast("date").alias("day"), "customer_id", "complaints").where(
