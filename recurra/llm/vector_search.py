@@ -10,6 +10,9 @@ seen so far, until the walk's rounds are over. The graph works on copies of one
 with one more component that makes all lengths equal, so near vectors have large products;
 results are measured on the original vectors in double precision.
 
+The search suits vectors of similar length, as embeddings are: where lengths differ by a factor of
+four, about half of the nearest were found in a test.
+
 Equal vectors are one node of the graph. Vectors that are null, empty or zero, or that hold null
 or non-finite components, take no part. All vectors have the same number of components.
 """
