@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from recurra.llm.spans import run_hashes
+from recurra.llm.spans import BLOCK_BYTES, run_hashes
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 # Characters with the Unicode property White_Space.
@@ -79,7 +79,9 @@ def pretokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 def distinct_pretokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pre-tokens of a block: their hashes, the index of one occurrence of each, and for
     every pre-token of the block the index of its distinct one."""
-    hashes = run_hashes(data, starts[:-1], starts[1:])
+    cuts = np.unique(np.append(np.searchsorted(starts[:-1], np.arange(0, len(data), BLOCK_BYTES)), len(starts) - 1))
+    hashes = [run_hashes(data[starts[a]:starts[b]], starts[a:b] - starts[a], starts[a + 1:b + 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:])]
+    hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     return np.unique(hashes, return_index=True, return_inverse=True)
 
 
