@@ -12,10 +12,10 @@ from recurra.context import RunContext
 from recurra.operators import preview_source
 from recurra.plans import duck
 from recurra.plans.quality import (
-    QualityGateError, _landing_lines, bronze_checks, check_source_files, source_file_rows,
+    _landing_lines, bronze_checks, check_source_files, enforce_gate, failed_checks, mrr_profile, source_file_rows,
 )
-from recurra.session import state_path
-from recurra.sources import read_extract_files, read_landing, read_table, to_bronze, write_table
+from recurra.session import default_warehouse
+from recurra.sources import read_extract_files, read_landing, replace_table, to_bronze, write_table
 
 PREVIEW_ROWS = 5
 
@@ -23,45 +23,38 @@ PREVIEW_ROWS = 5
 @dataclass
 class BronzeLoad:
     table: DataFrame        # the stored bronze table, read back
-    report: DataFrame       # quality report rows of this load
+    report: DataFrame       # quality report rows of this load, read back
     preview: DataFrame      # first rows of the source, for header and sample ids
 
-    def failed_checks(self) -> list:
-        """Failed fail-severity rows; bounded by the number of checks and files."""
-        return self.report.where((F.col("severity") == "fail") & ~F.col("passed")).collect()
-
 
 def load_bronze(spark: SparkSession, source_dir: str, entity: str, warehouse: str,
-                ctx: RunContext = RunContext(), raise_on_fail: bool = True) -> BronzeLoad:
+                ctx: RunContext = RunContext(), strict: bool = False) -> BronzeLoad:
     """Check the entity's extract files, replace bronze_<entity> with every landing row
-    (null tokens made null, lineage added), then check the stored table. With
-    raise_on_fail, raise QualityGateError after writing when a fail check failed."""
+    (null tokens made null, lineage added), then check the stored table.
+
+    The file checks and a preview of the source are stored before the rows are loaded; the report
+    of all checks is stored as quality_report_<entity> afterwards, with the revenue profile of
+    subscriptions beside it. With strict, raise QualityGateError at the end when a fail check failed."""
     files = read_extract_files(spark, source_dir).where(F.col("entity") == entity)
     lines = _landing_lines(spark, source_dir).where(F.col("entity") == entity)
-    source_checks = source_file_rows(check_source_files(files, lines))
+    file_checks = replace_table(source_file_rows(check_source_files(files, lines)), warehouse, f"file_checks_{entity}")
     landing = read_landing(spark, source_dir, entity)
-    preview = preview_source(landing, PREVIEW_ROWS)
-    name = f"bronze_{entity}"
-    write_table(to_bronze(landing, entity, ctx.now, ctx.run_id), warehouse, name)
-    table = read_table(spark, warehouse, name)
-    report = source_checks.unionByName(bronze_checks(table, entity))
-    load = BronzeLoad(table=table, report=report, preview=preview)
-    if raise_on_fail:
-        failed = load.failed_checks()
-        if failed:
-            raise QualityGateError(f"bronze {entity}: " + ", ".join(f"{r['check']}:{r['target']}" for r in failed))
-    return load
+    preview = replace_table(preview_source(landing, PREVIEW_ROWS), warehouse, f"source_preview_{entity}")
+    table = replace_table(to_bronze(landing, entity, ctx.now, ctx.run_id), warehouse, f"bronze_{entity}")
+    report = replace_table(file_checks.unionByName(bronze_checks(table, entity)), warehouse, f"quality_report_{entity}")
+    if entity == "subscriptions":
+        write_table(mrr_profile(table), warehouse, "mrr_profile")
+    if strict:
+        enforce_gate(failed_checks(report))
+    return BronzeLoad(table=table, report=report, preview=preview)
 
 
 def _load_job(entity: str):
     def job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
-            warehouse: str | None = None) -> DataFrame:
-        warehouse = warehouse or state_path(spark, "warehouse", f"load_bronze_{entity}")
-        # The stored table is the result; failed checks are in the report and stop the
-        # daily refresh at its gate.
-        return load_bronze(spark, source_dir, entity, warehouse, ctx, raise_on_fail=False).table
+            warehouse: str | None = None, strict: bool = False) -> DataFrame:
+        return load_bronze(spark, source_dir, entity, warehouse or default_warehouse(spark), ctx, strict).table
     job.__name__ = f"load_bronze_{entity}_job"
-    job.__doc__ = f"Load bronze_{entity} into the shared warehouse folder and return the stored table."
+    job.__doc__ = f"Check the {entity} extracts, load bronze_{entity}, check it, and return the stored table."
     return job
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from recurra.context import RunContext
 from recurra.functions import ntz_lit, pct, r2
@@ -141,6 +142,17 @@ def feedback_kpis_by_dimension(feedbacks: DataFrame, customers: DataFrame, dims=
     return feedback_kpis(partials, dims)
 
 
+KPI_TABLES = ("gold_mrr_by_dimension", "gold_churn_analysis", "gold_feedback_metrics")
+
+
+def kpi_rows(kpis: DataFrame, table_name: str) -> DataFrame:
+    """A KPI table with one row for each measure: table_name, dimension, dimension_value, measure and value."""
+    measures = [f.name for f in kpis.schema if isinstance(f.dataType, NumericType)]
+    return kpis.select("dimension", "dimension_value", *[F.col(m).cast("double") for m in measures]).unpivot(
+        ["dimension", "dimension_value"], measures, "measure", "value").select(
+        F.lit(table_name).alias("table_name"), "dimension", "dimension_value", "measure", "value")
+
+
 # ---------------------------------------------------------------- jobs over the landing folder
 
 def silver_frames(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()):

@@ -26,6 +26,7 @@ from recurra.session import state_path
 SENTIMENTS = ("positive", "neutral", "negative")
 FEEDBACK_TYPES = ("complaint", "feature_request", "praise", "bug", "support")
 TEXT_FEATURES = 1 << 16
+HIGH_RISK = 0.5
 
 
 def held_out(id_col: str) -> Column:
@@ -186,3 +187,16 @@ def churn_propensity_model_job(spark: SparkSession, source_dir: str, ctx: RunCon
     path = model_path or _model_path(spark, "churn_propensity", source_dir)
     model = _saved_model(spark, path) or train_churn_model(features, cols, path)
     return score_churn(model, features)
+
+
+def churn_scores_by_segment(scores: DataFrame, customers: DataFrame, high_risk: float = HIGH_RISK) -> DataFrame:
+    """Customers, mean churn score and share of scores from high_risk upwards, per segment and plan."""
+    return customers.select("customer_id", "segment", "plan").join(scores, "customer_id").groupBy("segment", "plan").agg(
+        F.count("*").alias("customers"), F.avg("churn_score").alias("mean_churn_score"),
+        (F.count_if(F.col("churn_score") >= high_risk) / F.count("*") * 100).alias("high_risk_pct"))
+
+
+def churn_scores_by_segment_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
+                                high_risk: float = HIGH_RISK) -> DataFrame:
+    """Where the customers at risk are, by the churn propensity model."""
+    return churn_scores_by_segment(churn_propensity_model_job(spark, source_dir, ctx), silver_frames(spark, source_dir, ctx)[0], high_risk)

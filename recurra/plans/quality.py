@@ -222,6 +222,11 @@ def quality_gate(source_checks: DataFrame, required: DataFrame, negative: DataFr
     return a.unionByName(b).unionByName(c)
 
 
+def failed_checks(report: DataFrame) -> DataFrame:
+    """Failed fail-severity rows of a quality report, as (check, target, observed)."""
+    return report.where((F.col("severity") == FAIL) & ~F.col("passed")).select("check", "target", "observed")
+
+
 def enforce_gate(gate: DataFrame) -> None:
     """Raise QualityGateError naming every failed check when the gate is not empty. The
     gate holds one row per failed check, so collecting it is bounded by the check list."""

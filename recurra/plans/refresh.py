@@ -10,90 +10,78 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import ntz_lit
-from recurra.operators import keep_latest
+from recurra.operators import keep_latest, stack
 from recurra.plans.bronze import load_bronze
 from recurra.plans.gold import (
-    churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, mrr_by_dimension,
+    KPI_TABLES, churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, kpi_rows, mrr_by_dimension,
 )
-from recurra.plans.quality import TABLE_NAMES
+from recurra.plans.quality import TABLE_NAMES, enforce_gate, failed_checks
 from recurra.plans.silver import (
-    clean_customers, clean_feedbacks, clean_subscriptions, quarantine_feedbacks, quarantine_subscriptions,
-    subscription_versions,
+    clean_customers, clean_feedbacks, clean_subscriptions, quarantine_customers, quarantine_feedbacks,
+    quarantine_subscriptions, subscription_versions,
 )
-from recurra.session import state_path
-from recurra.sources import read_extract_files, read_landing, read_table, to_bronze, write_table
+from recurra.session import default_warehouse, state_path
+from recurra.sources import land_csv, read_extract_files, read_landing, read_table, replace_table, to_bronze, write_table
 from recurra.sources.versioned import VersionedTable
 
-SILVER_AND_GOLD = (
-    "silver_customers", "silver_subscriptions", "silver_feedbacks", "gold_customer_subscription",
-    "gold_mrr_by_dimension", "gold_churn_analysis", "gold_feedback_metrics",
-)
-
-
 @dataclass
 class RefreshResult:
     tables: DataFrame       # (table_name, row_count) of every table written
-    gate: DataFrame         # failed fail-severity checks; empty when the run went through
-    failed: bool
+    gate: DataFrame         # failed fail-severity checks; empty when all passed
 
 
 def daily_full_refresh(spark: SparkSession, source_dir: str, warehouse: str,
-                       ctx: RunContext = RunContext()) -> RefreshResult:
-    """Load the three bronze tables, write the quality report, gate on failed fail checks,
-    then rebuild every silver and gold table (and the quarantine tables), each replaced
-    whole. Every step reads tables written by an earlier step, never the one it writes, so
-    a rerun or a restart after a stop rebuilds identical tables from the sources."""
-    counts: list[tuple[str, int]] = []
-    loads = {e: load_bronze(spark, source_dir, e, warehouse, ctx, raise_on_fail=False) for e in TABLE_NAMES}
-    for e, load in loads.items():
-        counts.append((f"bronze_{e}", load.table.count()))
-    report = loads["customers"].report
-    for e in TABLE_NAMES[1:]:
-        report = report.unionByName(loads[e].report)
-    write_table(report, warehouse, "quality_report")
-    # The gate is read from the stored report: the fail-severity rows are already there,
-    # so the bronze tables are not scanned again.
-    gate = gate_from_report(read_table(spark, warehouse, "quality_report"))
-    write_table(gate, warehouse, "quality_gate")
-    gate = read_table(spark, warehouse, "quality_gate")
-    failed = gate.limit(1).count() > 0
-
-    if not failed:
-        b = {e: loads[e].table for e in TABLE_NAMES}
-        write_table(clean_customers(b["customers"], ctx), warehouse, "silver_customers")
-        write_table(clean_subscriptions(b["subscriptions"], ctx), warehouse, "silver_subscriptions")
-        write_table(clean_feedbacks(b["feedbacks"], ctx), warehouse, "silver_feedbacks")
-        write_table(quarantine_subscriptions(b["subscriptions"]), warehouse, "quarantine_subscriptions")
-        write_table(quarantine_feedbacks(b["feedbacks"]), warehouse, "quarantine_feedbacks")
-        c = read_table(spark, warehouse, "silver_customers")
-        s = read_table(spark, warehouse, "silver_subscriptions")
-        f = read_table(spark, warehouse, "silver_feedbacks")
-        write_table(customer_subscription_wide(s, c, ctx), warehouse, "gold_customer_subscription")
-        wide = read_table(spark, warehouse, "gold_customer_subscription")
-        gold_now = ntz_lit(ctx.now).alias("_gold_generated_at")
-        write_table(mrr_by_dimension(wide).select("*", gold_now), warehouse, "gold_mrr_by_dimension")
-        write_table(churn_by_dimension(wide).select("*", gold_now), warehouse, "gold_churn_analysis")
-        write_table(feedback_kpis_by_dimension(f, c).select("*", gold_now), warehouse, "gold_feedback_metrics")
-        counts += [(t, read_table(spark, warehouse, t).count()) for t in SILVER_AND_GOLD]
-
-    tables = spark.createDataFrame(counts, "table_name string, row_count long")
-    log = tables.select("table_name", "row_count", F.lit(ctx.run_id).alias("run_id"),
-                        ntz_lit(ctx.now).alias("run_at"), F.lit(failed).alias("gate_failed"))
-    write_table(log, warehouse, "refresh_log")
-    return RefreshResult(tables=tables, gate=gate, failed=failed)
-
-
-def gate_from_report(report: DataFrame) -> DataFrame:
-    """Failed fail-severity rows of a quality report, as (check, target, observed)."""
-    return report.where((F.col("severity") == "fail") & ~F.col("passed")).select("check", "target", "observed")
+                       ctx: RunContext = RunContext(), strict: bool = False) -> RefreshResult:
+    """Load and check the three bronze tables, then rebuild every silver and gold table (and the
+    quarantine tables), each replaced whole. Failed checks are reported and do not stop the run,
+    since the cleaning deals with missing keys and invalid revenue; with strict they end it after
+    bronze with a QualityGateError, and earlier silver and gold tables stay. Every step reads tables
+    written by an earlier step, never the one it writes, so a rerun or a restart after a stop
+    rebuilds identical tables from the sources."""
+    written: dict[str, DataFrame] = {}
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        written[name] = replace_table(df, warehouse, name)
+        return written[name]
+
+    loads = {e: load_bronze(spark, source_dir, e, warehouse, ctx) for e in TABLE_NAMES}
+    written.update({f"bronze_{e}": load.table for e, load in loads.items()})
+    report = replace_table(stack([load.report for load in loads.values()]), warehouse, "quality_report")
+    gate = replace_table(failed_checks(report), warehouse, "quality_gate")
+    if strict:
+        enforce_gate(gate)
+
+    b = {e: load.table for e, load in loads.items()}
+    c = store("silver_customers", clean_customers(b["customers"], ctx))
+    s = store("silver_subscriptions", clean_subscriptions(b["subscriptions"], ctx))
+    f = store("silver_feedbacks", clean_feedbacks(b["feedbacks"], ctx))
+    write_table(quarantine_customers(b["customers"]), warehouse, "quarantine_customers")
+    write_table(quarantine_subscriptions(b["subscriptions"]), warehouse, "quarantine_subscriptions")
+    write_table(quarantine_feedbacks(b["feedbacks"]), warehouse, "quarantine_feedbacks")
+    wide = store("gold_customer_subscription", customer_subscription_wide(s, c, ctx))
+    generated = ntz_lit(ctx.now).alias("_gold_generated_at")
+    store("gold_mrr_by_dimension", mrr_by_dimension(wide).select("*", generated))
+    store("gold_churn_analysis", churn_by_dimension(wide).select("*", generated))
+    store("gold_feedback_metrics", feedback_kpis_by_dimension(f, c).select("*", generated))
+
+    counts = stack([df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, df in written.items()])
+    log = replace_table(counts.select("table_name", "row_count", F.lit(ctx.run_id).alias("run_id"), ntz_lit(ctx.now).alias("run_at")),
+                        warehouse, "refresh_log")
+    return RefreshResult(tables=log.select("table_name", "row_count"), gate=gate)
 
 
 def daily_full_refresh_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
-                           warehouse: str | None = None) -> DataFrame:
-    """Run the daily refresh into the shared warehouse folder and return (table_name,
-    row_count) of the tables written: three when the gate stopped the run, ten otherwise."""
-    warehouse = warehouse or state_path(spark, "warehouse", "daily_full_refresh")
-    return daily_full_refresh(spark, source_dir, warehouse, ctx).tables
+                           warehouse: str | None = None, strict: bool = False) -> DataFrame:
+    """Run the daily refresh and return (table_name, row_count) of the ten tables written."""
+    return daily_full_refresh(spark, source_dir, warehouse or default_warehouse(spark), ctx, strict).tables
+
+
+def csv_refresh(spark: SparkSession, csv_dir: str, warehouse: str, ctx: RunContext = RunContext(),
+                strict: bool = False) -> DataFrame:
+    """The daily refresh from a folder of CSV extracts alone. Returns every KPI of the gold tables,
+    one row for each table_name, dimension, dimension_value and measure."""
+    daily_full_refresh(spark, land_csv(spark, csv_dir, f"{warehouse.rstrip('/')}/landing"), warehouse, ctx, strict)
+    return stack([kpi_rows(read_table(spark, warehouse, name), name) for name in KPI_TABLES])
 
 
 # ---------------------------------------------------------------- incremental merges

@@ -89,49 +89,42 @@ def canonical_subscription_ids(bronze: DataFrame) -> DataFrame:
     return ids.select("raw_id", canonical_subscription_id("raw_id").alias("canonical_id"))
 
 
-def _superseded_and_latest(versions: DataFrame, key: str, id_col: str):
-    """(superseded lines, latest rows) of keyed versions. The latest row per key comes from
-    keep_latest, which limits each group on the map side; superseded lines are the versions
-    whose (file, line) is not a latest one, found by an anti-join on the line identity, a
-    key without hot values, so no key's versions ever gather in one task."""
-    latest = keep_latest(versions, [key])
-    winners = latest.select("_source_file", "_line_no")
-    superseded = versions.join(winners, ["_source_file", "_line_no"], "left_anti").select(
-        "_source_file", "_line_no", id_col, F.lit("superseded").alias("reason"))
-    return superseded, latest
+def _quarantined(bronze: DataFrame, latest: DataFrame, id_col: str, missing_col: str, missing: str, fault) -> DataFrame:
+    """Distinct source lines that the cleaning drops. A line without missing_col has the reason
+    `missing`; one that is not the latest of its key is superseded; a latest one has the reason that
+    `fault` gives, and stays out when that is null. The join is on the line's identity, which no
+    two lines share, so a key with many versions never gathers in one task."""
+    winners = latest.select("_source_file", "_line_no", F.lit(True).alias("__latest"), fault.alias("__fault"))
+    lines = bronze.select("_source_file", "_line_no", id_col, F.col(missing_col).isNull().alias("__missing")).distinct()
+    reason = (F.when(F.col("__missing"), F.lit(missing)).when(F.col("__latest").isNull(), F.lit("superseded"))
+              .otherwise(F.col("__fault")))
+    return lines.join(winners, ["_source_file", "_line_no"], "left").select(
+        F.col("_source_file").alias("src_file"), F.col("_line_no").alias("line_no"), id_col, reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
+def quarantine_customers(bronze: DataFrame) -> DataFrame:
+    """Every distinct source line that does not reach clean_customers, with the reason:
+    missing_customer_id or superseded. No other defect keeps a customer out."""
+    latest = keep_latest(drop_null_keys(bronze, ["customer_id"]), ["customer_id"])
+    return _quarantined(bronze, latest, "customer_id", "customer_id", "missing_customer_id", F.lit(None).cast("string"))
 
 
 def quarantine_subscriptions(bronze: DataFrame) -> DataFrame:
     """Every distinct source line that does not reach clean_subscriptions, with the first
     reason: missing_customer, superseded (a later line has the same canonical id) or
     invalid_mrr (latest version, but mrr unreadable or negative)."""
-    missing = (bronze.where(F.col("customer_id").isNull())
-               .select("_source_file", "_line_no", "subscription_id", F.lit("missing_customer").alias("reason")))
-    versions = bronze.where(F.col("customer_id").isNotNull()).withColumn(
-        "__canon", canonical_subscription_id("subscription_id"))
-    superseded, latest = _superseded_and_latest(versions, "__canon", "subscription_id")
     mrr = read_number("mrr")
-    invalid = latest.where(mrr.isNull() | (mrr < 0)).select(
-        "_source_file", "_line_no", "subscription_id", F.lit("invalid_mrr").alias("reason"))
-    return _as_lines(missing.unionByName(superseded).unionByName(invalid), "subscription_id")
+    return _quarantined(bronze, keep_latest(subscription_versions(bronze), ["subscription_id"]), "subscription_id",
+                        "customer_id", "missing_customer", F.when(mrr.isNull() | (mrr < 0), "invalid_mrr"))
 
 
 def quarantine_feedbacks(bronze: DataFrame) -> DataFrame:
     """Every distinct source line that does not reach clean_feedbacks, with the first
     reason: missing_feedback_id, superseded or missing_customer."""
-    missing = (bronze.where(F.col("feedback_id").isNull())
-               .select("_source_file", "_line_no", "feedback_id", F.lit("missing_feedback_id").alias("reason")))
-    superseded, latest = _superseded_and_latest(bronze.where(F.col("feedback_id").isNotNull()),
-                                                "feedback_id", "feedback_id")
-    no_customer = latest.where(F.col("customer_id").isNull()).select(
-        "_source_file", "_line_no", "feedback_id", F.lit("missing_customer").alias("reason"))
-    return _as_lines(missing.unionByName(superseded).unionByName(no_customer), "feedback_id")
-
-
-def _as_lines(df: DataFrame, id_col: str) -> DataFrame:
-    # Copies of a redelivered line are identical, so they carry the same reason.
-    return df.distinct().select(
-        F.col("_source_file").alias("src_file"), F.col("_line_no").alias("line_no"), id_col, "reason")
+    latest = keep_latest(drop_null_keys(bronze, ["feedback_id"]), ["feedback_id"])
+    return _quarantined(bronze, latest, "feedback_id", "feedback_id", "missing_feedback_id",
+                        F.when(F.col("customer_id").isNull(), "missing_customer"))
 
 
 def row_count_audit(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame,
@@ -203,6 +196,11 @@ def canonical_subscription_ids_job(spark: SparkSession, source_dir: str) -> Data
     return canonical_subscription_ids(bronze_rows(spark, source_dir, "subscriptions"))
 
 
+def quarantine_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer source lines that the cleaning drops, with the reason."""
+    return quarantine_customers(bronze_rows(spark, source_dir, "customers"))
+
+
 def quarantine_subscriptions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subscription source lines that the cleaning drops, with the reason."""
     return quarantine_subscriptions(bronze_rows(spark, source_dir, "subscriptions"))
@@ -263,6 +261,13 @@ CANONICAL_SUBSCRIPTION_IDS_SQL = f"""
 SELECT raw_id, {duck.canon('raw_id')} AS canonical_id
 FROM (SELECT DISTINCT subscription_id AS raw_id FROM ({duck.bronze('subscriptions')}) WHERE subscription_id IS NOT NULL)"""
 
+QUARANTINE_CUSTOMERS_SQL = f"""
+SELECT DISTINCT _source_file AS src_file, _line_no AS line_no, customer_id,
+       CASE WHEN customer_id IS NULL THEN 'missing_customer_id' ELSE 'superseded' END AS reason
+FROM (SELECT *, (_source_file, _line_no) = max((_source_file, _line_no)) OVER (PARTITION BY customer_id) AS latest
+      FROM ({duck.bronze('customers')}))
+WHERE customer_id IS NULL OR NOT latest"""
+
 QUARANTINE_SUBSCRIPTIONS_SQL = f"""
 WITH b AS ({duck.bronze('subscriptions')}),
 v AS (SELECT *, {duck.canon('subscription_id')} AS canon FROM b WHERE customer_id IS NOT NULL),

@@ -42,6 +42,11 @@ def state_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def default_warehouse(spark: SparkSession) -> str:
+    """The warehouse folder of jobs that are called without one."""
+    return state_path(spark, "warehouse")
+
+
 def local_session(app: str = "recurra", cores: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development and tests. On a cluster use the session the
     platform provides and call configure() on it."""

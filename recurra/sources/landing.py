@@ -103,24 +103,3 @@ def to_bronze(landing: DataFrame, entity_name: str, now: dt.datetime | None = No
     if run_id is not None:
         cols.append(F.lit(run_id).alias("_dag_run_id"))
     return landing.select(*cols)
-
-
-def scan_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed, comma-separated UTF-8 extract files into landing shape.
-
-    Columns bind by header name and stay text; src_file is the file's base name. Spark keeps
-    no line numbers for CSV, so line_no is an order key (strictly increasing in file order
-    within a file, not the literal line number): the split's byte offset plus the row's
-    position in its split. Every row takes at least one byte, so a split's keys stay below
-    the next split's offset. It supports keep-last deduplication without a shuffle at read.
-    multi_line allows quoted line breaks but stops files from being split across tasks.
-    """
-    df = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-          .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False).csv(path))
-    pos = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return df.select(
-        "*",
-        F.col("_metadata.file_name").alias("src_file"),
-        (F.col("_metadata.file_block_start") + pos).alias("line_no"),
-    )

@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Publish df as the new content of table `name` and return that content as stored, whatever is
+    published later."""
+    return df.sparkSession.read.parquet(write_table(df, root, name))
+
+
 def register_views(spark: SparkSession, root: str, names) -> None:
     """Expose stored tables as temporary views so they can be queried with spark.sql."""
     for name in names:

@@ -20,8 +20,11 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from recurra.functions import ntz_lit
+
 COMMIT_SCHEMA = "version long, tag string, folder string, committed_at timestamp_ntz, seq string"
 
 
@@ -88,8 +91,10 @@ class VersionedTable:
         folder = f"{self.root}/v={version:08d}-{seq}"
         df.write.parquet(folder)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        record = self.spark.createDataFrame([(version, tag, folder, now, seq)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        record = self.spark.range(1, numPartitions=1).select(
+            F.lit(version).cast("long").alias("version"), F.lit(tag).alias("tag"), F.lit(folder).alias("folder"),
+            ntz_lit(now).alias("committed_at"), F.lit(seq).alias("seq"))
+        record.write.mode("append").parquet(f"{self.root}/_commits")
         return folder
 
     def publish(self, df: DataFrame, tag: str = "") -> str:

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from recurra.plans import bronze, gold, integrity, profiles, quality, refresh, reports, silver, trends
+from recurra.plans import bronze, gold, integrity, movements, profiles, quality, refresh, reports, silver, trends
 from recurra.plans import approx
 from recurra.streaming import feedback as streams
 from tests.conftest import data_dir
@@ -16,6 +16,11 @@ CASES = [
     (silver.clean_subscriptions_job, silver.CLEAN_SUBSCRIPTIONS_SQL),
     (silver.clean_feedbacks_job, silver.CLEAN_FEEDBACKS_SQL),
     (silver.canonical_subscription_ids_job, silver.CANONICAL_SUBSCRIPTION_IDS_SQL),
+    (silver.quarantine_customers_job, silver.QUARANTINE_CUSTOMERS_SQL),
+    (movements.customer_history_job, movements.CUSTOMER_HISTORY_SQL),
+    (movements.mrr_movements_monthly_job, movements.MRR_MOVEMENTS_MONTHLY_SQL),
+    (movements.cancellations_after_feedback_job, movements.CANCELLATIONS_AFTER_FEEDBACK_SQL),
+    (movements.open_feedback_revenue_job, movements.OPEN_FEEDBACK_REVENUE_SQL),
     (silver.quarantine_subscriptions_job, silver.QUARANTINE_SUBSCRIPTIONS_SQL),
     (silver.quarantine_feedbacks_job, silver.QUARANTINE_FEEDBACKS_SQL),
     (silver.row_count_audit_job, silver.ROW_COUNT_AUDIT_SQL),

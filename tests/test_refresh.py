@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from recurra.context import RunContext
 from recurra.plans import refresh
 from recurra.plans.quality import QualityGateError, enforce_gate, quality_gate_job
@@ -46,7 +48,7 @@ def test_refresh_writes_ten_tables_and_is_repeatable(spark, scratch):
     src = f"{scratch}/landing"
     _write_landing(spark, src)
     first = refresh.daily_full_refresh(spark, src, f"{scratch}/wh", CTX)
-    assert not first.failed
+    assert first.gate.count() == 0
     counts = {r.table_name: r.row_count for r in first.tables.collect()}
     assert len(counts) == 10 and counts["silver_subscriptions"] == 2 and counts["gold_churn_analysis"] == 4
     snapshot = read_table(spark, f"{scratch}/wh", "gold_feedback_metrics").toPandas()
@@ -54,22 +56,47 @@ def test_refresh_writes_ten_tables_and_is_repeatable(spark, scratch):
     assert rows(second.tables.toPandas()) == rows(first.tables.toPandas())
     assert rows(read_table(spark, f"{scratch}/wh", "gold_feedback_metrics").toPandas()) == rows(snapshot)
     log = read_table(spark, f"{scratch}/wh", "refresh_log")
-    assert log.count() == 10 and log.where("gate_failed").count() == 0
+    assert log.count() == 10
 
 
-def test_refresh_stops_at_gate(spark, scratch):
+def test_failed_checks_stop_strict_runs_only(spark, scratch):
     src = f"{scratch}/landing"
     _write_landing(spark, src, bad=True)
     result = refresh.daily_full_refresh(spark, src, f"{scratch}/wh", CTX)
-    assert result.failed
-    assert sorted(r.table_name for r in result.tables.collect()) == [
-        "bronze_customers", "bronze_feedbacks", "bronze_subscriptions"]
+    assert result.tables.count() == 10
     assert [(r.check, r.target, r.observed) for r in result.gate.collect()] == [("non_negative_mrr", "subscriptions.mrr", 1)]
-    try:
+    assert read_table(spark, f"{scratch}/wh", "silver_subscriptions").count() == 1
+    with pytest.raises(QualityGateError, match="non_negative_mrr"):
+        refresh.daily_full_refresh(spark, src, f"{scratch}/strict", CTX, strict=True)
+    assert read_table(spark, f"{scratch}/strict", "bronze_subscriptions").count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{scratch}/strict", "silver_subscriptions")
+    with pytest.raises(QualityGateError, match="non_negative_mrr"):
         enforce_gate(quality_gate_job(spark, src))
-        raise AssertionError("gate should raise")
-    except QualityGateError as e:
-        assert "non_negative_mrr" in str(e)
+
+
+def test_bronze_load_stores_its_checks(spark, scratch):
+    from recurra.plans.bronze import load_bronze_subscriptions_job
+    src, wh = f"{scratch}/landing", f"{scratch}/wh"
+    _write_landing(spark, src, bad=True)
+    assert load_bronze_subscriptions_job(spark, src, warehouse=wh).count() == 2
+    report = {(r.check, r.target): (r.observed, r.passed) for r in read_table(spark, wh, "quality_report_subscriptions").collect()}
+    assert report[("source_file", "subscriptions_20240101_0000_n00.csv")] == (2, True)
+    assert report[("non_negative_mrr", "subscriptions.mrr")] == (1, False)
+    assert tuple(read_table(spark, wh, "mrr_profile").first())[:3] == (-1.0, 99.0, 49.0)
+    with pytest.raises(QualityGateError, match="non_negative_mrr"):
+        load_bronze_subscriptions_job(spark, src, warehouse=wh, strict=True)
+
+
+def test_backfill_sees_only_files_landed_by_then(spark, scratch):
+    import datetime as dt
+    from recurra.plans.backfill import backfill_gold_kpis
+    src = f"{scratch}/landing"
+    _write_landing(spark, src)
+    got = backfill_gold_kpis(spark, src, f"{scratch}/wh", dt.date(2023, 12, 1), dt.date(2024, 1, 1))
+    assert {r.month for r in got.select("month").distinct().collect()} == {dt.date(2024, 1, 1)}
+    plans = {r.dimension_value: r.value for r in got.where("dimension = 'plan' AND measure = 'total_mrr'").collect()}
+    assert plans == {"starter": 99.0, "growth": 349.0}
 
 
 def test_incremental_upserts_resume_and_match_full_clean(spark, scratch):
@@ -110,7 +137,7 @@ def test_command_line_refresh(spark, scratch):
     assert main(["refresh", src, f"{scratch}/wh", "--as-of", "2025-01-01", "--run-id", "cli-test"]) == 0
     assert read_table(spark, f"{scratch}/wh", "silver_customers").count() == 2
     _write_landing(spark, f"{scratch}/bad", bad=True)
-    assert main(["refresh", f"{scratch}/bad", f"{scratch}/wh2"]) == 1
+    assert main(["refresh", f"{scratch}/bad", f"{scratch}/wh2", "--strict"]) == 1
 
 
 def test_incremental_upsert_resumes_after_a_stop(spark, scratch):

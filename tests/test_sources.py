@@ -4,32 +4,36 @@ the order key keeps file order so keep-latest works on CSV input."""
 import os
 
 from recurra.operators import keep_latest
-from recurra.sources import scan_csv, to_bronze
+from recurra.plans.quality import check_source_files_job
+from recurra.sources import land_csv, read_landing, to_bronze
 
 
-def test_scan_csv_binds_by_name_and_keeps_order(spark, scratch):
-    folder = f"{scratch}/landing"
+def test_csv_values_go_to_the_columns_of_their_own_header(spark, scratch):
+    folder = f"{scratch}/csv"
     os.makedirs(folder)
-    # Made-up customer extract: columns reordered, one padded plan, a repeated key.
-    lines = ["name,customer_id,email,plan,segment,status,created_at,country"]
-    for i in range(1, 3001):
-        key = f"CUST-{i % 1000:010d}"
-        lines.append(f"Firm {i},{key},c{i}@x.example, Growth ,SMB,active,2024-01-01,NA")
-    with open(f"{folder}/customers_20240101_0000_n00.csv", "w", encoding="utf-8") as fh:
-        fh.write("\r\n".join(lines) + "\r\n")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")   # force several splits per file
-    try:
-        df = scan_csv(spark, folder)
-        bronze = to_bronze(df, "customers")
-        rows = bronze.orderBy("_line_no").select("name", "customer_id", "plan", "country", "_source_file").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [r.name for r in rows] == [f"Firm {i}" for i in range(1, 3001)]
-    assert rows[0].plan == " Growth " and rows[0].country is None
-    assert rows[0]._source_file == "customers_20240101_0000_n00.csv"
-    latest = keep_latest(bronze, ["customer_id"])
-    got = {r.customer_id: r.name for r in latest.collect()}
-    assert len(got) == 1000 and got["CUST-0000000001"] == "Firm 2001" and got["CUST-0000000000"] == "Firm 3000"
+    # Made-up extracts: one reordered with an extra column and Windows line ends, one without country.
+    files = {
+        "customers_20240101_0000_n00.csv": "name,extra,customer_id,email,plan,segment,status,created_at,country\r\n"
+                                           + "".join(f"Firm {i},?,CUST-{i % 10},e, Growth ,SMB,active,2024-01-01,NA\r\n" for i in range(300)),
+        "customers_20240201_0001_n00.csv": '\ufeffcustomer_id,name,email,plan,segment,status,created_at\n'
+                                           'CUST-1,"Silva, ""S""\nLtda ",e,starter,SMB,active,2024-01-01\n',
+        "customers_20240301_0002_n00.csv": "customer_id,name,email,plan,segment,status,created_at,country\n",
+        "notes.csv": "a,b\n1,2\n",
+    }
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    landed = land_csv(spark, folder, f"{scratch}/landing")
+    bronze = to_bronze(read_landing(spark, landed, "customers"), "customers")
+    first = bronze.where("_source_file = 'customers_20240101_0000_n00.csv'").orderBy("_line_no").collect()
+    assert [r.name for r in first] == [f"Firm {i}" for i in range(300)]
+    assert first[0].plan == " Growth " and first[0].country is None
+    latest = {r.customer_id: r.name for r in keep_latest(bronze, ["customer_id"]).collect()}
+    assert len(latest) == 10 and latest["CUST-1"] == 'Silva, "S"\nLtda ' and latest["CUST-2"] == "Firm 292"
+    checks = {r.file_name: (r.data_rows, r.missing_columns) for r in check_source_files_job(spark, landed).collect()}
+    assert checks == {"customers_20240101_0000_n00.csv": (300, []), "customers_20240201_0001_n00.csv": (1, ["country"]),
+                      "customers_20240301_0002_n00.csv": (0, [])}
+    assert read_landing(spark, landed, "feedbacks").count() == 0
 
 
 def test_versioned_tables_never_delete_and_replay_idempotently(spark, scratch):
