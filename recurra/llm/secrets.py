@@ -1,7 +1,8 @@
 """Find credentials in texts, with a random forest that sorts out false alarms.
 
-Candidates are values assigned to a name (password=..., token: "...") and long runs that mix
-letters and digits. The forest judges each by its length and make-up, by how usual its character
+Candidates are keys in a known issuer's format, values assigned to a name (password=...,
+token: "..."), passwords within addresses, and long runs that mix letters and digits. Keys and
+credentials are cut out of longer runs that hold them, such as an address. The forest judges each by its length and make-up, by how usual its character
 transitions are in this corpus, by how much of it a dictionary covers, by whether it is part of a
 path or address, and by the words before it.
 
@@ -34,39 +35,91 @@ THRESHOLD = 0.5
 MASK = "[secret]"
 
 _ASSIGNED = re.compile(r"""[:=]\s?["']?([^\s"'<>,;]{8,200})""")
-_LONG = re.compile(r"""[^\s"'<>()\[\]{},;=]{16,}""")
+_LONG = re.compile(r"""[^\s"'<>()\[\]{},;=:][^\s"'<>()\[\]{},;=]{15,}""")
+# A name at the start of a run, whose value follows without a space; not a host with its port.
+_LED = re.compile(r"[A-Za-z][\w.-]*:(?!/|[0-9]+(?:/|\Z))")
 _NAME = re.compile(r"""([A-Za-z][\w.-]*)["']?\s?\Z""")
 # Formats of access keys: cloud, code hosting, chat, payment and map services, and web tokens.
-ISSUED = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}|"
-                    r"AIza[0-9A-Za-z_-]{35}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+")
-CREDENTIAL_WORDS = re.compile(r"(?i)passw|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth")
+ISSUED = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_(?:live|test)_[A-Za-z0-9]{16,}|"
+                    r"AIza[0-9A-Za-z_-]{35}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+)(?![A-Za-z0-9])")
+_CREDENTIAL = "passw|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth"
+CREDENTIAL_WORDS = re.compile(f"(?i){_CREDENTIAL}")
+# A value assigned to a credential's name.
+_NAMED = re.compile(rf"""((?i:{_CREDENTIAL})[\w.-]{{0,40}})["']?\s?[:=]\s?["']?([^\s"'<>,;]{{8,200}})""")
+# Names whose value may be a secret without any digit: the credential's word is a whole part of
+# the name, unlike in "author" or "tokenizer".
+_WHOLE_NAME = re.compile(r"(?:(?i:passwords?|passwd|passphrase|pwd|secrets?|tokens?|(?:api|access|private).?key|credentials?|auth)(?:[_.\-0-9]|(?<=[a-z])[A-Z]|\Z))")
+# The password of an address such as scheme://user:password@host.
+_IN_ADDRESS = re.compile(r"""://[^\s/:@"'<>]{0,30}:([^\s/@"'<>]{8,200})@""")
+# What stands before a secret without a credential's name: an address's user, or the id of its key.
+_PARTNER = re.compile(r"""(?:://[^\s/:@"'<>]{0,30}|(?:AKIA|ASIA)[0-9A-Z]{16}):\Z""")
 REFERENCE_WORDS = re.compile(r"(?i)commit|sha|md5|checksum|hash|uuid|guid|version|revision|digest|build|isbn|order|invoice")
-PLACEHOLDERS = re.compile(r"(?i)example|changeme|your|xxxx|placeholder|dummy|\*\*\*|\$\{|0123456789|12345678")
+PLACEHOLDERS = re.compile(r"(?i)example|changeme|your|xxxx|placeholder|dummy|\*\*\*|\$\{|0123456789|12345678|"
+                          r"\A(?:required|optional|incorrect|undefined|(?:self|this|os|process|env|config|settings|options|args|request)\.[\w.]+)\Z|\w\($")
 
 FEATURES = ("length", "letters", "digits", "capitals", "distinct", "switches", "hexadecimal", "transitions", "dictionary", "path", "assigned",
             "credential_word", "reference_word", "placeholder", "issued")
 
 
+def _trimmed(text: str, start: int, end: int) -> int:
+    while end > start and text[end - 1] in ".:!?*#$%&)":
+        end -= 1
+    return end
+
+
+def _credentials(text: str) -> list[tuple[int, int, int]]:
+    """Keys of known issuers and values of credentials: where the name before it starts, start and
+    end. A value that holds a key counts as a whole, but of an address only the key does."""
+    found = [(m.start(), *m.span()) for m in ISSUED.finditer(text)]
+    keys = [(start, end) for _, start, end in found]
+    for m in _IN_ADDRESS.finditer(text) if "://" in text else ():
+        found.append((m.start(1), *m.span(1)))
+    for m in _NAMED.finditer(text):
+        start, end = m.start(2), _trimmed(text, *m.span(2))
+        value = text[start:end]
+        if end - start < 8 or not re.search("[A-Za-z]", value) or not (re.search("[0-9]", value) or _WHOLE_NAME.match(m.group(1))):
+            continue
+        if not re.search("://|&", value) or not any(start <= a < end for a, _ in keys):
+            found.append((m.start(), start, end))
+    return sorted(found, key=lambda s: (s[1], -s[2]))
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and the name or words before each possible secret; spans do not overlap."""
-    found = [(m.start(1), m.end(1)) for m in _ASSIGNED.finditer(text)] + [m.span() for m in _LONG.finditer(text)]
     at = 0
+    for name, start, end in [*_credentials(text), (len(text),) * 3]:
+        if start < at:
+            continue
+        for a, b in _runs(text, at, max(at, name)):
+            yield a, b, text[max(0, a - 40):a]
+        if start < end:
+            yield start, end, text[max(0, start - 40):start]
+        at = end
+
+
+def _runs(text: str, at: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Other assigned values and long runs between two places, if they mix letters and digits."""
+    found = [m.span(1) for m in _ASSIGNED.finditer(text, at, stop)] + [m.span() for m in _LONG.finditer(text, at, stop)]
     for start, end in sorted(found, key=lambda s: (s[0], -s[1])):
-        while end > start and text[end - 1] in ".:!?*#$%&)":
-            end -= 1
+        end = _trimmed(text, start, end)
+        while (m := _LED.match(text, start, end)) and end - m.end() >= 8:
+            start = m.end()
         value = text[start:end]
         if start < at or end - start < 8 or not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
             continue
-        yield start, end, text[max(0, start - 40):start]
+        yield start, end
         at = end
 
 
 def signature_label(value: str, before: str) -> int:
-    """1 for a known issuer's format or a value assigned to a credential's name, else 0."""
-    if ISSUED.fullmatch(value):
+    """1 for a known issuer's format, the partner of an address's user or of a key's id, or a value assigned to a
+    credential's name, else 0."""
+    if ISSUED.search(value):
         return 1
+    if PLACEHOLDERS.search(value):
+        return 0
     name = _NAME.search(re.sub(r"""\s?[:=]\s?["']?\Z""", "", before)) if re.search(r"""[:=]\s?["']?\Z""", before) else None
-    return int(bool(name and CREDENTIAL_WORDS.search(name.group(1)) and not PLACEHOLDERS.search(value)))
+    return int(bool(_PARTNER.search(before) or name and CREDENTIAL_WORDS.search(name.group(1))))
 
 
 @dataclass
@@ -95,7 +148,7 @@ class Scanner:
                 len(set(value)) / size, float((kinds[1:] != kinds[:-1]).mean()), float(bool(re.fullmatch("[0-9a-fA-F]+", value))),
                 float(self.transitions[data[:-1], data[1:]].mean()), self._covered(value),
                 float(bool(re.search(r"[/\\@]|\.[a-z]{2,4}\b", value))), float(bool(re.search(r"""[:=]\s?["']?\Z""", before))),
-                float(bool(CREDENTIAL_WORDS.search(" ".join(near)))), float(bool(REFERENCE_WORDS.search(" ".join(near)))), float(bool(PLACEHOLDERS.search(value))), float(bool(ISSUED.fullmatch(value)))]
+                float(bool(CREDENTIAL_WORDS.search(" ".join(near)) or _PARTNER.search(before))), float(bool(REFERENCE_WORDS.search(" ".join(near)))), float(bool(PLACEHOLDERS.search(value))), float(bool(ISSUED.search(value)))]
 
     def secrets(self, texts: list[str]) -> list[list[tuple[int, int, float]]]:
         """Start, end and probability of each secret in each text."""

@@ -151,6 +151,23 @@ def test_secrets(spark):
     assert masked.schema == df.schema and masked.where("text like '%[secret]%'").count() == 100
 
 
+def test_secrets_within_longer_runs(spark):
+    """Credentials made up for the test, written without a space, in addresses or without digits."""
+    key, code = "AKIA" + "ABCD1234EFGH5678", "ghp_" + "a1B2" * 9
+    held = {"password:hunter2hunter2": "hunter2hunter2", f"api_key:{key}": key, f"https://{code}@github.example/x": code, "password = \"CorrectHorseBattery\"": "CorrectHorseBattery",
+            "db://jane:hunter2hunter2@site.example/x": "hunter2hunter2", f"see https://site.example/?token={code}&page=1": code}
+    for text, secret in held.items():
+        assert [text[a:b] for a, b, before in secrets.candidates(text) if secrets.signature_label(text[a:b], before)] == [secret]
+    pair = f"{key}:wJalrXUtnFEMIK7MDENGbPxRfiCY"
+    assert [secrets.signature_label(pair[a:b], before) for a, b, before in secrets.candidates(pair)] == [1, 1]
+    for text in ("author: Margaretson", "tokenizer: sentencepiece", "x" * 200_000):
+        assert not list(secrets.candidates(text))
+    texts = [t for t in held for _ in range(20)] + [f"plain words of file{i}-backup-archive2024 and more" for i in range(100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: texts[r.doc_id][r.start:r.end] for r in secrets.scan_secrets(df, secrets.fit_scanner(df, tokenizer_file(RANKS))).collect()}
+    assert found == {i: held[t] for i, t in enumerate(texts) if t in held}
+
+
 def test_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = quality_classifier.quality_scores_job(spark, folder).where("held_out").join(read_table(spark, folder, "labels").where("quality is not null"), "doc_id").collect()
