@@ -1,9 +1,10 @@
 r"""Find the licenses that texts name, by ordered signature rules.
 
 Rules run on a text's words alone: A-Z in lower case, words being [^\x00-\x2F\x3A-\x60\x7B-\x7F]+.
-Each license has a keyword and patterns for its identifier and its name; each pattern is tried in
-four forms, from an SPDX line down to a bare mention. A rule's pattern runs only on texts that hold
-its keyword. Rules run in order of priority, and each takes the interval it matched out of the
+Each license has patterns for its identifier and its name, and a keyword that every form of the
+name holds; the patterns are tried in four forms, from an SPDX line down to a bare mention. A
+rule's pattern runs only on texts that hold its keyword, which for an SPDX line is the first word
+of the identifier. Rules run in order of priority, and each takes the interval it matched out of the
 text: a detection inside one of higher priority, such as "GNU GPL" inside "GNU GPL version 3", is
 not reported again.
 
@@ -21,13 +22,13 @@ from recurra.llm.tables import read_table
 
 BASE = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
 
-# Label, keyword, SPDX identifier as words, and the names in use as a pattern over words.
+# Label, keyword of the names, SPDX identifier as words, and the names in use as a pattern over words.
 # More specific licenses stand before more general ones.
 LICENSES = (
     ("agpl-3", "affero", "agpl 3 0(?: only| or later)?", "(?:gnu )?affero general public license(?: version 3| v3)?"),
     ("lgpl-2.1", "lesser", "lgpl 2 1(?: only| or later)?", "(?:gnu )?lesser general public license (?:version |v)2 1"),
     ("lgpl-3", "lesser", "lgpl 3 0(?: only| or later)?", "(?:gnu )?lesser general public license (?:version |v)3"),
-    ("lgpl", "lesser", "lgpl", "(?:gnu )?(?:lesser|library) general public license"),
+    ("lgpl", "general public", "lgpl", "(?:gnu )?(?:lesser|library) general public license"),
     ("gpl-2", "gpl", "gpl 2 0(?: only| or later)?", "(?:gnu )?gpl ?(?:version |v)?2"),
     ("gpl-3", "gpl", "gpl 3 0(?: only| or later)?", "(?:gnu )?gpl ?(?:version |v)?3"),
     ("gpl-2", "general public", "gpl 2 0(?: only| or later)?", "(?:gnu )?general public license (?:version |v)2"),
@@ -38,7 +39,7 @@ LICENSES = (
     ("apache-1.1", "apache", "apache 1 1", "apache (?:software )?license (?:version |v)?1 1"),
     ("apache", "apache", "apache", "apache (?:software )?license"),
     ("mit-0", "mit", "mit 0", "mit no attribution(?: license)?"),
-    ("mit", "mit", "mit", "(?:mit|expat|x11) license"),
+    ("mit", " license", "mit", "(?:mit|expat|x11) license"),
     ("bsd-4-clause", "bsd", "bsd 4 clause", "(?:4 clause bsd|original bsd|bsd 4 clause)(?: license)?"),
     ("bsd-3-clause", "bsd", "bsd 3 clause", "(?:3 clause bsd|new bsd|modified bsd|revised bsd|bsd 3 clause)(?: license)?"),
     ("bsd-2-clause", "bsd", "bsd 2 clause", "(?:2 clause bsd|simplified bsd|freebsd|bsd 2 clause)(?: license)?"),
@@ -50,7 +51,7 @@ LICENSES = (
     ("cc-by-nd", "by nd", "cc by nd [1-4] [05]", "cc by nd"),
     ("cc-by-sa", "by sa", "cc by sa [1-4] [05]", "cc by sa"),
     ("cc-by", "cc by", "cc by [1-4] [05]", "cc by"),
-    ("cc-by-nc-nd", "noncommercial", "cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
+    ("cc-by-nc-nd", "commercial", "cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"),
     ("cc-by-nc-sa", "commercial", "cc by nc sa", "creative commons attribution non ?commercial share ?alike"),
     ("cc-by-nc", "commercial", "cc by nc", "creative commons attribution non ?commercial"),
     ("cc-by-nd", "creative commons", "cc by nd", "creative commons attribution no ?deriv(?:ative)?s"),
@@ -76,7 +77,7 @@ LICENSES = (
     ("ofl-1.1", "open font", "ofl 1 1", "(?:sil )?open font license"),
     ("postgresql", "postgresql", "postgresql", "postgresql licen[cs]e"),
     ("python", "python software", "psf 2 0", "python software foundation license"),
-    ("odbl", "open database", "odbl 1 0", "open (?:data commons )?(?:open )?database license"),
+    ("odbl", "database license", "odbl 1 0", "open (?:data commons )?(?:open )?database license"),
     ("odc-by", "open data commons", "odc by 1 0", "open data commons attribution license"),
     ("ms-pl", "microsoft public", "ms pl", "microsoft public license"),
     ("ms-rl", "microsoft reciprocal", "ms rl", "microsoft reciprocal license"),
@@ -102,7 +103,7 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def signature_rules() -> list[tuple[str, str, str, float]]:
     """All rules in order of priority: (keyword, pattern over words, label, confidence)."""
-    return [(keyword, f" {form.format(spdx=f'(?:{spdx})', name=f'(?:{name})')}(?= )", label, confidence)
+    return [(f"identifier {spdx.split()[0]}" if "{spdx}" in form else keyword, f" {form.format(spdx=f'(?:{spdx})', name=f'(?:{name})')}(?= )", label, confidence)
             for confidence, form in FORMS for label, keyword, spdx, name in LICENSES]
 
 

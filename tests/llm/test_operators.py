@@ -123,6 +123,37 @@ def test_licenses(spark):
                    3: (1, 0, None, None, "", ""), 4: (0, 0, None, None, "", ""), 5: (0, 0, None, None, "", ""), 6: (6, 0, None, None, "", "gpl-3")}
 
 
+def spelled_out(pattern):
+    """All strings that a pattern of plain letters, choices and optional groups matches."""
+    def expand(items):
+        out = [""]
+        for kind, value in items:
+            name = str(kind)
+            if name == "LITERAL":
+                more = [chr(value)]
+            elif name == "IN":
+                more = [chr(c) for _, c in value]
+            elif name == "BRANCH":
+                more = [x for branch in value[1] for x in expand(branch)]
+            elif name == "SUBPATTERN":
+                more = expand(value[-1])
+            else:
+                assert name == "MAX_REPEAT" and value[:2] == (0, 1)
+                more = ["", *expand(value[2])]
+            out = [a + b for a in out for b in more]
+        return out
+    return expand(re._parser.parse(pattern))
+
+
+def test_every_license_in_every_form(spark):
+    forms = ("SPDX-License-Identifier: {}", "Licensed under the terms of the {}", "see the {}", "{}")
+    cases = [(label, form.format(words)) for label, _, spdx, name in licenses.LICENSES for form in forms
+             for words in spelled_out((spdx if form == forms[0] else name).replace("[123]", "(?:1|2|3)").replace("[1-4]", "(?:1|4)"))]
+    df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(df).collect()}
+    assert [(case, got[i]) for i, case in enumerate(cases) if case[0] not in got[i]] == []
+
+
 def test_personal_data():
     text = "x@y.example 10.0.0.1 300.1.1.1, 4111 1111 1111 1111 +1 (456) 555-0186"
     assert personal_data.joined(personal_data.plain_spans(text)) == "email:0:11,ip:12:20,card:32:51,phone:52:69"
