@@ -1,8 +1,8 @@
 r"""Find personal data, also where it is written to avoid being found.
 
 Plain identifiers are matched in the text as it is. Then a transducer rewrites the disguises that
-occur in a text (look-alike letters and digits of other scripts, spelled digits, "at" and "dot"
-in place of their signs) and keeps, for every character it writes, where that character came from.
+occur in a text (look-alike letters and digits of other scripts, spelled digits, "at", "dot" and
+"plus" in place of their signs) and keeps, for every character it writes, where that character came from.
 Identifiers found in the rewritten text are mapped back, so every span counts characters of the
 original text. A span that overlaps a plain one of its kind is not reported twice.
 
@@ -80,13 +80,52 @@ SIGNS = {"at": "@", "arroba": "@", "arobase": "@", "dot": ".", "punto": ".", "pu
 
 _ALIKE = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 _NUMBER = "(?:" + "|".join(sorted(NUMBERS, key=len, reverse=True)) + ")"
+PLUS = {"plus": "+", "más": "+"}
+_SPOKEN = NUMBERS | PLUS | {word: sign for word, sign in SIGNS.items() if sign == "."}
 # Five spelled digits or more in a row: fewer are ordinary prose.
-_SPELLED = re.compile(rf"\b{_NUMBER}(?:[\x20-]{_NUMBER}){{4,}}\b", re.IGNORECASE)
+_SPELLED = re.compile(rf"\b(?:(?:{'|'.join(PLUS)})[\x20-])?{_NUMBER}(?:[\x20-]{_NUMBER}){{4,}}\b", re.IGNORECASE)
 _SIGN = "(?:" + "|".join(SIGNS) + ")"
 _BRACKETED = re.compile(rf"\s?[\[({{<]\s?({_SIGN})\s?[\])}}>]\s?", re.IGNORECASE)
-# Without brackets, "at" is a sign only if a domain with a spelled or plain dot and a known ending follows.
-_WORDED = re.compile(r"(?<=[A-Za-z0-9])( (?:at|arroba|arobase) )[A-Za-z0-9-]+(?:(?: (?:dot|punto|punkt|point) )[A-Za-z0-9-]+)+", re.IGNORECASE)
-_DOTTED = re.compile(r" (dot|punto|punkt|point) ", re.IGNORECASE)
+_DOT = "(?:dot|punto|punkt|point)"
+_DOTTED = re.compile(f" {_DOT} ", re.IGNORECASE)
+_DOTTED_DIGITS = re.compile(f"(?<=[0-9]) {_DOT} (?=[0-9])", re.IGNORECASE)
+# Four numbers of up to three digits, some of them spelled, with spelled dots.
+_OCTET = rf"(?:[0-9]{{1,3}}|{_NUMBER}(?:[\x20-]{_NUMBER}){{0,2}})"
+_SPELLED_IP = re.compile(rf"\b{_OCTET}(?: {_DOT} {_OCTET}){{3}}\b", re.IGNORECASE)
+# Without brackets, "at" is a sign only if a domain follows, with a spelled dot or with plain ones and a known ending.
+_ANY_DOT = rf"(?:\.| {_DOT} |\s?[\[({{<]\s?{_DOT}\s?[\])}}>]\s?)"
+_WORDED = re.compile(rf"( (?:at|arroba|arobase) |\s?[\[({{<]\s?(?:at|arroba|arobase)\s?[\])}}>]\s?|@)([A-Za-z0-9-]+(?:{_ANY_DOT}[A-Za-z0-9-]+)+)", re.IGNORECASE)
+_ENDINGS = frozenset("""com org net edu gov mil int info biz name io co app dev ai eu example uk us ca au nz ie de at ch fr be nl lu es pt it gr pl cz sk hu ro bg hr
+    si dk se no fi is ee lv lt ua ru tr il in cn jp kr tw hk sg my th vn id ph br ar mx cl pe za ng ke eg ma""".split())
+# Words that stand before "at" and the name of a site in ordinary prose, as in "see more at".
+_PROSE = frozenset("""us me him her them it you one look looks looking looked more available found find visit online live hosted located sold see seen read
+    posted published up out here now website site page shop store is are was were be and or not also only free details documentation docs learn
+    listed registered arrived stay working work works shopping buy order starting download downloaded""".split())
+_BEFORE = re.compile(r"[A-Za-z0-9._%+-]*[A-Za-z0-9]\Z")
+_LOCAL_DOT = re.compile(rf"(?<=[A-Za-z0-9]) ({_DOT}) (?=[A-Za-z0-9._%+-]+\Z)", re.IGNORECASE)
+
+
+def _spoken(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Edits that turn the spelled digits and signs between two places into one run."""
+    return [(m.start(), m.end(), "" if m.group()[0] in " -" else _SPOKEN.get(m.group().lower(), m.group())) for m in re.compile(r"[\x20-]|[^\x20-]+").finditer(text, start, end)]
+
+
+def _addresses(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits for spelled signs in email addresses, on both sides of the at sign."""
+    for m in _WORDED.finditer(text):
+        start, sign, domain = m.start(), m.group(1).strip().lower(), m.group(2)
+        before = _BEFORE.search(text, max(0, start - 64), start)
+        plain = re.fullmatch(r"[A-Za-z0-9.-]+", domain)
+        if not before or (sign == "at" and plain and (domain.rsplit(".", 1)[1].lower() not in _ENDINGS or before.group().lower() in _PROSE)):
+            continue
+        if sign != "@":
+            yield start, m.end(1), "@"
+        for d in _DOTTED.finditer(text, m.start(2), m.end()):
+            yield d.start(), d.end(), "."
+        # "point" before an English "at" is a word of its own.
+        while (d := _LOCAL_DOT.search(text, max(0, start - 64), start)) and not (sign == "at" and d.group(1).lower() == "point"):
+            yield d.start(), d.end(), "."
+            start = d.start()
 
 
 def rewritten(text: str) -> tuple[str, list[tuple[int, int]]] | None:
@@ -97,16 +136,17 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int]]] | None:
         edits += [(m.start(), m.end(), LOOK_ALIKES[m.group()]) for m in _ALIKE.finditer(text)]
     # Cheap tests on whole words come first: few texts need the patterns below.
     words = text.lower().replace("-", " ").split()
-    spelled = sum(map(NUMBERS.__contains__, words)) >= 5
-    signed = not SIGNS.keys().isdisjoint(words) and any(f" {s} " in text.lower() for s in SIGNS if SIGNS[s] == ".")
-    bracketed = any(c in text for c in "[({<")
-    for m in _SPELLED.finditer(text) if spelled else ():
-        edits += [(m.start() + w.start(), m.start() + w.end(), NUMBERS[w.group().lower()]) for w in re.finditer(r"[^\s-]+", m.group())]
-        edits += [(m.start() + w.start(), m.start() + w.end(), "") for w in re.finditer(r"[\s-]", m.group())]
-    edits += [(m.start(), m.end(), SIGNS[m.group(1).lower()]) for m in _BRACKETED.finditer(text)] if bracketed else []
-    for m in _WORDED.finditer(text) if signed else ():
-        edits.append((m.start(1), m.end(1), "@"))
-        edits += [(d.start(), d.end(), ".") for d in _DOTTED.finditer(text, m.end(1) - 1, m.end())]
+    digits = sum(map(NUMBERS.__contains__, words))
+    signs = SIGNS.keys() & set(words)
+    for m in _SPELLED.finditer(text) if digits >= 5 else ():
+        edits += _spoken(text, *m.span())
+    if any(SIGNS[s] == "." for s in signs):
+        edits += [(m.start(), m.end(), ".") for m in _DOTTED_DIGITS.finditer(text)]
+        for m in _SPELLED_IP.finditer(text) if digits else ():
+            edits += _spoken(text, *m.span())
+    edits += [(m.start(), m.end(), SIGNS[m.group(1).lower()]) for m in _BRACKETED.finditer(text)] if any(c in text for c in "[({<") else []
+    if signs or edits:
+        edits += _addresses(text)
     if not edits:
         return None
     out, source, at = [], [], 0

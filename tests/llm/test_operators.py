@@ -163,6 +163,20 @@ def test_personal_data():
     assert personal_data.plain_spans("a" * 200_000 + "1" * 200_000) == [] == personal_data.plain_spans("")
 
 
+def test_every_disguise_of_personal_data():
+    """Identifiers made up for the test, each hidden in its own way between other words."""
+    hidden = {"email": ["jane at site.example", "jane dot doe at site dot com", "jane dot m dot doe [at] site dot com", "jane_doe (at) site.example", "jane at site [dot] example",
+                        "jean point dupont arobase site point fr", "jane at mail.site dot com"],
+              "phone": ["plus four nine one five one two three four five six seven", "Plus-four-nine-one-five-one-two-three-four-five-six", "+49 dot 151 dot 2345678"],
+              "ip": ["10 dot 0 dot 0 dot 1", "one nine two dot one six eight dot zero dot one", "192 punto 168 punto 0 punto 1"]}
+    for kind, forms in hidden.items():
+        for form in forms:
+            text = f"Note: {form}, as said"
+            assert personal_data.joined(personal_data.disguised_spans(text, personal_data.plain_spans(text))) == f"{kind}:6:{6 + len(form)}"
+    for text in ("See more at site.example today", "an error at setup.py line 3", "Visit us at shop.com", "one plus two plus three", "3 dot 5 dot 7", "jane@site.example dot then"):
+        assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == []
+
+
 def test_benchmark_items(spark):
     item = "The quick brown fox jumps over the lazy dog while seven wizards brew a strange potion in the old tower."
     edited = item.replace("quick", "quack").upper()
