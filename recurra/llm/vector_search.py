@@ -8,7 +8,9 @@ round. The first lists come from sorted random projections.
 Queries walk the graph greedily: from their own neighbours to the neighbours of the best vectors
 seen so far, until the walk's rounds are over. The graph works on copies of one byte a component,
 with one more component that makes all lengths equal, so near vectors have large products;
-results are measured on the original vectors in double precision.
+results are measured on the original vectors in double precision. Each copy has its own scale, so
+a few very long vectors leave the others as exact as they were; walks also start at the longest
+vectors, which are near by inner product from afar.
 
 The search suits vectors of similar length, as embeddings are: where lengths differ by a factor of
 four, about half of the nearest were found in a test.
@@ -56,20 +58,41 @@ def _matrix(column: pa.ChunkedArray | pa.Array, kind=np.int8) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
+def _packed(vectors: np.ndarray, rest: np.ndarray) -> list[bytes]:
+    """Each vector's scale and its last component as floats, then the others as whole numbers from
+    -127 to 127 times that scale."""
+    scale = abs(vectors).max(axis=1) / 127
+    head = np.column_stack([scale, rest]).astype(np.float32)
+    return [a.tobytes() + b.tobytes() for a, b in zip(head, np.rint(vectors / scale[:, None]).astype(np.int8))]
+
+
+def _unpacked(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whole numbers of each vector, and its scale and last component."""
+    data = _matrix(column)
+    return data[:, 8:], np.ascontiguousarray(data[:, :8]).view(np.float32)
+
+
 def _places(keys: np.ndarray) -> np.ndarray:
     """Each row's place within its run of equal keys."""
     first = np.concatenate([[True], keys[1:] != keys[:-1]])
     return np.arange(len(keys)) - np.flatnonzero(first)[np.cumsum(first) - 1]
 
 
-def _compared(ids: np.ndarray, vectors: np.ndarray, least: np.ndarray, parties: np.ndarray) -> pa.RecordBatch:
+def _compared(ids: np.ndarray, vectors: tuple[np.ndarray, np.ndarray], least: np.ndarray, parties: np.ndarray) -> pa.RecordBatch:
     """Each row's best partners within its party, if better than the worst that it has already.
-    parties: one row of indexes for each party, -1 where it has fewer members."""
-    found = []
+    parties: one row of indexes for each party, -1 where it has fewer members. The score is minus
+    half the squared distance: for equal lengths it orders as the product does, and small
+    differences are not lost beside a large last component."""
+    found, (whole, head) = [], vectors
     for lo in range(0, len(parties), 256):
         at = parties[lo:lo + 256]
-        x = vectors[at].astype(np.float32)
+        x, rest = whole[at] * head[at, :1], head[at, 1]
+        half = np.einsum("pij,pij->pi", x, x) / 2
         scores = x @ x.transpose(0, 2, 1)
+        scores -= half[:, :, None]
+        scores -= half[:, None, :]
+        if np.ptp(rest) > 0:
+            scores -= (rest[:, :, None] - rest[:, None, :]) ** 2 / 2
         scores[np.broadcast_to((at < 0)[:, None, :], scores.shape)] = -np.inf
         scores[ids[at][:, :, None] == ids[at][:, None, :]] = -np.inf
         best = np.argpartition(-scores, min(OFFERS, scores.shape[2] - 1), axis=2)[:, :, :OFFERS]
@@ -94,7 +117,8 @@ def _projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        vectors = _matrix(batch.column("vector")).astype(np.float32)
+        vectors = _unpacked(batch.column("vector"))[0].astype(np.float32)
+        vectors *= 127 / np.linalg.norm(vectors, axis=1, keepdims=True)
         rng = np.random.default_rng(5)
         for order in range(ORDERS):
             planes = vectors @ rng.normal(size=(vectors.shape[1], 13)).astype(np.float32)
@@ -105,7 +129,7 @@ def _projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_groups(batches, "order", 20_000):
-        ids, vectors = table.column("id").to_numpy(), _matrix(table.column("vector"))
+        ids, vectors = table.column("id").to_numpy(), _unpacked(table.column("vector"))
         yield _compared(ids, vectors, np.full(len(ids), -np.inf), _parties(table.column("order").to_numpy()))
 
 
@@ -123,7 +147,7 @@ def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _whole_groups(batches, "host", 50_000):
-        yield _compared(table.column("id").to_numpy(), _matrix(table.column("vector")), table.column("least").to_numpy(), _parties(table.column("host").to_numpy()))
+        yield _compared(table.column("id").to_numpy(), _unpacked(table.column("vector")), table.column("least").to_numpy(), _parties(table.column("host").to_numpy()))
 
 
 def _best_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +194,17 @@ def _as_doubles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(i, np.array(v, np.float64)) for i, v in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()) if v and None not in v]
         rows = [(i, v) for i, v in rows if np.isfinite(v).all() and v.any()]
         yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), pa.array([(v + 0.0).tobytes() for _, v in rows], pa.binary()),
-                                          pa.array([float(v @ v) for _, v in rows], pa.float64()), pa.array([float(abs(v).max()) for _, v in rows], pa.float64())], names=["vec_id", "exact", "square", "peak"])
+                                          pa.array([float(v @ v) for _, v in rows], pa.float64())], names=["vec_id", "exact", "square"])
 
 
-def _levelled(largest: float, peak: float):
-    """Copies scaled to at most length one, with one more component that makes up the rest; each
-    component is a whole number from -127 (the peak's negative) to 127."""
+def _levelled(largest: float):
+    """Copies scaled to at most length one, with one more component that makes up the rest."""
     def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x = _matrix(batch.column("exact"), np.float64) / largest ** 0.5
                 rest = np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([v.tobytes() for v in np.rint(np.column_stack([x, rest]) * (127 / peak)).astype(np.int8)], pa.binary())], names=["id", "vector"])
+                yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_packed(x, rest), pa.binary())], names=["id", "vector"])
     return level
 
 
@@ -189,17 +212,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     """For each vec_id of queries(vec_id), which are rows of vectors(vec_id, embedding), the nearest
     other vectors found: query_id, rank (from 1), vec_id and score, the inner product. Ties go to
     the smaller vec_id. vec_id is unique; other columns are not read."""
-    exact = stored(vectors.select("vec_id", "embedding").mapInArrow(_as_doubles, "vec_id long, exact binary, square double, peak double"), "vectors")
+    exact = stored(vectors.select("vec_id", "embedding").mapInArrow(_as_doubles, "vec_id long, exact binary, square double"), "vectors")
     # Of equal vectors, the smallest ids are all that a result can hold.
     place = F.row_number().over(Window.partitionBy("exact").orderBy("vec_id"))
     members = exact.withColumn("place", place).where(F.col("place") <= nearest + 1)
     node = F.min("vec_id").over(Window.partitionBy("exact"))
-    members = stored(members.select(node.alias("id"), "vec_id", "exact"), "vector_members")
+    members = stored(members.select(node.alias("id"), "vec_id", "exact", "square"), "vector_members")
     nodes = members.where("id = vec_id").select("id", "exact")
-    size = exact.agg(F.max("square").alias("largest"), F.min("square").alias("smallest"), F.max("peak").alias("peak")).first()
-    largest = size.largest or 1.0
-    peak = max(size.peak / largest ** 0.5, (1 - size.smallest / largest) ** 0.5) if size.largest else 1.0
-    graph = neighbour_graph(stored(nodes.mapInArrow(_levelled(largest, peak), "id long, vector binary"), "vector_nodes"))
+    longest = members.where("id = vec_id").orderBy(F.desc("square"), "id").limit(nearest).select("id", "square").collect()
+    largest = longest[0].square if longest else 1.0
+    graph = neighbour_graph(stored(nodes.mapInArrow(_levelled(largest), "id long, vector binary"), "vector_nodes"))
 
     wanted = exact.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), F.col("exact").alias("query"))
     wanted = stored(wanted.join(nodes.select("id", F.col("exact").alias("query")), "query"), "vector_queries")
@@ -209,9 +231,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
         rows = pairs.join(nodes.withColumnRenamed("exact", "vector"), "id").join(wanted.select("query_id", "query"), "query_id")
         return rows.select("query_id", "id", "query", "vector").mapInArrow(_measured, "query_id long, id long, score double")
 
-    own = wanted.select("query_id", "id")
+    first = F.array_union(F.array("id"), F.array(*(F.lit(r.id) for r in longest)).cast("array<long>"))
+    own = wanted.select("query_id", F.explode(first).alias("id"))
     around = wanted.select("query_id", "id").join(links, "id").select("query_id", F.explode("others").alias("id"))
-    seen = stored(measure(own.unionByName(around)).withColumn("visited", F.lit(False)), "vector_walk")
+    seen = stored(measure(own.unionByName(around).distinct()).withColumn("visited", F.lit(False)), "vector_walk")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     for _ in range(HOPS):
         ranked = stored(seen.withColumn("next", (F.row_number().over(by_score) <= BREADTH) & ~F.col("visited")), "vector_walk")

@@ -235,3 +235,14 @@ def test_nearest_vectors(spark):
         scores[q] = -np.inf
         hits += len(set(np.lexsort((np.arange(600), -np.round(scores, 9)))[:20].tolist()) & set(found))
     assert len(got) == 30 and all(len(f) == 20 for f in got.values()) and hits >= 0.9 * 600
+
+
+def test_nearest_vectors_beside_a_very_long_one(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 100
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_vectors(df, df.where("vec_id % 60 = 0")).collect()}
+    best = {(q, int(i)) for q in range(0, 6000, 60) for i in np.argsort(-np.where(np.arange(6000) == q, -np.inf, x @ x[q]))[:20]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
