@@ -3,10 +3,10 @@
 NN-descent builds the graph: every vector keeps a list of near ones, and in each round the vectors
 that share a neighbour meet there and compare themselves. Meeting is a Spark shuffle by neighbour;
 a neighbour that very many share splits its visitors into parties of a fixed size, drawn anew each
-round. The first lists come from sorted random projections.
+round. The rounds end when hardly any list still changes. The first lists come from sorted random projections.
 
 Queries walk the graph greedily: from their own neighbours to the neighbours of the best vectors
-seen so far, until the walk's rounds are over. The graph works on copies of one byte a component,
+seen so far, until all of a query's nearest ones have been visited. The graph works on copies of one byte a component,
 with one more component that makes all lengths equal, so near vectors have large products;
 results are measured on the original vectors in double precision. Each copy has its own scale, so
 a few very long vectors leave the others as exact as they were; walks also start at the longest
@@ -21,6 +21,7 @@ or non-finite components, take no part. All vectors have the same number of comp
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,7 @@ NEAREST = 20
 LIST = 72               # neighbours that a vector keeps
 ORDERS, PARTY = 8, 72   # random orders for the first lists; vectors that meet at once
 OFFERS = 8              # better neighbours that a vector takes from one meeting
-ROUNDS = 4              # of NN-descent
-HOPS, BREADTH = 2, 10   # steps of a query's walk, and vectors whose neighbours it visits in each
+SETTLED = 0.001         # NN-descent ends when a round replaces a smaller share of all list entries
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 200_000) -> Iterator[pa.Table]:
@@ -97,7 +97,8 @@ def _compared(ids: np.ndarray, vectors: tuple[np.ndarray, np.ndarray], least: np
         scores[ids[at][:, :, None] == ids[at][:, None, :]] = -np.inf
         best = np.argpartition(-scores, min(OFFERS, scores.shape[2] - 1), axis=2)[:, :, :OFFERS]
         score = np.take_along_axis(scores, best, 2)
-        party, row, k = np.nonzero((score > least[at][:, :, None]) & (at >= 0)[:, :, None])
+        # Rounding errors are no improvement: lists of nearly equal vectors would change forever.
+        party, row, k = np.nonzero((score > least[at][:, :, None] + 4e-6 * half[:, :, None]) & (at >= 0)[:, :, None])
         found.append((ids[at[party, row]], ids[at[party, best[party, row, k]]], score[party, row, k]))
     a, b, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(score.astype(np.float32))], names=["id", "other", "score"])
@@ -151,34 +152,36 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _best_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each vector's LIST best distinct partners."""
+    """Each vector's LIST best distinct partners, and how many of them are new to it."""
     for table in _whole_groups(batches, "id"):
-        a, b, score = (table.column(c).to_numpy() for c in ("id", "other", "score"))
-        order = np.lexsort((b, a))
+        a, b, score, new = (table.column(c).to_numpy() for c in ("id", "other", "score", "new"))
+        order = np.lexsort((new, b, a))
         order = order[np.concatenate([[True], (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])])]
         order = order[np.lexsort((b[order], -score[order], a[order]))]
         order = order[_places(a[order]) < LIST]
-        ids, sizes = np.unique(a[order], return_counts=True)
+        ids, first, sizes = np.unique(a[order], return_index=True, return_counts=True)
         cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(cuts, pa.array(b[order])), pa.ListArray.from_arrays(cuts, pa.array(score[order]))],
-                                         names=["id", "others", "scores"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.ListArray.from_arrays(cuts, pa.array(b[order])), pa.ListArray.from_arrays(cuts, pa.array(score[order])),
+                                          pa.array(np.add.reduceat(new[order], first).astype(np.int32))], names=["id", "others", "scores", "changes"])
 
 
 def _lists(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    lists = pairs.repartition("id").sortWithinPartitions("id").mapInArrow(_best_lists, "id long, others array<long>, scores array<float>")
-    return stored(nodes.join(lists, "id").select("id", "vector", "others", "scores"), "vector_graph")
+    lists = pairs.repartition("id").sortWithinPartitions("id").mapInArrow(_best_lists, "id long, others array<long>, scores array<float>, changes int")
+    return stored(nodes.join(lists, "id").select("id", "vector", "others", "scores", "changes"), "vector_graph")
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """nodes(id, vector) to (id, vector, others, scores): the near vectors found for each one."""
     order = nodes.mapInArrow(_projected, "`order` int, place double, id long, vector binary").repartitionByRange("order", "place").sortWithinPartitions("order", "place")
-    graph = _lists(order.mapInArrow(_first_lists, "id long, other long, score float"), nodes)
-    for turn in range(ROUNDS):
+    graph = _lists(order.mapInArrow(_first_lists, "id long, other long, score float").withColumn("new", F.lit(1)), nodes)
+    for turn in itertools.count():
         visits = graph.mapInArrow(_visits, "host long, id long, vector binary, least float")
         met = visits.repartition("host").sortWithinPartitions("host", F.xxhash64("id", F.lit(turn))).mapInArrow(_meetings, "id long, other long, score float")
         known = graph.select("id", F.explode(F.arrays_zip("others", "scores")).alias("x")).select("id", F.col("x.others").alias("other"), F.col("x.scores").alias("score"))
-        graph = _lists(known.unionByName(met), nodes)
-    return graph
+        graph = _lists(known.withColumn("new", F.lit(0)).unionByName(met.withColumn("new", F.lit(1))), nodes)
+        size = graph.agg(F.sum("changes").alias("changes"), F.sum(F.size("others")).alias("entries")).first()
+        if (size.changes or 0) <= SETTLED * (size.entries or 0):
+            return graph
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,14 +237,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     first = F.array_union(F.array("id"), F.array(*(F.lit(r.id) for r in longest)).cast("array<long>"))
     own = wanted.select("query_id", F.explode(first).alias("id"))
     around = wanted.select("query_id", "id").join(links, "id").select("query_id", F.explode("others").alias("id"))
-    seen = stored(measure(own.unionByName(around).distinct()).withColumn("visited", F.lit(False)), "vector_walk")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    for _ in range(HOPS):
-        ranked = stored(seen.withColumn("next", (F.row_number().over(by_score) <= BREADTH) & ~F.col("visited")), "vector_walk")
-        reached = ranked.where("next").select("query_id", "id").join(links, "id").select("query_id", F.explode("others").alias("id")).distinct()
-        new = measure(reached.join(ranked.select("query_id", "id"), ["query_id", "id"], "left_anti")).withColumn("visited", F.lit(False))
-        seen = stored(ranked.select("query_id", "id", "score", (F.col("visited") | F.col("next")).alias("visited")).unionByName(new), "vector_walk")
-    best = seen.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= nearest + 1).select("query_id", "id", "score")
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        return stored(rows.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= nearest + 1).drop("place"), "vector_walk")
+
+    best = best_of(measure(own.unionByName(around).distinct()).withColumn("visited", F.lit(False)))
+    while not best.where("not visited").isEmpty():
+        reached = best.where("not visited").select("query_id", "id").join(links, "id").select("query_id", F.explode("others").alias("id")).distinct()
+        new = measure(reached.join(best.select("query_id", "id"), ["query_id", "id"], "left_anti")).withColumn("visited", F.lit(False))
+        best = best_of(best.withColumn("visited", F.lit(True)).unionByName(new))
     found = best.join(members.select("id", "vec_id"), "id").where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
