@@ -11,7 +11,8 @@ and counted again as a copy. Counters hold, for each part, how many documents fa
 they are all that the report reads. A stopped run goes on after its last batch.
 
 Copies within one task are counted there before they reach the state, so a text that makes up a third of
-all documents sends one row from each task. The state grows with the distinct texts: about 60 bytes each.
+all documents sends a few rows from each task. A key of the state stands for some fifty texts, since a
+call for each text would take most of the time; a batch rewrites the keys that it touches, no others.
 
 Null texts count as empty, a null lang as an empty one. Rows that repeat a doc_id with the same text are
 copies of one another. Documents without labels are neither good nor toxic. An empty table gives no rows.
@@ -19,86 +20,103 @@ copies of one another. Documents without labels are neither good nor toxic. An e
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from recurra.llm.spans import mixed, run_hashes, text_blocks, word_bounds
 from recurra.llm.tables import read_table
 from recurra.session import state_path
 
 FILTERS = "ABCDE"
 COPY, GOOD, TOXIC = 16, 32, 64      # bits of a code after those of A to D; COPY is that of E
 FILES_PER_BATCH = 4
+TEXTS_PER_KEY = 50
 NO_ID = 2**63 - 1
-
-_ROW = pa.schema([("content", pa.binary()), ("doc_id", pa.int64()), ("part", pa.string()), ("code", pa.int32()), ("parts", pa.list_(pa.string())), ("codes", pa.list_(pa.int32())), ("counts", pa.list_(pa.int64()))])
-_COLUMNS = "content binary, doc_id long, part string, code int, parts array<string>, codes array<int>, counts array<long>"
-
-
-def failed_filters(text: Column) -> Column:
-    """The bits of the filters A to D that a text fails."""
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    fails = (F.size(words) < 200, 100 * F.size(F.array_distinct(words)) < 50 * F.size(words), 100 * capitals > 3 * F.length(text), text.rlike("[#$%&*|]"))
-    return sum((F.when(failed, 1 << bit).otherwise(0) for bit, failed in enumerate(fails)), F.lit(0))
-
-
-def _merged_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each text of a task: its smallest doc_id, and counters of the copies beside it."""
-    first: dict[bytes, tuple] = {}
-    copies: dict[bytes, Counter] = {}
+MARKS = np.isin(np.arange(256), list(b"#$%&*|"))
+
+
+def failed_filters(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bits of the filters A to D that each text of a block fails."""
+    starts, ends, ranges = word_bounds(data, bounds)
+    words = np.diff(ranges)
+    text = np.repeat(np.arange(len(words)), words)
+    hashes = mixed(run_hashes(data, starts, ends) + text.astype(np.uint64))     # equal only for equal words of one text
+    order = np.argsort(hashes)
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    distinct = np.bincount(text[order[new]], minlength=len(words))
+    count = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[bounds])
+    capitals, characters, marks = count((data >= 65) & (data <= 90)), count((data & 0xC0) != 0x80), count(MARKS[data])
+    return (words < 200) + 2 * (100 * distinct < 50 * words) + 4 * (100 * capitals > 3 * characters) + 8 * (marks > 0)
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents without their text: a hash stands for it."""
     for batch in batches:
-        for content, *row in zip(*(batch.column(c).to_pylist() for c in ("content", "doc_id", "part", "code"))):
-            low = first.setdefault(content, row)
-            if low is not row:
-                first[content], high = sorted((low, row))
-                copies.setdefault(content, Counter())[high[1], high[2]] += 1
-    rows = list(first.items())
-    for at in range(0, len(rows), 10_000):
-        out = []
-        for content, row in rows[at:at + 10_000]:
-            counted = copies.get(content, {})
-            out.append((content, *row, [part for part, _ in counted], [code for _, code in counted], list(counted.values())))
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), _ROW)], schema=_ROW)
+        for row, data, bounds in text_blocks(batch.column("text")):
+            contents = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:])]
+            some = batch.slice(row, len(contents))
+            yield pa.RecordBatch.from_arrays([some.column("doc_id"), some.column("part"), pa.array(contents, pa.binary()), pa.array(failed_filters(data, bounds), pa.int32())],
+                                             names=["doc_id", "part", "content", "fails"])
+
+
+def _merged_copies(keys: int):
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text of a task, the document with the smallest id, and counts of the others."""
+        first: dict[bytes, tuple] = {}
+        copies: Counter = Counter()
+        for batch in batches:
+            for content, *row in zip(*(batch.column(c).to_pylist() for c in ("content", "doc_id", "part", "code"))):
+                low = first.setdefault(content, row)
+                if low is not row:
+                    first[content], high = sorted((low, row))
+                    copies[content, high[1], high[2] | COPY] += 1
+        rows = [(content, *row, 1) for content, row in first.items()] + [(content, NO_ID, part, code, n) for (content, part, code), n in copies.items()]
+        for at in range(0, len(rows), 10_000):
+            content, doc_id, part, code, n = zip(*rows[at:at + 10_000])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([int.from_bytes(x[:7]) % keys for x in content], pa.int64()), pa.array(content, pa.binary()), pa.array(doc_id, pa.int64()),
+                pa.array(part, pa.string()), pa.array(code, pa.int32()), pa.array(n, pa.int64())], names=["key", "content", "doc_id", "part", "code", "n"])
+    return merge
 
 
 def _count_changes(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the counters as the documents of one text arrive."""
-    low = state.get if state.exists else None
-    changes = Counter()
+    """Changes of the counters as documents arrive. The state holds the first document of each text."""
+    first = {content: row for content, *row in zip(*state.get)} if state.exists else {}
+    changes: Counter = Counter()
     for frame in frames:
-        for _, doc_id, part, code, parts, codes, counts in frame.itertuples(index=False, name=None):
-            for row in zip(parts, codes, counts):
-                changes[row[0], row[1] | COPY] += row[2]
-            new = (doc_id, part, code)
-            if low is None:
-                changes[part, code] += 1
-                low = new
+        for content, doc_id, part, code, n in zip(*(frame[c].tolist() for c in ("content", "doc_id", "part", "code", "n"))):
+            changes[part, code] += n
+            if code & COPY:
                 continue
-            if new < low:
-                changes[low[1:]] -= 1
-                changes[new[1:]] += 1
-                low, new = new, low
-            changes[new[1], new[2] | COPY] += 1
-    state.update(low)
-    yield pd.DataFrame([(part, code, n) for (part, code), n in changes.items() if n], columns=["part", "code", "n"])
-
-
-def count_failures(documents: DataFrame, labels: DataFrame, root: str) -> None:
+            new = [doc_id, part, code]
+            low = first.setdefault(content, new)
+            if low is not new:
+                first[content], high = sorted((low, new))
+                changes[high[1], high[2]] -= 1
+                changes[high[1], high[2] | COPY] += 1
+    state.update((list(first), *map(list, zip(*first.values()))) if first else ([], [], [], []))
+    rows = [(part, code, n) for (part, code), n in changes.items() if n]
+    yield pd.DataFrame(rows, columns=["part", "code", "n"])
+
+
+def count_failures(documents: DataFrame, labels: DataFrame, root: str, keys: int) -> None:
     """Run all files that a stream documents(doc_id, text, lang) has now through the counters under root.
-    labels(doc_id, quality, toxic) is an ordinary table."""
+    labels(doc_id, quality, toxic) is an ordinary table. keys: of the state; always the same for one root."""
     marked = labels.groupBy("doc_id").agg((F.max((F.col("quality") == 1).cast("int")) * GOOD).alias("good"), (F.max((F.col("toxic") == 1).cast("int")) * TOXIC).alias("toxic"))
-    text = F.coalesce("text", F.lit(""))
-    brief = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("content"), failed_filters(text).alias("fails"))
-    coded = brief.join(marked, "doc_id", "left").select(
-        "content", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "part", (F.col("fails") + F.coalesce("good", F.lit(0)) + F.coalesce("toxic", F.lit(0))).cast("int").alias("code"))
-    changes = coded.mapInArrow(_merged_copies, _COLUMNS).groupBy("content").applyInPandasWithState(
-        _count_changes, "part string, code int, n long", "doc_id long, part string, code int", "update", GroupStateTimeout.NoTimeout)
+    judged = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), "text").mapInArrow(_judged, "doc_id long, part string, content binary, fails int")
+    coded = judged.join(marked, "doc_id", "left").select(
+        "content", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "part", (F.col("fails") + F.coalesce("good", F.lit(0)) + F.coalesce("toxic", F.lit(0))).alias("code"))
+    changes = coded.mapInArrow(_merged_copies(keys), "key long, content binary, doc_id long, part string, code int, n long").groupBy("key").applyInPandasWithState(
+        _count_changes, "part string, code int, n long", "contents array<binary>, doc_ids array<long>, parts array<string>, codes array<int>", "update", GroupStateTimeout.NoTimeout)
 
     def store(batch: DataFrame, number: int) -> None:
         # A batch that is repeated after a failure replaces its own counters.
@@ -132,8 +150,8 @@ def order_report(counters: DataFrame) -> DataFrame:
 
 def filter_audit_job(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The report over all documents of a folder, by language."""
-    root = state_path(spark, "filter_audit", fresh=True)
-    documents = (spark.readStream.schema(read_table(spark, folder, "documents").schema).option("maxFilesPerTrigger", files_per_batch)
+    root, table = state_path(spark, "filter_audit", fresh=True), read_table(spark, folder, "documents")
+    documents = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(f"{folder.rstrip('/')}/documents.parquet*"))
-    count_failures(documents, read_table(spark, folder, "labels"), root)
+    count_failures(documents, read_table(spark, folder, "labels"), root, keys=table.count() // TEXTS_PER_KEY + 1)
     return order_report(spark.read.schema("part string, code int, n long").parquet(f"{root}/counters/*"))

@@ -69,7 +69,7 @@ def test_a_later_run_reads_new_files_only(spark, rows, labels, scratch):
     counters = lambda: spark.read.schema("part string, code int, n long").parquet(f"{scratch}/audit/counters/*")
     for some in (rows[40:], rows[:40]):
         spark.createDataFrame(some, SCHEMA).write.mode("append").parquet(f"{scratch}/in")
-        count_failures(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), spark.createDataFrame(labels, LABELS), f"{scratch}/audit")
+        count_failures(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), spark.createDataFrame(labels, LABELS), f"{scratch}/audit", keys=7)
     assert by_key(order_report(counters())) == plain_report(rows, labels)
 
 
