@@ -7,8 +7,7 @@ from recurra.operators.ranking import rank_within
 from recurra.operators.reshape import pivot_counts, share_of_total
 from recurra.operators.checks import check_rows, REPORT_COLUMNS
 from recurra.operators.cleaning import (
-    add_lineage, drop_null_keys, fill_and_upper, flag_active, keep_valid_amounts, null_out_of_range, preview_source,
-    sort_by_keys, stamp_layer,
+    drop_null_keys, fill_and_upper, flag_active, keep_valid_amounts, null_out_of_range, preview_source, stamp_layer,
 )
 from recurra.operators.frames import (
     count_by, distinct_values, slice_dimension, sort_by_measure, stack, value_counts,
@@ -17,6 +16,6 @@ from recurra.operators.frames import (
 __all__ = [
     "keep_latest", "SOURCE_ORDER", "by_dimensions", "rank_within",
     "pivot_counts", "share_of_total", "check_rows", "REPORT_COLUMNS", "count_by", "distinct_values",
-    "slice_dimension", "sort_by_measure", "stack", "value_counts", "add_lineage", "drop_null_keys", "fill_and_upper",
-    "flag_active", "keep_valid_amounts", "null_out_of_range", "preview_source", "sort_by_keys", "stamp_layer",
+    "slice_dimension", "sort_by_measure", "stack", "value_counts", "drop_null_keys", "fill_and_upper",
+    "flag_active", "keep_valid_amounts", "null_out_of_range", "preview_source", "stamp_layer",
 ]

@@ -32,10 +32,10 @@ def null_out_of_range(df: DataFrame, col: str, lo: float, hi: float, scope: Colu
     return df.withColumn(col, F.when(scope & ~c.between(lo, hi), F.lit(None).cast(df.schema[col].dataType)).otherwise(c))
 
 
-def flag_active(df: DataFrame, as_of: dt.date, status: str = "status", end: str = "end_date",
+def flag_active(df: DataFrame, as_of: dt.date | Column, status: str = "status", end: str = "end_date",
                 out: str = "is_active") -> DataFrame:
     """Non-null flag: status is 'active' and the end is null or strictly after as_of midnight."""
-    midnight = ntz_lit(as_of)
+    midnight = as_of if isinstance(as_of, Column) else ntz_lit(as_of)
     e = F.col(end)
     return df.withColumn(out, F.col(status).eqNullSafe("active") & F.coalesce(e.isNull() | (e > midnight), F.lit(False)))
 
@@ -48,16 +48,6 @@ def stamp_layer(df: DataFrame, cols: Sequence[str], now: dt.datetime, drop: Sequ
     return stamped
 
 
-def add_lineage(df: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
-    """Add load time and run id to rows that already carry their source file."""
-    return df.withColumns({"_ingested_at": ntz_lit(now), "_dag_run_id": F.lit(run_id)})
-
-
 def preview_source(df: DataFrame, n: int = 5, order: Sequence[str] = ("src_file", "line_no")) -> DataFrame:
     """The first n rows in source order (a map-side top-n, not a sort of the whole input)."""
     return df.orderBy(*order).limit(n)
-
-
-def sort_by_keys(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Multi-key, mixed-direction order, e.g. sort_by_keys(df, ["plan", F.desc("total")])."""
-    return df.orderBy(*keys)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def pivot_counts(df: DataFrame, index: str, column: str, values: Sequence[str],
                  measure: str = "total") -> DataFrame:
     """One row per index value, one long column per listed value of `column` (missing
-    cells 0). Values are passed explicitly: the schema is stable and no discovery job runs."""
-    out = df.groupBy(index).pivot(column, list(values)).agg(F.sum(measure))
-    return out.select(index, *[F.coalesce(F.col(v), F.lit(0)).cast("long").alias(v) for v in values])
+    cells 0). Rows with other values only count as present. Values are passed explicitly: the schema is
+    stable and no discovery job runs."""
+    return df.groupBy(index).agg(*[F.coalesce(F.sum(F.when(F.col(column) == v, F.col(measure))), F.lit(0)).cast("long").alias(v) for v in values])
 
 
 def share_of_total(df: DataFrame, measure: str, partition: Sequence[str], name: str = "share_pct") -> DataFrame:

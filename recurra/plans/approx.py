@@ -12,7 +12,7 @@ from recurra.context import RunContext
 from recurra.functions import pct, r2
 from recurra.functions.numeric import exact_sum
 from recurra.operators import by_dimensions
-from recurra.plans.gold import CHURN_DIMENSIONS, silver_frames, wide_job
+from recurra.plans.gold import CHURN_DIMENSIONS, silver_frames, wide_rows
 from recurra.plans.silver import CLEAN_FEEDBACKS_CTE
 
 SKETCH_BITS = 14
@@ -59,7 +59,7 @@ def approx_customers_by_channel(feedbacks: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over the landing folder
 
 def approx_churn_by_dimension_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return approx_churn_by_dimension(wide_job(spark, source_dir, ctx))
+    return approx_churn_by_dimension(wide_rows(spark, source_dir, ctx))
 
 
 def mrr_quantiles_by_plan_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:

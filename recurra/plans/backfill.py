@@ -1,55 +1,65 @@
-"""Gold KPI tables as they stood at the end of past months."""
+"""Gold KPI tables as they stood at the end of past months.
+
+Each version of a key was current from the month its file landed until a version that is later in source
+order landed. Every table is read once to find these periods; a version then counts in each month of its
+period, and all months are added up together.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recurra.context import RunContext
-from recurra.functions import ntz_lit
-from recurra.operators import stack
-from recurra.plans.gold import (
-    KPI_TABLES, churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, kpi_rows, mrr_by_dimension,
-)
-from recurra.plans.silver import bronze_rows, clean_customers, clean_feedbacks, clean_subscriptions
+from recurra.operators import SOURCE_ORDER, drop_null_keys, flag_active, keep_valid_amounts, stack
+from recurra.plans.gold import KPI_TABLES, churn_by_dimension, feedback_kpis, feedback_partials, kpi_rows, mrr_by_dimension
+from recurra.plans.silver import CLEANING, bronze_rows
 from recurra.plans.trends import FIRST_MONTH, LAST_MONTH
 from recurra.session import default_warehouse
 from recurra.sources import read_extract_files, replace_table
 
-MONTHS_AT_ONCE = 4
-
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     count = (last.year - first.year) * 12 + last.month - first.month + 1
     return [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(count)]
 
 
-def kpis_of_month(spark: SparkSession, source_dir: str, month: dt.date) -> DataFrame:
-    """Every KPI at the midnight that ends the month, from the files that had landed before it."""
-    end = month_starts(month, month + dt.timedelta(days=31))[1]
-    ctx = RunContext(as_of=end)
-    landed = read_extract_files(spark, source_dir).where(F.col("landed_at").cast("timestamp_ntz") < ntz_lit(end)).select(
-        F.col("file_name").alias("_source_file")).distinct()
-    c, s, f = (clean(bronze_rows(spark, source_dir, entity).join(landed, "_source_file", "left_semi"), ctx) for entity, clean in (
-        ("customers", clean_customers), ("subscriptions", clean_subscriptions), ("feedbacks", clean_feedbacks)))
-    wide = customer_subscription_wide(s, c, ctx)
-    tables = (mrr_by_dimension(wide), churn_by_dimension(wide), feedback_kpis_by_dimension(f, c))
-    return stack([kpi_rows(kpis, name) for kpis, name in zip(tables, KPI_TABLES)]).select(F.lit(month).alias("month"), "*")
+def current_by_month(bronze: DataFrame, files: DataFrame, entity: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The typed rows of an entity that were current at the end of each month from first to last, with
+    `month`. Files that are not listed, or had not landed by then, are unseen."""
+    landed = files.groupBy(F.col("file_name").alias("_source_file")).agg(
+        F.greatest(F.trunc(F.min("landed_at").cast("date"), "month"), F.lit(first)).alias("since"))
+    cleaning = CLEANING[entity]
+    seen = cleaning.versions(bronze.join(landed.where(F.col("since") <= F.lit(last)), "_source_file"))
+    later = Window.partitionBy(cleaning.key).orderBy(*[F.col(c).desc() for c in SOURCE_ORDER]).rowsBetween(Window.unboundedPreceding, -1)
+    periods = seen.withColumn("until", F.coalesce(F.min("since").over(later), F.add_months(F.lit(last), 1))).where("since < until")
+    months = F.sequence("since", F.add_months("until", -1), F.expr("INTERVAL 1 MONTH"))
+    return cleaning.typed(periods, ("since", "until")).withColumn("month", F.explode(months)).drop("since", "until")
+
+
+def kpis_by_month(customers: DataFrame, subscriptions: DataFrame, feedbacks: DataFrame) -> DataFrame:
+    """Every KPI at the midnight that ends each month, from rows that were current then."""
+    who, keys = ["customer_id", "month"], ["month"]
+    in_force = keep_valid_amounts(flag_active(subscriptions, F.add_months("month", 1).cast("timestamp_ntz")), "mrr").select(
+        *who, "plan", "billing_cycle", F.col("status").alias("subscription_status"), "mrr", "is_active")
+    wide = in_force.join(customers.select(*who, "segment", "country", F.col("status").alias("customer_status")), who, "left")
+    partials = feedback_partials(drop_null_keys(feedbacks, ["customer_id"]), (*who, "channel", "type"))
+    answers = feedback_kpis(partials.join(customers.select(*who, "plan", "segment"), who, "left"), keys=keys)
+    tables = (mrr_by_dimension(wide, keys=keys), churn_by_dimension(wide, keys=keys), answers)
+    return stack([kpi_rows(kpis, name, keys) for kpis, name in zip(tables, KPI_TABLES)])
 
 
 def backfill_gold_kpis(spark: SparkSession, source_dir: str, warehouse: str, first: dt.date = FIRST_MONTH,
                        last: dt.date = LAST_MONTH) -> DataFrame:
     """Store the KPIs of each month from first to last as a table of its own and return them all.
-    Running a month again replaces that month only. Months do not depend on each other, so a few run
-    at once."""
-    def store(month: dt.date) -> DataFrame:
-        return replace_table(kpis_of_month(spark, source_dir, month), f"{warehouse}/gold_kpis_by_month", f"{month:%Y-%m}")
-
-    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
-        return stack(list(pool.map(store, month_starts(first, last))))
+    Running a month again replaces that month only."""
+    files = read_extract_files(spark, source_dir)
+    current = [current_by_month(bronze_rows(spark, source_dir, entity), files.where(F.col("entity") == entity), entity, first, last)
+               for entity in ("customers", "subscriptions", "feedbacks")]
+    found = replace_table(kpis_by_month(*current), warehouse, "backfilled_kpis")
+    return stack([replace_table(found.where(F.col("month") == F.lit(month)).coalesce(1), f"{warehouse}/gold_kpis_by_month", f"{month:%Y-%m}")
+                  for month in month_starts(first, last)])
 
 
 def backfill_gold_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from recurra.context import RunContext
 from recurra.operators import preview_source
 from recurra.plans import duck
 from recurra.plans.quality import (
-    _landing_lines, bronze_checks, check_source_files, enforce_gate, failed_checks, mrr_profile, source_file_rows,
+    landing_lines, bronze_checks, check_source_files, enforce_gate, failed_checks, mrr_profile, source_file_rows,
 )
 from recurra.session import default_warehouse
 from recurra.sources import read_extract_files, read_landing, replace_table, to_bronze, write_table
@@ -36,7 +36,7 @@ def load_bronze(spark: SparkSession, source_dir: str, entity: str, warehouse: st
     of all checks is stored as quality_report_<entity> afterwards, with the revenue profile of
     subscriptions beside it. With strict, raise QualityGateError at the end when a fail check failed."""
     files = read_extract_files(spark, source_dir).where(F.col("entity") == entity)
-    lines = _landing_lines(spark, source_dir).where(F.col("entity") == entity)
+    lines = landing_lines(spark, source_dir).where(F.col("entity") == entity)
     file_checks = replace_table(source_file_rows(check_source_files(files, lines)), warehouse, f"file_checks_{entity}")
     landing = read_landing(spark, source_dir, entity)
     preview = replace_table(preview_source(landing, PREVIEW_ROWS), warehouse, f"source_preview_{entity}")

@@ -19,7 +19,7 @@ from recurra.operators import by_dimensions
 from recurra.plans import duck
 from recurra.plans.silver import (
     CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE, bronze_rows, clean_customers,
-    clean_feedbacks, clean_subscriptions,
+    clean_feedbacks, clean_subscriptions, keep_table,
 )
 
 MRR_DIMENSIONS = ("plan", "segment", "billing_cycle", "country")
@@ -46,22 +46,22 @@ def customer_subscription_wide(subscriptions: DataFrame, customers: DataFrame,
         ntz_lit(ctx.now).alias("_gold_generated_at"))
 
 
-def mrr_by_dimension(wide: DataFrame, dims=MRR_DIMENSIONS) -> DataFrame:
-    """Total and active revenue, subscription counts and mean revenue per dimension value."""
+def mrr_by_dimension(wide: DataFrame, dims=MRR_DIMENSIONS, keys=()) -> DataFrame:
+    """Total and active revenue, subscription counts and mean revenue per dimension value (and keys)."""
     total, active = exact_sum("mrr"), exact_sum(F.when(F.col("is_active"), F.col("mrr")))
     n = F.count("*")
     out = by_dimensions(wide, dims, [
         total.alias("__total"), active.alias("__active"),
         n.alias("subscription_count"), F.count_if("is_active").alias("active_subscription_count"),
-    ])
+    ], keys=keys)
     return out.select(
-        "dimension", "dimension_value", r2("__total").alias("total_mrr"),
+        *keys, "dimension", "dimension_value", r2("__total").alias("total_mrr"),
         F.coalesce(r2("__active"), F.lit(0.0)).alias("active_mrr"),
         F.col("subscription_count").cast("long"), F.col("active_subscription_count").cast("long"),
         r2(F.col("__total") / F.col("subscription_count")).alias("avg_mrr"))
 
 
-def churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS, count: str = "rows") -> DataFrame:
+def churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS, count: str = "rows", keys=()) -> DataFrame:
     """Customers, churn count and rate, cancelled subscriptions and their mean revenue.
 
     count="rows" counts churned subscriptions (a churned customer with two subscriptions
@@ -76,9 +76,9 @@ def churn_by_dimension(wide: DataFrame, dims=CHURN_DIMENSIONS, count: str = "row
         churned.alias("churned_customers"),
         F.count_if(cancelled).alias("cancelled_subscriptions"),
         exact_sum(F.when(cancelled, F.col("mrr"))).alias("__lost"),
-    ])
+    ], keys=keys)
     return out.select(
-        "dimension", "dimension_value", F.col("total_customers").cast("long"),
+        *keys, "dimension", "dimension_value", F.col("total_customers").cast("long"),
         F.col("churned_customers").cast("long"),
         F.coalesce(r2(pct("churned_customers", "total_customers")), F.lit(0.0)).alias("churn_rate_pct"),
         F.col("cancelled_subscriptions").cast("long"),
@@ -115,16 +115,16 @@ def feedback_partials(feedbacks: DataFrame, keys=("customer_id", "channel", "typ
         F.count_if("resolved").alias("resolved"))
 
 
-def feedback_kpis(partials: DataFrame, dims=FEEDBACK_DIMENSIONS) -> DataFrame:
+def feedback_kpis(partials: DataFrame, dims=FEEDBACK_DIMENSIONS, keys=()) -> DataFrame:
     """KPIs per dimension value from feedback partials (see feedback_partials)."""
     names = ("n", "scored", "promoters", "detractors", "positive", "negative", "resolved")
     out = by_dimensions(partials, dims, [
         *[F.sum(c).alias(f"__{c}") for c in names],
         (F.coalesce(F.sum("score_sum").cast("double"), F.lit(0.0)) + F.coalesce(F.sum("huge_score_sum"), F.lit(0.0))).alias("__score_sum"),
-    ])
+    ], keys=keys)
     scored = F.col("__scored")
     return out.select(
-        "dimension", "dimension_value", F.col("__n").cast("long").alias("feedback_count"),
+        *keys, "dimension", "dimension_value", F.col("__n").cast("long").alias("feedback_count"),
         r2(F.try_divide(F.col("__score_sum"), scored.cast("double"))).alias("avg_nps_score"),
         r2(pct("__promoters", scored)).alias("promoters_pct"),
         r2(pct("__detractors", scored)).alias("detractors_pct"),
@@ -145,12 +145,12 @@ def feedback_kpis_by_dimension(feedbacks: DataFrame, customers: DataFrame, dims=
 KPI_TABLES = ("gold_mrr_by_dimension", "gold_churn_analysis", "gold_feedback_metrics")
 
 
-def kpi_rows(kpis: DataFrame, table_name: str) -> DataFrame:
-    """A KPI table with one row for each measure: table_name, dimension, dimension_value, measure and value."""
+def kpi_rows(kpis: DataFrame, table_name: str, keys=()) -> DataFrame:
+    """A KPI table with one row for each measure: keys, table_name, dimension, dimension_value, measure and value."""
     measures = [f.name for f in kpis.schema if isinstance(f.dataType, NumericType)]
-    return kpis.select("dimension", "dimension_value", *[F.col(m).cast("double") for m in measures]).unpivot(
-        ["dimension", "dimension_value"], measures, "measure", "value").select(
-        F.lit(table_name).alias("table_name"), "dimension", "dimension_value", "measure", "value")
+    return kpis.select(*keys, "dimension", "dimension_value", *[F.col(m).cast("double") for m in measures]).unpivot(
+        [*keys, "dimension", "dimension_value"], measures, "measure", "value").select(
+        *keys, F.lit(table_name).alias("table_name"), "dimension", "dimension_value", "measure", "value")
 
 
 # ---------------------------------------------------------------- jobs over the landing folder
@@ -162,31 +162,36 @@ def silver_frames(spark: SparkSession, source_dir: str, ctx: RunContext = RunCon
             clean_feedbacks(bronze_rows(spark, source_dir, "feedbacks"), ctx))
 
 
-def wide_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Gold wide table from the landing folder."""
+def wide_rows(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
+    """The wide table's rows, worked out from the landing folder."""
     c, s, _ = silver_frames(spark, source_dir, ctx)
     return customer_subscription_wide(s, c, ctx)
 
 
-def mrr_by_dimension_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Revenue KPIs by plan, segment, billing cycle and country."""
-    return mrr_by_dimension(wide_job(spark, source_dir, ctx))
+def wide_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored wide table from the landing folder."""
+    return keep_table(wide_rows(spark, source_dir, ctx), "gold_customer_subscription", warehouse)
 
 
-def churn_by_dimension_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Churn KPIs by subscription plan and customer segment (churned subscriptions counted)."""
-    return churn_by_dimension(wide_job(spark, source_dir, ctx))
+def mrr_by_dimension_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored revenue KPIs by plan, segment, billing cycle and country."""
+    return keep_table(mrr_by_dimension(wide_rows(spark, source_dir, ctx)), "gold_mrr_by_dimension", warehouse)
+
+
+def churn_by_dimension_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored churn KPIs by subscription plan and customer segment (churned subscriptions counted)."""
+    return keep_table(churn_by_dimension(wide_rows(spark, source_dir, ctx)), "gold_churn_analysis", warehouse)
 
 
 def churn_by_customer_count_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
     """Churn KPIs counting distinct churned customers."""
-    return churn_by_customer_count(wide_job(spark, source_dir, ctx))
+    return churn_by_customer_count(wide_rows(spark, source_dir, ctx))
 
 
-def feedback_kpis_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Feedback KPIs by channel, type, plan and segment."""
+def feedback_kpis_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored feedback KPIs by channel, type, plan and segment."""
     c, _, f = silver_frames(spark, source_dir, ctx)
-    return feedback_kpis_by_dimension(f, c)
+    return keep_table(feedback_kpis_by_dimension(f, c), "gold_feedback_metrics", warehouse)
 
 
 def feedback_with_customer_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:

@@ -123,7 +123,7 @@ def nps_fill_by_channel(bronze_feedbacks: DataFrame) -> DataFrame:
 EXPECTED_BY_ENTITY = {name: ent.columns for name, ent in ENTITIES.items()}
 
 
-def _landing_lines(spark: SparkSession, source_dir: str, max_line: int | None = None,
+def landing_lines(spark: SparkSession, source_dir: str, max_line: int | None = None,
                    with_sample: bool = False) -> DataFrame:
     """(entity, src_file, line_no[, sample_id]) of every landing row of the three tables."""
     parts = []
@@ -251,13 +251,13 @@ def _union(frames):
 
 def check_source_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pre-load check of every listed extract file."""
-    return check_source_files(read_extract_files(spark, source_dir), _landing_lines(spark, source_dir))
+    return check_source_files(read_extract_files(spark, source_dir), landing_lines(spark, source_dir))
 
 
 def source_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """First five data lines of every listed extract file."""
     return source_preview(read_extract_files(spark, source_dir),
-                          _landing_lines(spark, source_dir, max_line=5, with_sample=True))
+                          landing_lines(spark, source_dir, max_line=5, with_sample=True))
 
 
 def required_null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Table maintenance jobs: the daily full refresh of every layer, and incremental merges
-of newly landed customer and subscription files into the silver tables."""
+"""The daily full refresh of every layer, from landed extracts or a folder of CSV files."""
 
 from __future__ import annotations
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import ntz_lit
-from recurra.operators import keep_latest, stack
+from recurra.operators import stack
 from recurra.plans.bronze import load_bronze
 from recurra.plans.gold import (
     KPI_TABLES, churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, kpi_rows, mrr_by_dimension,
@@ -18,11 +17,11 @@ from recurra.plans.gold import (
 from recurra.plans.quality import TABLE_NAMES, enforce_gate, failed_checks
 from recurra.plans.silver import (
     clean_customers, clean_feedbacks, clean_subscriptions, quarantine_customers, quarantine_feedbacks,
-    quarantine_subscriptions, subscription_versions,
+    quarantine_subscriptions,
 )
-from recurra.session import default_warehouse, state_path
-from recurra.sources import land_csv, read_extract_files, read_landing, read_table, replace_table, to_bronze, write_table
-from recurra.sources.versioned import VersionedTable
+from recurra.session import default_warehouse
+from recurra.sources import land_csv, read_table, replace_table, write_table
+
 
 @dataclass
 class RefreshResult:
@@ -82,81 +81,3 @@ def csv_refresh(spark: SparkSession, csv_dir: str, warehouse: str, ctx: RunConte
     one row for each table_name, dimension, dimension_value and measure."""
     daily_full_refresh(spark, land_csv(spark, csv_dir, f"{warehouse.rstrip('/')}/landing"), warehouse, ctx, strict)
     return stack([kpi_rows(read_table(spark, warehouse, name), name) for name in KPI_TABLES])
-
-
-# ---------------------------------------------------------------- incremental merges
-
-CUSTOMER_SILVER_SCHEMA = (
-    "customer_id string, name string, email string, plan string, segment string, status string, "
-    "created_at timestamp_ntz, country string, customer_age_days bigint, _source_file string, "
-    "_ingested_at timestamp_ntz, _processed_at timestamp_ntz")
-
-SUBSCRIPTION_SILVER_SCHEMA = (
-    "subscription_id string, customer_id string, plan string, status string, mrr double, "
-    "start_date timestamp_ntz, end_date timestamp_ntz, billing_cycle string, is_active boolean, "
-    "subscription_age_days bigint, _source_file string, _ingested_at timestamp_ntz, _processed_at timestamp_ntz")
-
-
-def _pending_files(spark: SparkSession, source_dir: str, entity: str, table: VersionedTable) -> list[str]:
-    """Listed files of the entity not yet applied, in file_name (landing) order. The file
-    listing is metadata, a few hundred names per year; no data row reaches the driver."""
-    applied = {tag for _, tag in table.committed()}
-    names = (read_extract_files(spark, source_dir).where(F.col("entity") == entity)
-             .select("file_name").distinct().orderBy("file_name").collect())
-    return [r["file_name"] for r in names if r["file_name"] not in applied]
-
-
-def _merge_file(spark, source_dir, entity, table: VersionedTable, file_name: str, merge) -> None:
-    rows = to_bronze(read_landing(spark, source_dir, entity).where(F.col("src_file") == file_name), entity)
-    current = table.read(empty_schema=merge.schema)
-    table.write_version(merge(current, rows), table.current_version() + 1, file_name)
-
-
-def merge_customers(stored: DataFrame, new_rows: DataFrame, ctx: RunContext) -> DataFrame:
-    """Stored silver customers updated by one later file: its latest row per customer_id
-    replaces the stored row; rows without customer_id are ignored."""
-    fresh = clean_customers(new_rows, ctx)
-    return stored.join(fresh.select("customer_id"), "customer_id", "left_anti").unionByName(fresh)
-
-
-def merge_subscriptions(stored: DataFrame, new_rows: DataFrame, ctx: RunContext) -> DataFrame:
-    """Stored silver subscriptions updated by one later file: its latest version per
-    canonical id replaces the stored row, and removes it when that version's revenue is
-    invalid. Null ids form one key."""
-    latest = keep_latest(subscription_versions(new_rows), ["subscription_id"])
-    touched = latest.select("subscription_id")
-    kept = stored.join(touched, stored.subscription_id.eqNullSafe(touched.subscription_id), "left_anti")
-    return kept.unionByName(clean_subscriptions(new_rows, ctx))
-
-
-def incremental_upsert(spark: SparkSession, source_dir: str, entity: str, root: str,
-                       ctx: RunContext = RunContext()) -> DataFrame:
-    """Apply every pending file of the entity, one at a time in landing order, to the
-    stored silver table under root, and return the stored table. Applied files are
-    recorded with each committed version, so re-applying a file or a redelivered copy
-    changes nothing and a restart resumes after the last applied file."""
-    table = VersionedTable(spark, root)
-    if entity == "customers":
-        merge, schema = (lambda s, r: merge_customers(s, r, ctx)), CUSTOMER_SILVER_SCHEMA
-    elif entity == "subscriptions":
-        merge, schema = (lambda s, r: merge_subscriptions(s, r, ctx)), SUBSCRIPTION_SILVER_SCHEMA
-    else:
-        raise ValueError(f"no incremental merge for {entity}")
-    merge.schema = schema
-    for file_name in _pending_files(spark, source_dir, entity, table):
-        _merge_file(spark, source_dir, entity, table, file_name, merge)
-    return table.read(empty_schema=schema)
-
-
-def incremental_customer_upsert_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
-                                    root: str | None = None) -> DataFrame:
-    """Silver customers kept current by merging each landed customer file."""
-    root = root or state_path(spark, "incremental", "silver_customers", fresh=True)
-    return incremental_upsert(spark, source_dir, "customers", root, ctx)
-
-
-def incremental_subscription_upsert_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(),
-                                        root: str | None = None) -> DataFrame:
-    """Silver subscriptions kept current by merging each landed subscription file."""
-    root = root or state_path(spark, "incremental", "silver_subscriptions", fresh=True)
-    return incremental_upsert(spark, source_dir, "subscriptions", root, ctx)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from recurra.context import RunContext
 from recurra.operators import by_dimensions, count_by, pivot_counts, rank_within, share_of_total, slice_dimension
 from recurra.plans.gold import (
-    CHURN_BY_DIMENSION_SQL, FEEDBACK_KPIS_BY_DIMENSION_SQL, MRR_BY_DIMENSION_SQL, churn_by_dimension_job,
-    feedback_kpis_job, mrr_by_dimension_job, silver_frames,
+    CHURN_BY_DIMENSION_SQL, FEEDBACK_KPIS_BY_DIMENSION_SQL, MRR_BY_DIMENSION_SQL, churn_by_dimension, feedback_kpis,
+    feedback_partials, mrr_by_dimension, silver_frames, wide_rows,
 )
-from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE
+from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, bronze_rows, clean_feedbacks
 
 STATUSES = ("active", "churned", "trial")
 PLANS = ("starter", "growth", "enterprise")
@@ -37,10 +37,7 @@ def feedback_by_status(feedbacks: DataFrame, customers: DataFrame) -> DataFrame:
 
 def feedback_status_matrix(by_status: DataFrame) -> DataFrame:
     """One row per type, a count column per status active/churned/trial (0 when absent)."""
-    return pivot_counts(by_status.where(F.col("status").isin(*STATUSES)).unionByName(
-        by_status.select("type").distinct().select("type", F.lit(None).cast("string").alias("status"),
-                                                    F.lit(0).cast("long").alias("total"))),
-        "type", "status", STATUSES)
+    return pivot_counts(by_status, "type", "status", STATUSES)
 
 
 def feedback_status_shares(by_status: DataFrame) -> DataFrame:
@@ -69,10 +66,7 @@ def churned_feedback_by_plan(feedbacks: DataFrame, customers: DataFrame) -> Data
 
 def churned_feedback_matrix(by_plan: DataFrame) -> DataFrame:
     """One row per type, a count column per plan starter/growth/enterprise (0 when absent)."""
-    return pivot_counts(by_plan.where(F.col("plan").isin(*PLANS)).select("type", "plan", "total").unionByName(
-        by_plan.select("type").distinct().select("type", F.lit(None).cast("string").alias("plan"),
-                                                  F.lit(0).cast("long").alias("total"))),
-        "type", "plan", PLANS)
+    return pivot_counts(by_plan, "type", "plan", PLANS)
 
 
 # ---------------------------------------------------------------- customer overview and rankings
@@ -157,27 +151,32 @@ def customer_overview_job(spark: SparkSession, source_dir: str, ctx: RunContext
 
 
 def mrr_ranking_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return mrr_ranking(mrr_by_dimension_job(spark, source_dir, ctx))
+    return mrr_ranking(mrr_by_dimension(wide_rows(spark, source_dir, ctx)))
 
 
 def churn_ranking_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return churn_ranking(churn_by_dimension_job(spark, source_dir, ctx))
+    return churn_ranking(churn_by_dimension(wide_rows(spark, source_dir, ctx)))
 
 
 def lost_mrr_ranking_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return lost_mrr_ranking(churn_by_dimension_job(spark, source_dir, ctx))
+    return lost_mrr_ranking(churn_by_dimension(wide_rows(spark, source_dir, ctx)))
+
+
+def _kpis_by(spark: SparkSession, source_dir: str, dimension: str, ctx: RunContext) -> DataFrame:
+    """Feedback KPIs by a dimension of the feedback itself, which needs no customers."""
+    return feedback_kpis(feedback_partials(clean_feedbacks(bronze_rows(spark, source_dir, "feedbacks"), ctx), [dimension]), [dimension])
 
 
 def sentiment_by_channel_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return sentiment_by_channel(feedback_kpis_job(spark, source_dir, ctx))
+    return sentiment_by_channel(_kpis_by(spark, source_dir, "channel", ctx))
 
 
 def resolution_by_type_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return resolution_by_type(feedback_kpis_job(spark, source_dir, ctx))
+    return resolution_by_type(_kpis_by(spark, source_dir, "type", ctx))
 
 
 def nps_by_channel_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    return nps_by_channel(feedback_kpis_job(spark, source_dir, ctx))
+    return nps_by_channel(_kpis_by(spark, source_dir, "channel", ctx))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

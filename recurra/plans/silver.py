@@ -8,6 +8,9 @@ subscription even when an earlier version was valid.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,11 @@ from recurra.functions import (
     canonical_subscription_id, normalize_category, read_number, read_timestamp, read_truthy, whole_days_between,
 )
 from recurra.operators import (
-    drop_null_keys, fill_and_upper, flag_active, keep_latest, keep_valid_amounts, null_out_of_range, stamp_layer,
+    SOURCE_ORDER, drop_null_keys, fill_and_upper, flag_active, keep_latest, keep_valid_amounts, null_out_of_range, stamp_layer,
 )
 from recurra.plans import duck
-from recurra.sources import read_landing, to_bronze
+from recurra.session import default_warehouse
+from recurra.sources import read_landing, replace_table, to_bronze
 
 
 STAMPS = ("_ingested_at", "_processed_at")
@@ -27,16 +31,22 @@ STAMPS = ("_ingested_at", "_processed_at")
 
 # ---------------------------------------------------------------- customers
 
-def clean_customers(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Latest row per customer_id (exact text), categories normalised, created_at typed,
-    missing country 'UNKNOWN' and upper-cased, customer_age_days at as_of midnight."""
-    df = keep_latest(drop_null_keys(bronze, ["customer_id"]), ["customer_id"])
-    df = fill_and_upper(df.withColumn("created_at", read_timestamp("created_at")), "country", "unknown")
-    df = df.select(
-        "customer_id", "name", "email",
-        *[normalize_category(c).alias(c) for c in ("plan", "segment", "status")],
-        "created_at", "country", whole_days_between("created_at", ctx.as_of).alias("customer_age_days"),
-        "_source_file")
+def customer_versions(bronze: DataFrame) -> DataFrame:
+    """Rows with a customer_id (exact text)."""
+    return drop_null_keys(bronze, ["customer_id"])
+
+
+def type_customers(rows: DataFrame, keep=SOURCE_ORDER) -> DataFrame:
+    """Categories normalised, created_at typed, missing country 'UNKNOWN' and upper-cased."""
+    df = fill_and_upper(rows.withColumn("created_at", read_timestamp("created_at")), "country", "unknown")
+    return df.select("customer_id", "name", "email", *[normalize_category(c).alias(c) for c in ("plan", "segment", "status")],
+                     "created_at", "country", *keep)
+
+
+def customers_at(typed: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Current typed rows as the silver table of a run: customer_age_days at as_of midnight."""
+    df = typed.select("customer_id", "name", "email", "plan", "segment", "status", "created_at", "country",
+                      whole_days_between("created_at", ctx.as_of).alias("customer_age_days"), "_source_file")
     return stamp_layer(df, STAMPS, ctx.now)
 
 
@@ -48,37 +58,88 @@ def subscription_versions(bronze: DataFrame) -> DataFrame:
             .withColumn("subscription_id", canonical_subscription_id("subscription_id")))
 
 
-def clean_subscriptions(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Canonical ids, latest version per id, categories normalised, dates and mrr typed,
-    rows with unreadable or negative mrr dropped, is_active and age added."""
-    df = keep_latest(subscription_versions(bronze), ["subscription_id"])
-    typed = df.select(
+def type_subscriptions(rows: DataFrame, keep=SOURCE_ORDER) -> DataFrame:
+    """Categories normalised, dates and mrr typed."""
+    return rows.select(
         "subscription_id", "customer_id", normalize_category("plan").alias("plan"),
         normalize_category("status").alias("status"), read_number("mrr").alias("mrr"),
         read_timestamp("start_date").alias("start_date"), read_timestamp("end_date").alias("end_date"),
-        normalize_category("billing_cycle").alias("billing_cycle"), "_source_file")
-    typed = flag_active(typed, ctx.as_of).withColumn(
-        "subscription_age_days", whole_days_between("start_date", ctx.as_of))
-    typed = typed.select("subscription_id", "customer_id", "plan", "status", "mrr", "start_date", "end_date",
-                         "billing_cycle", "is_active", "subscription_age_days", "_source_file")
-    return keep_valid_amounts(stamp_layer(typed, STAMPS, ctx.now), "mrr")
+        normalize_category("billing_cycle").alias("billing_cycle"), *keep)
+
+
+def subscriptions_at(typed: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Current typed rows as the silver table of a run: rows with unreadable or negative mrr
+    dropped, is_active and age added."""
+    df = flag_active(typed, ctx.as_of).withColumn("subscription_age_days", whole_days_between("start_date", ctx.as_of))
+    df = df.select("subscription_id", "customer_id", "plan", "status", "mrr", "start_date", "end_date",
+                   "billing_cycle", "is_active", "subscription_age_days", "_source_file")
+    return keep_valid_amounts(stamp_layer(df, STAMPS, ctx.now), "mrr")
 
 
 # ---------------------------------------------------------------- feedback
 
-def clean_feedbacks(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
-    """Latest row per feedback_id, then rows without customer dropped; categories
-    normalised, created_at and nps_score typed, out-of-range scores nulled on the nps
+def feedback_versions(bronze: DataFrame) -> DataFrame:
+    """Rows with a feedback_id."""
+    return drop_null_keys(bronze, ["feedback_id"])
+
+
+def type_feedbacks(rows: DataFrame, keep=SOURCE_ORDER) -> DataFrame:
+    """Categories normalised, created_at and nps_score typed, out-of-range scores nulled on the nps
     channel only, resolved as a non-null boolean."""
-    df = keep_latest(drop_null_keys(bronze, ["feedback_id"]), ["feedback_id"])
-    df = drop_null_keys(df, ["customer_id"])
-    df = df.select(
+    df = rows.select(
         "feedback_id", "customer_id", normalize_category("type").alias("type"),
         normalize_category("channel").alias("channel"), normalize_category("sentiment").alias("sentiment"),
         "message", read_timestamp("created_at").alias("created_at"), read_number("nps_score").alias("nps_score"),
-        read_truthy("resolved").alias("resolved"), "_source_file")
-    df = null_out_of_range(df, "nps_score", 0, 10, F.col("channel") == "nps")
-    return stamp_layer(df, STAMPS, ctx.now)
+        read_truthy("resolved").alias("resolved"), *keep)
+    return null_out_of_range(df, "nps_score", 0, 10, F.col("channel") == "nps")
+
+
+def feedbacks_at(typed: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Current typed rows as the silver table of a run: rows without customer dropped."""
+    return stamp_layer(drop_null_keys(typed, ["customer_id"]), STAMPS, ctx.now, drop=["_line_no"])
+
+
+# ---------------------------------------------------------------- cleaning as a whole
+
+@dataclass(frozen=True)
+class Cleaning:
+    """The steps from bronze to silver: which rows are versions of a key, how a version is typed, and
+    what the current versions become on the day of a run. Only the last step depends on that day."""
+
+    key: str
+    versions: Callable[[DataFrame], DataFrame]
+    typed: Callable[..., DataFrame]     # rows, and the columns to keep beside the typed ones
+    at: Callable[[DataFrame, RunContext], DataFrame]
+
+    def latest(self, bronze: DataFrame) -> DataFrame:
+        """The latest version of each key, typed."""
+        return self.typed(keep_latest(self.versions(bronze), [self.key]))
+
+
+CLEANING = {
+    "customers": Cleaning("customer_id", customer_versions, type_customers, customers_at),
+    "subscriptions": Cleaning("subscription_id", subscription_versions, type_subscriptions, subscriptions_at),
+    "feedbacks": Cleaning("feedback_id", feedback_versions, type_feedbacks, feedbacks_at),
+}
+
+
+def clean_customers(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Latest row per customer_id (exact text), categories normalised, created_at typed,
+    missing country 'UNKNOWN' and upper-cased, customer_age_days at as_of midnight."""
+    return customers_at(CLEANING["customers"].latest(bronze), ctx)
+
+
+def clean_subscriptions(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Canonical ids, latest version per id, categories normalised, dates and mrr typed,
+    rows with unreadable or negative mrr dropped, is_active and age added."""
+    return subscriptions_at(CLEANING["subscriptions"].latest(bronze), ctx)
+
+
+def clean_feedbacks(bronze: DataFrame, ctx: RunContext = RunContext()) -> DataFrame:
+    """Latest row per feedback_id, then rows without customer dropped; categories
+    normalised, created_at and nps_score typed, out-of-range scores nulled on the nps
+    channel only, resolved as a non-null boolean."""
+    return feedbacks_at(CLEANING["feedbacks"].latest(bronze), ctx)
 
 
 # ---------------------------------------------------------------- audits of the cleaning
@@ -176,19 +237,24 @@ def bronze_rows(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     return to_bronze(read_landing(spark, source_dir, entity), entity)
 
 
-def clean_customers_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Silver customers from the landing folder."""
-    return clean_customers(bronze_rows(spark, source_dir, "customers"), ctx)
+def keep_table(rows: DataFrame, name: str, warehouse: str | None = None) -> DataFrame:
+    """Replace a table of the warehouse (the session's own by default) by these rows and return it as stored."""
+    return replace_table(rows, warehouse or default_warehouse(rows.sparkSession), name)
+
+
+def clean_customers_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored silver customers from the landing folder."""
+    return keep_table(clean_customers(bronze_rows(spark, source_dir, "customers"), ctx), "silver_customers", warehouse)
 
 
-def clean_subscriptions_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Silver subscriptions from the landing folder."""
-    return clean_subscriptions(bronze_rows(spark, source_dir, "subscriptions"), ctx)
+def clean_subscriptions_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored silver subscriptions from the landing folder."""
+    return keep_table(clean_subscriptions(bronze_rows(spark, source_dir, "subscriptions"), ctx), "silver_subscriptions", warehouse)
 
 
-def clean_feedbacks_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Silver feedback from the landing folder."""
-    return clean_feedbacks(bronze_rows(spark, source_dir, "feedbacks"), ctx)
+def clean_feedbacks_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext(), warehouse: str | None = None) -> DataFrame:
+    """Rebuild the stored silver feedback from the landing folder."""
+    return keep_table(clean_feedbacks(bronze_rows(spark, source_dir, "feedbacks"), ctx), "silver_feedbacks", warehouse)
 
 
 def canonical_subscription_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,19 +262,19 @@ def canonical_subscription_ids_job(spark: SparkSession, source_dir: str) -> Data
     return canonical_subscription_ids(bronze_rows(spark, source_dir, "subscriptions"))
 
 
-def quarantine_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer source lines that the cleaning drops, with the reason."""
-    return quarantine_customers(bronze_rows(spark, source_dir, "customers"))
+def quarantine_customers_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the customer source lines that the cleaning drops, with the reason."""
+    return keep_table(quarantine_customers(bronze_rows(spark, source_dir, "customers")), "quarantine_customers", warehouse)
 
 
-def quarantine_subscriptions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Subscription source lines that the cleaning drops, with the reason."""
-    return quarantine_subscriptions(bronze_rows(spark, source_dir, "subscriptions"))
+def quarantine_subscriptions_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the subscription source lines that the cleaning drops, with the reason."""
+    return keep_table(quarantine_subscriptions(bronze_rows(spark, source_dir, "subscriptions")), "quarantine_subscriptions", warehouse)
 
 
-def quarantine_feedbacks_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feedback source lines that the cleaning drops, with the reason."""
-    return quarantine_feedbacks(bronze_rows(spark, source_dir, "feedbacks"))
+def quarantine_feedbacks_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the feedback source lines that the cleaning drops, with the reason."""
+    return keep_table(quarantine_feedbacks(bronze_rows(spark, source_dir, "feedbacks")), "quarantine_feedbacks", warehouse)
 
 
 def row_count_audit_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:

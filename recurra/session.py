@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -42,6 +43,11 @@ def state_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def source_state(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Where a job keeps its progress over one source folder, so that the next call goes on from there."""
+    return state_path(spark, job, hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
 def default_warehouse(spark: SparkSession) -> str:
     """The warehouse folder of jobs that are called without one."""
     return state_path(spark, "warehouse")

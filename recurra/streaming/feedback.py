@@ -2,13 +2,9 @@
 
 The feed is the feedback landing folder read as a file stream: each landed file is new
 input, in arrival order. Every job keeps its progress in a checkpoint folder under the
-shared state root, so a restart neither loses nor repeats rows, and every stored table is
-written per micro-batch as a committed version (see VersionedTable), so a replayed batch
-rewrites the same version instead of applying twice.
-
-State: latest-version tracking keeps one small struct per feedback id in the state store
-(use the RocksDB provider on a cluster); resends may come hundreds of days late, so no
-watermark can bound it without dropping valid updates.
+shared state root, so a restart neither loses nor repeats rows. Batches append their own rows
+to plain Parquet tables, and readers take the latest version of each key, so a repeated batch
+changes nothing and no batch rewrites what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -19,29 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recurra.context import RunContext
 from recurra.functions import normalize_category, null_if_token, read_timestamp, whole_days_between
-from recurra.functions.numeric import EXACT
-from recurra.plans.gold import feedback_kpis, feedback_partials
-from recurra.plans.silver import clean_customers, clean_feedbacks
-from recurra.session import state_path
-from recurra.sources import read_landing, to_bronze
-from recurra.sources.versioned import VersionedTable
+from recurra.operators import keep_latest
+from recurra.plans.gold import feedback_kpis_by_dimension
+from recurra.plans.silver import CLEANING, clean_customers, feedbacks_at
+from recurra.session import source_state
+from recurra.sources import read_landing, read_table, to_bronze, write_table
 
 FEEDBACK_LANDING_SCHEMA = (
     "feedback_id string, customer_id string, type string, channel string, sentiment string, message string, "
     "created_at string, nps_score string, resolved string, src_file string, line_no bigint, landed_at timestamp_ntz")
 
-CLEAN_FEEDBACK_SCHEMA = (
-    "feedback_id string, customer_id string, type string, channel string, sentiment string, message string, "
-    "created_at timestamp_ntz, nps_score double, resolved boolean, _source_file string, "
-    "_ingested_at timestamp_ntz, _processed_at timestamp_ntz")
-
-PARTIALS_SCHEMA = (
-    "customer_id string, channel string, type string, n bigint, scored bigint, score_sum decimal(38,10), huge_score_sum double, "
-    "promoters bigint, detractors bigint, positive bigint, negative bigint, resolved bigint")
-
-BRONZE_FIELDS = ("_source_file", "_line_no", "feedback_id", "customer_id", "type", "channel", "sentiment",
-                 "message", "created_at", "nps_score", "resolved")
-
 
 def read_feedback_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feedback landing feed as a stream of landing rows (path: folder or glob)."""
@@ -62,78 +45,29 @@ def _run(query_builder, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     return w.start()
 
 
-def latest_versions(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per feedback id, the bronze row latest in source order. Struct
-    ordering compares source file, then line; identical copies tie harmlessly. In update
-    mode a key is emitted only when its latest row changes, so a late-arriving older row
-    never overrides a newer one."""
-    bronze = to_bronze(stream, "feedbacks").where(F.col("feedback_id").isNotNull())
-    return bronze.groupBy("feedback_id").agg(F.max(F.struct(*BRONZE_FIELDS)).alias("latest"))
+# ---------------------------------------------------------------- maintained clean feedback
 
+def load_feedback(batch: DataFrame, root: str) -> None:
+    """Append the latest version of each feedback id in a batch of landing rows to the changes under
+    root. A batch that is repeated after a stop appends the same rows again, which changes nothing."""
+    CLEANING["feedbacks"].latest(to_bronze(batch, "feedbacks")).write.mode("append").parquet(root)
+
+
+def read_feedback(spark: SparkSession, root: str, ctx: RunContext = RunContext()) -> DataFrame:
+    """The clean feedback table as streamed so far: the latest version of each id in source order,
+    whatever the arrival order, without those whose latest version has no customer."""
+    return feedbacks_at(keep_latest(spark.read.parquet(root), ["feedback_id"]), ctx)
 
-# ---------------------------------------------------------------- maintained clean feedback
 
-def _merge_clean(table: VersionedTable, changed_latest: DataFrame, batch_id: int, ctx: RunContext):
-    """Apply a batch of changed latest rows to the stored clean table; return
-    (previous version, next version, cleaned changed rows)."""
-    version = batch_id + 1
-    prev = table.read_before(version, CLEAN_FEEDBACK_SCHEMA)
-    rows = changed_latest.select("latest.*")
-    cleaned = clean_feedbacks(rows, ctx)            # drops ids whose latest row lost its customer
-    keys = rows.select("feedback_id")
-    nxt = prev.join(keys, "feedback_id", "left_anti").unionByName(cleaned)
-    return prev, nxt, cleaned, keys, version
-
-
-def feedback_dedup_stream(stream: DataFrame, root: str, checkpoint: str, ctx: RunContext = RunContext(),
-                          trigger_once: bool = True) -> StreamingQuery:
-    """Maintain the clean feedback table under root from the feed: one current row per
-    feedback id, replaced when a later version arrives, removed when the latest version
-    has no customer."""
-    table = VersionedTable(stream.sparkSession, root)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _, nxt, _, _, version = _merge_clean(table, batch, batch_id, ctx)
-        table.write_version(nxt, version, f"batch-{batch_id}")
-
-    return _run(latest_versions(stream).writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger_once)
-
-
-def feedback_kpis_stream(stream: DataFrame, customers: DataFrame, root: str, checkpoint: str,
-                         ctx: RunContext = RunContext(), trigger_once: bool = True) -> StreamingQuery:
-    """Maintain feedback partial sums per (customer, channel, type) from the feed. Each
-    batch subtracts the partials of the versions it replaces and adds those of the new
-    versions, so the work per batch follows the batch, not the table. KPIs are read with
-    read_feedback_kpis, joining the partials to the (static) clean customers."""
-    spark = stream.sparkSession
-    clean = VersionedTable(spark, f"{root}/clean")
-    partials = VersionedTable(spark, f"{root}/partials")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev, nxt, cleaned, keys, version = _merge_clean(clean, batch, batch_id, ctx)
-        old = prev.join(keys, "feedback_id", "left_semi")
-        delta = feedback_partials(cleaned).withColumn("__sign", F.lit(1)).unionByName(
-            feedback_partials(old).withColumn("__sign", F.lit(-1)))
-        base = partials.read_before(version, PARTIALS_SCHEMA).withColumn("__sign", F.lit(1))
-        measures = ("n", "scored", "promoters", "detractors", "positive", "negative", "resolved")
-        summed = base.unionByName(delta).groupBy("customer_id", "channel", "type").agg(
-            *[F.sum(F.col(m) * F.col("__sign")).cast("long").alias(m) for m in measures],
-            F.sum(F.col("score_sum") * F.col("__sign")).cast(EXACT).alias("score_sum"),
-            F.sum(F.col("huge_score_sum") * F.col("__sign")).alias("huge_score_sum"))
-        nxt_partials = summed.where(F.col("n") > 0).select(
-            "customer_id", "channel", "type", "n", "scored", "score_sum", "huge_score_sum", "promoters", "detractors",
-            "positive", "negative", "resolved")
-        clean.write_version(nxt, version, f"batch-{batch_id}")
-        partials.write_version(nxt_partials, version, f"batch-{batch_id}")
-
-    return _run(latest_versions(stream).writeStream.outputMode("update").foreachBatch(merge), checkpoint, trigger_once)
+def feedback_dedup_stream(stream: DataFrame, root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the changes under root current from the feed; read_feedback gives the clean table. Each
+    batch writes its own rows only."""
+    return _run(stream.writeStream.foreachBatch(lambda batch, _: load_feedback(batch, root)), checkpoint, trigger_once)
 
 
 def read_feedback_kpis(spark: SparkSession, root: str, customers: DataFrame) -> DataFrame:
-    """Current feedback KPIs from the partials maintained by feedback_kpis_stream."""
-    p = VersionedTable(spark, f"{root}/partials").read(empty_schema=PARTIALS_SCHEMA)
-    joined = p.join(customers.select("customer_id", "plan", "segment"), "customer_id", "left")
-    return feedback_kpis(joined)
+    """KPIs by channel, type, plan and segment of the feedback streamed so far."""
+    return feedback_kpis_by_dimension(read_feedback(spark, root), customers)
 
 
 # ---------------------------------------------------------------- running counts
@@ -148,10 +82,9 @@ def feedback_daily_counts_stream(stream: DataFrame, root: str, checkpoint: str,
         read_timestamp(to_bronze_value("created_at")).cast("date").alias("day"),
         normalize_category(to_bronze_value("channel")).alias("channel"),
     ).groupBy("day", "channel").agg(F.count("*").cast("long").alias("entries"))
-    table = VersionedTable(stream.sparkSession, root)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(batch, batch_id + 1, f"batch-{batch_id}")
+    def store(batch: DataFrame, _: int) -> None:
+        write_table(batch, root, "daily_counts")
 
     return _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint, trigger_once)
 
@@ -177,29 +110,20 @@ def late_lines(rows: DataFrame, late_days: int) -> DataFrame:
                        whole_days_between(created, landed).alias("lateness_days"))
 
 
-def late_feedback_stream(stream: DataFrame, late_root: str, forward_root: str, checkpoint: str,
+def late_feedback_stream(stream: DataFrame, late_root: str, feedback_root: str, checkpoint: str,
                          late_days: int = 7, trigger_once: bool = True) -> StreamingQuery:
-    """Route lines landing more than late_days after they were written to a side table
-    (one row per distinct source line), and pass every line on unchanged to the regular
-    feedback load. Each batch commits its rows as one version of each table, so a replayed
-    batch replaces its own rows instead of adding them twice."""
-    spark = stream.sparkSession
-    late_table, forward = VersionedTable(spark, late_root), VersionedTable(spark, forward_root)
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        forward.write_version(batch, version, f"batch-{batch_id}")
-        seen = late_table.read_all(LATE_SCHEMA, below=version).select("src_file", "line_no")
-        late = late_lines(batch, late_days).dropDuplicates(["src_file", "line_no"])
-        late = late.join(seen, ["src_file", "line_no"], "left_anti")
-        late_table.write_version(late, version, f"batch-{batch_id}")
+    """Append lines that land more than late_days after they were written to a side table, and pass
+    every line on unchanged to the regular feedback load."""
+    def route(batch: DataFrame, _: int) -> None:
+        load_feedback(batch, feedback_root)
+        late_lines(batch, late_days).write.mode("append").parquet(late_root)
 
     return _run(stream.writeStream.foreachBatch(route), checkpoint, trigger_once)
 
 
 def read_late_feedback(spark: SparkSession, late_root: str) -> DataFrame:
-    """Every late line routed so far."""
-    return VersionedTable(spark, late_root).read_all(LATE_SCHEMA)
+    """Every late line routed so far, once."""
+    return spark.read.schema(LATE_SCHEMA).parquet(late_root).dropDuplicates(["src_file", "line_no"])
 
 
 # ---------------------------------------------------------------- complaint spikes
@@ -230,10 +154,8 @@ def complaint_alerts_stream(stream: DataFrame, root: str, checkpoint: str, thres
                             trigger_once: bool = True) -> StreamingQuery:
     """Write complaint-spike alerts as they cross the threshold (update mode: an alert
     appears in the batch that crosses it and is updated while its day stays open)."""
-    table = VersionedTable(stream.sparkSession, root)
-
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch_id + 1, f"batch-{batch_id}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(root)
 
     return _run(complaint_alerts(stream, threshold).writeStream.outputMode("update").foreachBatch(store),
                 checkpoint, trigger_once)
@@ -244,7 +166,7 @@ ALERT_SCHEMA = "day date, customer_id string, complaints long, batch long"
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Current alerts: the latest count written for each (day, customer)."""
-    a = VersionedTable(spark, root).read_all(ALERT_SCHEMA)
+    a = spark.read.schema(ALERT_SCHEMA).parquet(root)
     w = F.max(F.struct("batch", "complaints")).alias("m")
     return a.groupBy("day", "customer_id").agg(w).select("day", "customer_id", F.col("m.complaints").alias("complaints"))
 
@@ -258,39 +180,38 @@ def _drain(q: StreamingQuery) -> None:
 
 
 def feedback_dedup_stream_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Stream the feedback feed through the maintained clean table; return the table."""
-    base = state_path(spark, "streams", "feedback_dedup", fresh=True)
-    _drain(feedback_dedup_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/table",
-                                 f"{base}/checkpoint", ctx))
-    return VersionedTable(spark, f"{base}/table").read(empty_schema=CLEAN_FEEDBACK_SCHEMA)
+    """Stream what is new in the feed into the maintained clean table; return the table."""
+    base = source_state(spark, source_dir, "feedback_dedup")
+    _drain(feedback_dedup_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/changes", f"{base}/progress"))
+    return read_feedback(spark, f"{base}/changes", ctx)
 
 
 def feedback_daily_counts_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = state_path(spark, "streams", "feedback_daily_counts", fresh=True)
-    _drain(feedback_daily_counts_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/table",
-                                        f"{base}/checkpoint"))
-    return VersionedTable(spark, f"{base}/table").read(empty_schema="day date, channel string, entries bigint")
+    """Entries per day written and channel, after what is new in the feed."""
+    base = source_state(spark, source_dir, "feedback_daily_counts")
+    _drain(feedback_daily_counts_stream(read_feedback_stream(spark, landing_glob(source_dir)), base, f"{base}/progress"))
+    return read_table(spark, base, "daily_counts")
 
 
 def feedback_kpis_stream_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
-    base = state_path(spark, "streams", "feedback_kpis", fresh=True)
+    """Feedback KPIs after what is new in the feed."""
+    base = source_state(spark, source_dir, "feedback_kpis")
     customers = clean_customers(to_bronze(read_landing(spark, source_dir, "customers"), "customers"), ctx)
-    _drain(feedback_kpis_stream(read_feedback_stream(spark, landing_glob(source_dir)), customers, f"{base}/tables",
-                                f"{base}/checkpoint", ctx))
-    return read_feedback_kpis(spark, f"{base}/tables", customers)
+    _drain(feedback_dedup_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/changes", f"{base}/progress"))
+    return read_feedback_kpis(spark, f"{base}/changes", customers)
 
 
 def late_feedback_stream_job(spark: SparkSession, source_dir: str, late_days: int = 7) -> DataFrame:
-    base = state_path(spark, "streams", "late_feedback", fresh=True)
-    _drain(late_feedback_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/late",
-                                f"{base}/forward", f"{base}/checkpoint", late_days))
+    """Late lines of the feed so far."""
+    base = source_state(spark, source_dir, f"late_feedback_{late_days}")
+    _drain(late_feedback_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/late", f"{base}/changes", f"{base}/progress", late_days))
     return read_late_feedback(spark, f"{base}/late")
 
 
 def complaint_alerts_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    base = state_path(spark, "streams", "complaint_alerts", fresh=True)
-    _drain(complaint_alerts_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/alerts",
-                                   f"{base}/checkpoint"))
+    """Current complaint alerts of the feed so far."""
+    base = source_state(spark, source_dir, "complaint_alerts")
+    _drain(complaint_alerts_stream(read_feedback_stream(spark, landing_glob(source_dir)), f"{base}/alerts", f"{base}/progress"))
     return read_alerts(spark, f"{base}/alerts")
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from recurra.plans import bronze, gold, integrity, movements, profiles, quality, refresh, reports, silver, trends
+from recurra.plans import bronze, gold, integrity, movements, profiles, quality, incremental, reports, silver, trends
 from recurra.plans import approx
 from recurra.streaming import feedback as streams
 from tests.conftest import data_dir
@@ -58,8 +58,8 @@ CASES = [
     (quality.nps_fill_by_channel_job, quality.NPS_FILL_BY_CHANNEL_SQL),
     (quality.quality_gate_job, quality.QUALITY_GATE_SQL),
     (quality.category_value_profile_job, quality.CATEGORY_VALUE_PROFILE_SQL),
-    (refresh.incremental_customer_upsert_job, silver.CLEAN_CUSTOMERS_SQL),
-    (refresh.incremental_subscription_upsert_job, silver.CLEAN_SUBSCRIPTIONS_SQL),
+    (incremental.incremental_customer_upsert_job, silver.CLEAN_CUSTOMERS_SQL),
+    (incremental.incremental_subscription_upsert_job, silver.CLEAN_SUBSCRIPTIONS_SQL),
     (integrity.orphan_subscriptions_job, integrity.ORPHAN_SUBSCRIPTIONS_SQL),
     (integrity.orphan_feedbacks_job, integrity.ORPHAN_FEEDBACKS_SQL),
     (integrity.customers_without_subscription_job, integrity.CUSTOMERS_WITHOUT_SUBSCRIPTION_SQL),

@@ -99,17 +99,6 @@ def test_backfill_sees_only_files_landed_by_then(spark, scratch):
     assert plans == {"starter": 99.0, "growth": 349.0}
 
 
-def test_incremental_upserts_resume_and_match_full_clean(spark, scratch):
-    src = os.path.join(data_dir(), "sf0.001")
-    root = f"{scratch}/inc"
-    got = refresh.incremental_upsert(spark, src, "subscriptions", root, CTX)
-    again = refresh.incremental_upsert(spark, src, "subscriptions", root, CTX)   # nothing pending
-    want = clean_subscriptions_job(spark, src, CTX)
-    assert rows(got.toPandas()) == rows(want.toPandas()) == rows(again.toPandas())
-    cust = refresh.incremental_upsert(spark, src, "customers", f"{scratch}/inc_c", CTX)
-    assert rows(cust.toPandas()) == rows(clean_customers_job(spark, src, CTX).toPandas())
-
-
 def test_health_score_components(spark):
     from recurra.plans.profiles import customer_health_score
     from recurra.plans.silver import clean_customers, clean_feedbacks, clean_subscriptions
@@ -140,22 +129,6 @@ def test_command_line_refresh(spark, scratch):
     assert main(["refresh", f"{scratch}/bad", f"{scratch}/wh2", "--strict"]) == 1
 
 
-def test_incremental_upsert_resumes_after_a_stop(spark, scratch):
-    from recurra.sources.versioned import VersionedTable
-    src = os.path.join(data_dir(), "sf0.001")
-    root = f"{scratch}/resume"
-    table = VersionedTable(spark, root)
-    pending = refresh._pending_files(spark, src, "subscriptions", table)
-    assert len(pending) >= 2 and pending == sorted(pending)
-    merge = lambda s, r: refresh.merge_subscriptions(s, r, CTX)
-    merge.schema = refresh.SUBSCRIPTION_SILVER_SCHEMA
-    refresh._merge_file(spark, src, "subscriptions", table, pending[0], merge)   # then the job stops
-    assert [t for _, t in table.committed()] == pending[:1]
-    got = refresh.incremental_upsert(spark, src, "subscriptions", root, CTX)
-    assert [t for _, t in table.committed()] == pending
-    assert rows(got.toPandas()) == rows(clean_subscriptions_job(spark, src, CTX).toPandas())
-
-
 def test_sql_reports_over_stored_tables(spark, scratch):
     from recurra.plans import reports
     src = os.path.join(data_dir(), "sf0.001")

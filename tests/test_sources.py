@@ -3,9 +3,12 @@ the order key keeps file order so keep-latest works on CSV input."""
 
 import os
 
+import pytest
+
 from recurra.operators import keep_latest
 from recurra.plans.quality import check_source_files_job
-from recurra.sources import land_csv, read_landing, to_bronze
+from recurra.sources import land_csv, read_landing, read_table, to_bronze, write_table
+from recurra.sources.tables import Loads
 
 
 def test_csv_values_go_to_the_columns_of_their_own_header(spark, scratch):
@@ -36,18 +39,27 @@ def test_csv_values_go_to_the_columns_of_their_own_header(spark, scratch):
     assert read_landing(spark, landed, "feedbacks").count() == 0
 
 
-def test_versioned_tables_never_delete_and_replay_idempotently(spark, scratch):
-    from recurra.sources import read_table, write_table
-    from recurra.sources.versioned import VersionedTable
+def test_replaced_tables_keep_their_old_folders(spark, scratch):
     root = f"{scratch}/wh"
     first = write_table(spark.range(3), root, "t")
-    second = write_table(spark.range(5), root, "t")
-    assert read_table(spark, root, "t").count() == 5
-    assert os.path.isdir(first) and os.path.isdir(second)   # the old version is kept
-    v = VersionedTable(spark, f"{scratch}/steps")
-    v.write_version(spark.range(1), 1, "a")
-    v.write_version(spark.range(2), 1, "a")                 # a replay of step 1
-    v.write_version(spark.range(4), 2, "b")
-    assert v.committed() == [(1, "a"), (2, "b")]
-    assert v.read_before(2, "id long").count() == 2
-    assert v.read_all("id long").count() == 6
+    write_table(read_table(spark, root, "t").limit(2), root, "t")
+    assert read_table(spark, root, "t").count() == 2 and spark.read.parquet(first).count() == 3
+    # A write that stopped before its end counts for nothing.
+    os.makedirs(f"{root}/t/00000009-stopped")
+    assert read_table(spark, root, "t").count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, root, "other")
+
+
+def test_rows_of_unfinished_loads_are_left_out(spark, scratch):
+    loads = Loads(spark, scratch)
+    assert loads.recorded() is None
+    files = lambda name: spark.createDataFrame([(name,)], "file_name string")
+    loads.append(spark.range(2), "t", "load-a")
+    loads.record(files("a.csv"), "load-a")
+    loads.append(spark.range(10, 15), "t", "load-b")            # stops here
+    assert sorted(r.id for r in loads.read("t").collect()) == [0, 1]
+    loads.append(spark.range(20, 21), "t", "load-c")
+    loads.record(files("b.csv"), "load-c")
+    assert sorted(r.id for r in loads.read("t").collect()) == [0, 1, 20]
+    assert sorted(r.file_name for r in loads.recorded().collect()) == ["a.csv", "b.csv"]

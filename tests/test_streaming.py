@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recurra.context import RunContext
 from recurra.plans.gold import feedback_kpis_by_dimension
 from recurra.plans.silver import clean_customers, clean_feedbacks
-from recurra.sources import to_bronze
+from recurra.sources import read_table, to_bronze
 from recurra.streaming import feedback as st
 from tests.helpers import rows
 
@@ -67,10 +67,10 @@ def test_dedup_stream_out_of_order_and_restart(spark, scratch):
     feed = f"{scratch}/feed"
     _stage(spark, feed, names[:2])
     stream = lambda: st.read_feedback_stream(spark, f"{feed}/*", max_files_per_trigger=1)
-    _run(st.feedback_dedup_stream(stream(), f"{scratch}/t", f"{scratch}/ck", CTX))
+    _run(st.feedback_dedup_stream(stream(), f"{scratch}/t", f"{scratch}/ck"))
     _stage(spark, feed, names[2:])   # restart with the remaining files
-    _run(st.feedback_dedup_stream(stream(), f"{scratch}/t", f"{scratch}/ck", CTX))
-    got = st.VersionedTable(spark, f"{scratch}/t").read()
+    _run(st.feedback_dedup_stream(stream(), f"{scratch}/t", f"{scratch}/ck"))
+    got = st.read_feedback(spark, f"{scratch}/t", CTX)
     want = clean_feedbacks(to_bronze(_all_rows(spark), "feedbacks"), CTX)
     assert rows(got.toPandas()) == rows(want.toPandas())
     assert sorted(r.feedback_id for r in got.collect()) == ["FB-1", "FB-3", "FB-5"]
@@ -84,13 +84,13 @@ def test_kpis_and_counts_streams(spark, scratch):
                                  "status string, created_at string, country string, src_file string, line_no long")
     customers = clean_customers(to_bronze(cust, "customers"), CTX)
     stream = lambda: st.read_feedback_stream(spark, f"{feed}/*", max_files_per_trigger=1)
-    _run(st.feedback_kpis_stream(stream(), customers, f"{scratch}/k", f"{scratch}/ck1", CTX))
+    _run(st.feedback_dedup_stream(stream(), f"{scratch}/k", f"{scratch}/ck1"))
     got = st.read_feedback_kpis(spark, f"{scratch}/k", customers)
     want = feedback_kpis_by_dimension(clean_feedbacks(to_bronze(_all_rows(spark), "feedbacks"), CTX), customers)
     assert rows(got.toPandas()) == rows(want.toPandas())
 
     _run(st.feedback_daily_counts_stream(stream(), f"{scratch}/c", f"{scratch}/ck2"))
-    counts = st.VersionedTable(spark, f"{scratch}/c").read()
+    counts = read_table(spark, f"{scratch}/c", "daily_counts")
     distinct_lines = _all_rows(spark).select("src_file", "line_no").distinct().count()
     assert counts.agg(F.sum("entries")).first()[0] == distinct_lines == 9
 
@@ -104,5 +104,5 @@ def test_late_stream_routes_distinct_late_lines(spark, scratch):
     got = sorted((r.src_file, r.line_no, r.lateness_days) for r in late.collect())
     assert got == [("feedbacks_20240301_0000_n00.csv", 1, 60), ("feedbacks_20240302_0001_n00.csv", 1, 10),
                    ("feedbacks_20240303_0002_n00.csv", 1, 425), ("feedbacks_20240303_0002_n00.csv", 2, 274)]
-    forwarded = st.VersionedTable(spark, f"{scratch}/fwd").read_all(st.FEEDBACK_LANDING_SCHEMA)
-    assert forwarded.count() == sum(len(_landing_rows(n)) for n in FILES)
+    want = clean_feedbacks(to_bronze(_all_rows(spark), "feedbacks"), CTX)     # the regular load got every line
+    assert rows(st.read_feedback(spark, f"{scratch}/fwd", CTX).toPandas()) == rows(want.toPandas())
