@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from recurra.llm.spans import mixed, run_hashes, text_blocks, word_bounds
 from recurra.llm.tables import read_table
 from recurra.session import state_path
+from recurra.sources.tables import read_newest, write_table
 
 FILTERS = "ABCDE"
 COPY, GOOD, TOXIC = 16, 32, 64      # bits of a code after those of A to D; COPY is that of E
@@ -120,7 +121,7 @@ def count_failures(documents: DataFrame, labels: DataFrame, root: str, keys: int
 
     def store(batch: DataFrame, number: int) -> None:
         # A batch that is repeated after a failure replaces its own counters.
-        batch.groupBy("part", "code").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{root}/counters/batch={number}")
+        write_table(batch.groupBy("part", "code").agg(F.sum("n").alias("n")), f"{root}/counters", f"batch-{number}")
 
     query = changes.writeStream.outputMode("update").option("checkpointLocation", f"{root}/progress").trigger(availableNow=True).foreachBatch(store).start()
     query.awaitTermination()
@@ -154,4 +155,4 @@ def filter_audit_job(spark: SparkSession, folder: str, files_per_batch: int = FI
     documents = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(f"{folder.rstrip('/')}/documents.parquet*"))
     count_failures(documents, read_table(spark, folder, "labels"), root, keys=table.count() // TEXTS_PER_KEY + 1)
-    return order_report(spark.read.schema("part string, code int, n long").parquet(f"{root}/counters/*"))
+    return order_report(read_newest(spark, f"{root}/counters"))

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 
 from recurra.llm.filter_audit import count_failures, filter_audit_job, order_report
+from recurra.sources.tables import read_newest
 
 SCHEMA = "doc_id long, text string, lang string, part string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -66,11 +67,10 @@ def test_report_over_many_batches(spark, rows, labels, scratch):
 
 
 def test_a_later_run_reads_new_files_only(spark, rows, labels, scratch):
-    counters = lambda: spark.read.schema("part string, code int, n long").parquet(f"{scratch}/audit/counters/*")
     for some in (rows[40:], rows[:40]):
         spark.createDataFrame(some, SCHEMA).write.mode("append").parquet(f"{scratch}/in")
         count_failures(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), spark.createDataFrame(labels, LABELS), f"{scratch}/audit", keys=7)
-    assert by_key(order_report(counters())) == plain_report(rows, labels)
+    assert by_key(order_report(read_newest(spark, f"{scratch}/audit/counters"))) == plain_report(rows, labels)
 
 
 def test_empty_table(spark, scratch):
