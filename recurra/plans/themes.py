@@ -1,4 +1,4 @@
-"""Recurring themes in feedback messages, per customer segment and plan."""
+"""Recurring themes in feedback messages: which ones mark a segment and plan, and which precede leaving."""
 
 from __future__ import annotations
 
@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
+from recurra.functions import WHITESPACE, pct, r2
 from recurra.operators.joins import spread_join
+from recurra.plans import duck
 from recurra.plans.gold import silver_frames
+from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
 
 TOP_THEMES = 10
 SHORTEST_WORD = 4       # leaves out articles, prepositions and most pronouns in any of the languages
+# Words (a letter and the letters and marks after it), and whatever else is not white space.
+WORDS_AND_OTHERS = rf"\p{{L}}[\p{{L}}\p{{M}}]*|[^\p{{L}}{WHITESPACE}]+"
 
 
 def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_THEMES) -> DataFrame:
@@ -34,7 +39,49 @@ def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_T
         "segment", "plan", "rank", "theme", "customers", (F.col("customers") / F.col("everywhere")).alias("share"))
 
 
+def theme_churn_rates(feedbacks: DataFrame, customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Churn rate of the customers who wrote of each theme, here any two words with only white space
+    between them. What churned customers wrote after their last cancelled subscription ended does not
+    count, as it cannot have preceded their leaving; it does where either date is missing.
+
+    Entries are reduced to the earliest date of each customer and theme before they meet the customers,
+    so an account that sends much of all feedback is one row for each theme."""
+    tokens = F.regexp_extract_all(F.lower("message"), F.lit(f"({WORDS_AND_OTHERS})"))
+    said = feedbacks.select("customer_id", "created_at", tokens.alias("tokens")).where(F.size("tokens") > 1)
+    pairs = F.arrays_zip(F.slice("tokens", 1, F.size("tokens") - 1).alias("a"), F.slice("tokens", 2, F.size("tokens") - 1).alias("b"))
+    themes = said.select("customer_id", "created_at", F.explode(F.array_distinct(pairs)).alias("pair")).where(
+        F.col("pair.a").rlike(r"^\p{L}") & F.col("pair.b").rlike(r"^\p{L}"))
+    first = themes.groupBy("customer_id", F.concat_ws(" ", "pair.a", "pair.b").alias("theme")).agg(
+        F.min("created_at").alias("earliest"), F.bool_or(F.col("created_at").isNull()).alias("undated"))
+    left = subscriptions.where("status = 'cancelled'").groupBy("customer_id").agg(F.max("end_date").alias("left_at"))
+    known = customers.select("customer_id", (F.coalesce(F.col("status"), F.lit("")) == "churned").alias("churned")).join(left, "customer_id", "left")
+    before = ~F.col("churned") | F.col("undated") | F.col("left_at").isNull() | (F.col("earliest") <= F.col("left_at"))
+    return first.join(known, "customer_id").where(before).groupBy("theme").agg(
+        F.count("*").alias("customers"), F.count_if("churned").alias("churned_customers")).withColumn("churn_rate_pct", r2(pct("churned_customers", "customers")))
+
+
+def theme_churn_rates_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
+    """Churn rates by theme: which themes precede leaving?"""
+    customers, subscriptions, feedbacks = silver_frames(spark, source_dir, ctx)
+    return theme_churn_rates(feedbacks, customers, subscriptions)
+
+
 def feedback_themes_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
     """Themes in feedback messages per customer segment and plan."""
     customers, _, feedbacks = silver_frames(spark, source_dir, ctx)
     return feedback_themes(feedbacks, customers)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+THEME_CHURN_RATES_SQL = f"""
+WITH left_at AS (SELECT customer_id, max(end_date) AS left_at FROM ({CLEAN_SUBSCRIPTIONS_CTE}) WHERE status = 'cancelled' GROUP BY 1),
+said AS (SELECT customer_id, created_at, regexp_extract_all(lower(message), {duck.q(WORDS_AND_OTHERS)}) AS t FROM ({CLEAN_FEEDBACKS_CTE})),
+pairs AS (SELECT customer_id, created_at, unnest(list_zip(t[:-2], t[2:])) AS p FROM said WHERE len(t) > 1),
+themes AS (SELECT customer_id, created_at, p[1] || ' ' || p[2] AS theme FROM pairs WHERE regexp_matches(p[1], '^\\p{{L}}') AND regexp_matches(p[2], '^\\p{{L}}')),
+counted AS (SELECT DISTINCT theme, customer_id, coalesce(status = 'churned', false) AS churned
+            FROM themes JOIN ({CLEAN_CUSTOMERS_CTE}) c USING (customer_id) LEFT JOIN left_at USING (customer_id)
+            WHERE NOT coalesce(status = 'churned' AND themes.created_at > left_at, false))
+SELECT theme, count(*)::BIGINT AS customers, count(*) FILTER (WHERE churned)::BIGINT AS churned_customers,
+       {duck.r2(duck.pct('count(*) FILTER (WHERE churned)', 'count(*)'))} AS churn_rate_pct
+FROM counted GROUP BY theme"""

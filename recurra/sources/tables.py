@@ -22,7 +22,7 @@ def _finished(spark: SparkSession, path: str) -> list[str]:
     """The folders of all finished writes under a path, oldest first. Spark marks each when it ends."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     found = mark.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(mark)
-    return sorted(f"{path}/{x.getPath().getParent().getName()}" for x in found or ())
+    return sorted(x.getPath().getParent().toString() for x in found or ())
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
@@ -44,6 +44,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(found[-1])
 
 
+def read_newest(spark: SparkSession, root: str) -> DataFrame:
+    """The current content of all tables under root together, such as one table for each batch."""
+    newest = {folder.rpartition("/")[0]: folder for folder in _finished(spark, f"{root.rstrip('/')}/*")}
+    return spark.read.parquet(*newest.values())
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Replace the content of table `name` and return it as stored, whatever is written later."""
     return df.sparkSession.read.parquet(write_table(df, root, name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recurra.context import RunContext
-from recurra.functions import normalize_category, null_if_token, read_timestamp, whole_days_between
+from recurra.functions import normalize_category, null_if_token, pct, r2, read_timestamp, whole_days_between
 from recurra.operators import keep_latest
 from recurra.plans.gold import feedback_kpis_by_dimension
 from recurra.plans.silver import CLEANING, clean_customers, feedbacks_at
@@ -171,6 +171,39 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
     return a.groupBy("day", "customer_id").agg(w).select("day", "customer_id", F.col("m.complaints").alias("complaints"))
 
 
+# ---------------------------------------------------------------- complaint shares by segment and plan
+
+# Percent of a day's feedback that may be complaints, by plan.
+SHARE_LIMITS = {"starter": 30, "growth": 25, "enterprise": 20}
+OTHER_LIMIT = 25
+LEAST_ENTRIES = 20
+
+
+def complaint_share_alerts(feedbacks: DataFrame, customers: DataFrame, limits: dict[str, float] = SHARE_LIMITS, other: float = OTHER_LIMIT,
+                           least: int = LEAST_ENTRIES) -> DataFrame:
+    """Days on which complaints made up more of a segment's and plan's feedback than the plan's limit
+    allows, of at least so many entries. Feedback counts for the day it was written and meets the
+    customers as one row for each customer and day."""
+    counts = feedbacks.where(F.col("created_at").isNotNull()).groupBy("customer_id", F.col("created_at").cast("date").alias("day")).agg(
+        F.count("*").alias("entries"), F.count_if(F.col("type") == "complaint").alias("complaints"))
+    groups = counts.join(customers.select("customer_id", "segment", "plan"), "customer_id").groupBy("day", "segment", "plan").agg(
+        F.sum("entries").alias("entries"), F.sum("complaints").alias("complaints"))
+    limit = F.coalesce(*[F.when(F.col("plan") == plan, F.lit(float(x))) for plan, x in limits.items()], F.lit(float(other)))
+    return groups.where((F.col("entries") >= least) & (F.col("complaints") * 100 > limit * F.col("entries"))).withColumn(
+        "complaint_pct", r2(pct("complaints", "entries")))
+
+
+def complaint_share_alerts_stream(stream: DataFrame, customers: DataFrame, root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Keep the table `alerts` under root current from the feed. After each batch it holds the alerts of
+    all feedback so far, so late and corrected entries also withdraw alerts. Entries are appended; only
+    the columns that the counts need are read again."""
+    def update(batch: DataFrame, _: int) -> None:
+        load_feedback(batch, f"{root}/changes")
+        write_table(complaint_share_alerts(read_feedback(batch.sparkSession, f"{root}/changes"), customers), root, "alerts")
+
+    return _run(stream.writeStream.foreachBatch(update), checkpoint, trigger_once)
+
+
 # ---------------------------------------------------------------- jobs over the landing folder
 
 def _drain(q: StreamingQuery) -> None:
@@ -215,6 +248,14 @@ def complaint_alerts_stream_job(spark: SparkSession, source_dir: str) -> DataFra
     return read_alerts(spark, f"{base}/alerts")
 
 
+def complaint_share_alerts_stream_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
+    """Days of too many complaints by segment and plan, after what is new in the feed."""
+    base = source_state(spark, source_dir, "complaint_shares")
+    customers = clean_customers(to_bronze(read_landing(spark, source_dir, "customers"), "customers"), ctx)
+    _drain(complaint_share_alerts_stream(read_feedback_stream(spark, landing_glob(source_dir)), customers, base, f"{base}/progress"))
+    return read_table(spark, base, "alerts")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _reference_sql():

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from recurra.functions import normalize_category, null_if_token, read_timestamp
+from recurra.sources import read_table
 from recurra.streaming import feedback as st
 
 
@@ -17,3 +18,18 @@ def test_alerts_match_brute_force(spark, sf001):
                .groupBy("day", "cid").agg(F.count_distinct("fid").alias("n")).where(F.col("n") >= st.ALERT_THRESHOLD))
     want = {(r.day, r.cid, r.n) for r in want_df.collect()}
     assert got == want and len(got) > 0
+
+
+def test_share_alerts_are_raised_and_withdrawn(spark, scratch):
+    """Made-up feedback of two plans. A resend of one entry and a late praise change the shares."""
+    line = lambda i, who, kind, file: (f"FB-{i}", who, kind, "email", "neutral", "m", "2024-03-05", None, None, file, i, None)
+    first = [line(i, "S", "complaint" if i < 7 else "praise", "f1") for i in range(20)] + [line(i, "E", "complaint" if i < 105 else "bug", "f1") for i in range(100, 120)]
+    second = [line(0, "S", "praise", "f2"), line(120, "E", "complaint", "f2")] + [line(i, "N", "complaint", "f2") for i in range(200, 219)]
+    customers = spark.createDataFrame([("S", "SMB", "starter"), ("E", None, "enterprise"), ("N", "SMB", None)], "customer_id string, segment string, plan string")
+    found = []
+    for rows in (first, second):
+        spark.createDataFrame(rows, st.FEEDBACK_LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        st.complaint_share_alerts_stream(st.read_feedback_stream(spark, f"{scratch}/in"), customers, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+        found.append({tuple(r)[1:] for r in read_table(spark, f"{scratch}/out", "alerts").collect()})
+    # 7 of 20 pass the 30 % of starters, until one turns out as praise. 19 entries are too few.
+    assert found == [{(None, "enterprise", 20, 5, 25.0), ("SMB", "starter", 20, 7, 35.0)}, {(None, "enterprise", 21, 6, 28.57)}]
