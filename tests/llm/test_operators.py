@@ -89,6 +89,15 @@ def test_bpe_round_trip(docs, rows, nothing):
     assert bpe.encode(nothing, ranks).count() == 0
 
 
+def test_bpe_of_repeated_rows_in_many_chunks(docs, rows, monkeypatch):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "PIECE_BYTES", 3_000)
+    ranks = bpe.read_ranks(tokenizer_file(RANKS))
+    encoding = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    got = Counter((r.doc_id, tuple(r.ids)) for r in bpe.encode(docs.unionAll(docs), ranks).collect())
+    assert got == {(i, tuple(encoding.encode_ordinary(t or ""))): 2 for i, t in rows}
+
+
 def test_split_matches_the_pattern():
     import regex
     rng, pattern = random.Random(1), regex.compile(bpe.PATTERN)
