@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from recurra.llm.conversations import CLOSING, INSERT, OPEN, cheapest_edits, fitting_ways, repair_conversations, repair_report
+from recurra.llm.conversations import INSERT, cheapest_edits, fitting_ways, repair_conversations, repair_report
 
 SOUND = re.compile(r"(s?(ua)+)?\Z")
 COSTS = {"K": 0, "R": 1, "D": 2}
