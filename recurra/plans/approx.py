@@ -51,9 +51,11 @@ def mrr_quantiles_by_plan(subscriptions: DataFrame) -> DataFrame:
 
 
 def approx_customers_by_channel(feedbacks: DataFrame) -> DataFrame:
-    """Per (month written, channel): exact feedback count and estimated distinct customers."""
+    """Per (month written, channel): exact feedback count and estimated distinct customers, which are never
+    more than the entries."""
     df = feedbacks.select(F.trunc(F.col("created_at").cast("date"), "month").alias("month"), "channel", "customer_id")
-    return df.groupBy("month", "channel").agg(F.count("*").cast("long").alias("feedback_count"), approx_distinct("customer_id").alias("customers"))
+    return df.groupBy("month", "channel").agg(F.count("*").cast("long").alias("feedback_count"), approx_distinct("customer_id").alias("customers")).withColumn(
+        "customers", F.least("customers", "feedback_count"))
 
 
 # ---------------------------------------------------------------- jobs over the landing folder

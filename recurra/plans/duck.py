@@ -4,8 +4,6 @@ the Spark expression of the same name in recurra.functions."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from recurra.context import DEFAULT_AS_OF, DEFAULT_NOW, DEFAULT_RUN_ID
 from recurra.functions.parse import NUMBER_PATTERN, TIMESTAMP_PATTERN, TRUTHY
 from recurra.functions.text import NULL_TOKENS, WHITESPACE
@@ -78,12 +76,3 @@ def bronze(entity_name: str, lineage: bool = False) -> str:
     if lineage:
         cols += [f"{NOW} AS _ingested_at", f"{RUN_ID} AS _dag_run_id"]
     return f"SELECT {', '.join(cols)} FROM {ent.landing_table}"
-
-
-def with_ctes(ctes: dict[str, str], select: str) -> str:
-    body = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes.items())
-    return f"WITH {body}\n{select}"
-
-
-def as_of_lit(as_of: dt.date) -> str:
-    return f"TIMESTAMP '{as_of.isoformat()} 00:00:00'"

@@ -21,7 +21,7 @@ from recurra.plans.gold import KPI_TABLES, churn_by_dimension, customer_subscrip
 from recurra.plans.quality import check_source_files, landing_lines
 from recurra.plans.silver import CLEANING
 from recurra.session import source_state
-from recurra.sources import read_extract_files, read_landing, read_table, replace_table, to_bronze
+from recurra.sources import read_extract_files, read_landing, replace_table, to_bronze
 from recurra.sources.tables import Loads
 
 

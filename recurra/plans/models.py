@@ -89,9 +89,10 @@ def score_text_classifier(model: PipelineModel, feedbacks: DataFrame, out_col: s
     return IndexToString(inputCol="__pred", outputCol=out_col, labels=labels).transform(df).select("feedback_id", out_col)
 
 
-def _model_path(spark, name, source_dir):
-    """One place for each model and source folder, so that later calls score without training."""
-    return state_path(spark, "models", name, hashlib.sha256(source_dir.encode()).hexdigest()[:16])
+def _model_path(spark, name, source_dir, ctx):
+    """One place for each model, source folder and snapshot date, so that later calls for the same day
+    score without training."""
+    return state_path(spark, "models", name, hashlib.sha256(f"{source_dir} {ctx.as_of}".encode()).hexdigest()[:16])
 
 
 def _saved_model(spark, path):
@@ -107,7 +108,7 @@ def _saved_model(spark, path):
 
 def _text_job(spark, source_dir, ctx, label_col, labels, out_col, name, model_path):
     f = silver_frames(spark, source_dir, ctx)[2]
-    path = model_path or _model_path(spark, name, source_dir)
+    path = model_path or _model_path(spark, name, source_dir, ctx)
     model = _saved_model(spark, path) or train_text_classifier(f, label_col, labels, path)
     return score_text_classifier(model, f, out_col)
 
@@ -184,7 +185,7 @@ def churn_propensity_model_job(spark: SparkSession, source_dir: str, ctx: RunCon
     """Churn probability for every clean customer, from feedback and subscription
     features. With model_path pointing at a saved model, scores without retraining."""
     features, cols = churn_features(*silver_frames(spark, source_dir, ctx))
-    path = model_path or _model_path(spark, "churn_propensity", source_dir)
+    path = model_path or _model_path(spark, "churn_propensity", source_dir, ctx)
     model = _saved_model(spark, path) or train_churn_model(features, cols, path)
     return score_churn(model, features)
 

@@ -42,6 +42,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a == b
 
 
+def test_estimated_customers_never_exceed_their_feedback(spark):
+    # Made-up feedback, each entry from a customer of its own, in twenty months.
+    feedbacks = spark.range(80_000).select(F.concat(F.lit("C"), "id").alias("customer_id"), F.lit("email").alias("channel"),
+                                           F.add_months(F.lit("2023-01-05").cast("date"), (F.col("id") % 20).cast("int")).cast("timestamp_ntz").alias("created_at"))
+    got = approx.approx_customers_by_channel(feedbacks).collect()
+    assert len(got) == 20 and all(3600 < r.customers <= r.feedback_count == 4000 for r in got)
+
+
 def test_approximate_counts_within_bounds(spark, sf001):
     exact = {(r.dimension, r.dimension_value): r for r in gold.churn_by_dimension_job(spark, sf001).collect()}
     for r in approx.approx_churn_by_dimension_job(spark, sf001).collect():

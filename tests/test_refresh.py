@@ -7,7 +7,6 @@ import pytest
 from recurra.context import RunContext
 from recurra.plans import refresh
 from recurra.plans.quality import QualityGateError, enforce_gate, quality_gate_job
-from recurra.plans.silver import clean_customers_job, clean_subscriptions_job
 from tests.conftest import data_dir
 from recurra.sources import read_table
 from tests.helpers import rows
