@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from recurra.plans import bronze, gold, integrity, movements, profiles, quality, incremental, reports, silver, trends
+from recurra.plans import bronze, gold, integrity, movements, profiles, quality, incremental, reports, retention, silver, trends
 from recurra.plans import approx
 from recurra.streaming import feedback as streams
 from tests.conftest import data_dir
@@ -72,6 +72,7 @@ CASES = [
     (profiles.top_messages_by_type_job, profiles.TOP_MESSAGES_BY_TYPE_SQL),
     (trends.mrr_trend_monthly_job, trends.MRR_TREND_MONTHLY_SQL),
     (trends.churn_by_signup_cohort_job, trends.CHURN_BY_SIGNUP_COHORT_SQL),
+    (retention.revenue_retention_by_cohort_job, retention.REVENUE_RETENTION_BY_COHORT_SQL),
     (trends.nps_trend_monthly_job, trends.NPS_TREND_MONTHLY_SQL),
     (approx.approx_customers_by_channel_job, approx.APPROX_CUSTOMERS_BY_CHANNEL_EXACT_SQL),
     (streams.feedback_dedup_stream_job, silver.CLEAN_FEEDBACKS_SQL),
