@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -123,77 +124,71 @@ def _estimated_repeats(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
-_SUSPECTS = ("doc_id long, n_words long, whole_sha256 string, text string, at array<int>, first array<long>, second array<int>")
+def _suspected(marks: np.ndarray, data: np.ndarray, bounds: np.ndarray, width: int):
+    """Hash and first word of every window that the sketch takes for repeated, and all words."""
+    hashes, at, starts, ends, ranges = _windows(data, bounds, width)
+    hit = _estimated_repeats(marks, hashes)
+    return hashes[hit], at[hit], starts, ends, ranges
 
 
 def _suspects(marks, width: int):
-    """For each document its word count, the hash of its words as they are, and the windows that
-    the sketch takes for repeated; the text too if there are any."""
+    """One row for each window that the sketch takes for repeated: where it starts, and two hashes."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            for row, data, bounds in text_blocks(texts):
-                hashes, at, starts, ends, ranges = _windows(data, bounds, width)
-                hit = np.flatnonzero(_estimated_repeats(marks.value, hashes))
-                words = np.unique(at[hit, None] + np.arange(width))
-                place = np.full(len(starts), 0)
+            for row, data, bounds in text_blocks(batch.column("text")):
+                first, at, starts, ends, ranges = _suspected(marks.value, data, bounds, width)
+                words = np.unique(at[:, None] + np.arange(width))
+                place = np.zeros(len(starts), np.int64)
                 place[words] = np.arange(len(words))
-                other = mixed(run_hashes(data, starts[words], ends[words], SECOND))
                 # The second hash is only needed where windows were found: it runs over their words alone.
-                second = run_hashes(other, place[at[hit]], place[at[hit]] + width, SECOND)
-                n = len(bounds) - 1
-                cuts = np.searchsorted(at[hit], ranges).astype(np.int32)
-                ids = batch.column("doc_id").slice(row, n)
-                found = np.diff(cuts) > 0
-                joined = [b" ".join(data[a:b].tobytes().split()) for a, b in zip(bounds[:-1], bounds[1:])]
-                local = (at[hit] - np.repeat(ranges[:-1], np.diff(cuts))).astype(np.int32)
-                lists = lambda values: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))
+                other = mixed(run_hashes(data, starts[words], ends[words], SECOND))
+                second = run_hashes(other, place[at], place[at] + width, SECOND)
+                doc = np.searchsorted(ranges, at, "right") - 1
                 yield pa.RecordBatch.from_arrays([
-                    ids.cast(pa.int64()), pa.array(np.diff(ranges), pa.int64()),
-                    pa.array([hashlib.sha256(x).hexdigest() for x in joined], pa.string()),
-                    pa.array([x.decode() if f else None for x, f in zip(joined, found)], pa.string()),
-                    lists(local), lists(hashes[hit].view(np.int64)), lists((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                ], names=["doc_id", "n_words", "whole_sha256", "text", "at", "first", "second"])
+                    batch.column("doc_id").take(pa.array(row + doc)).cast(pa.int64()), pa.array((at - ranges[doc]).astype(np.int32)),
+                    pa.array(first.view(np.int64)), pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                ], names=["doc_id", "at", "first", "second"])
     return find
 
 
-def _cut(width: int):
-    """Remove the words under every remaining window and hash what is left."""
+def _cut(marks, width: int):
+    """Remove the words under every suspected window but the single ones, and hash what is left."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept = [], []
-            for text, at, single in zip(*(batch.column(c) for c in ("text", "at", "single"))):
-                words = text.as_py().split(" ")
-                at = np.setdiff1d(at.values.to_numpy(), single.values.to_numpy() if single.is_valid else [])
-                edge = np.zeros(len(words) + 1, np.int64)
+            for row, data, bounds in text_blocks(batch.column("text")):
+                n = len(bounds) - 1
+                _, at, starts, _, ranges = _suspected(marks.value, data, bounds, width)
+                single = [ranges[i] + x.values.to_numpy() for i, x in enumerate(batch.column("single").slice(row, n)) if x.is_valid]
+                at = np.setdiff1d(at, np.concatenate(single)) if single else at
+                edge = np.zeros(len(starts) + 1, np.int64)
                 np.add.at(edge, at, 1)
                 np.add.at(edge, at + width, -1)
-                out = np.cumsum(edge)[:-1] > 0
-                removed.append(int(out.sum()))
-                kept.append(" ".join([w for w, gone in zip(words, out) if not gone]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                             names=["doc_id", "n_words", "n_removed", "kept"])
+                stays = np.cumsum(edge)[:-1] == 0
+                removed = np.diff(np.append(0, np.cumsum(~stays))[ranges])
+                kept = [b" ".join(compress(data[a:b].tobytes().split(), stays[lo:hi]) if gone else data[a:b].tobytes().split())
+                        for a, b, lo, hi, gone in zip(bounds[:-1], bounds[1:], ranges[:-1], ranges[1:], removed)]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(row, n).cast(pa.int64()), pa.array(np.diff(ranges), pa.int64()), pa.array(removed, pa.int64()),
+                    pa.array([x.decode() if gone else None for x, gone in zip(kept, removed)], pa.string()),
+                    pa.array([hashlib.sha256(x).hexdigest() for x in kept], pa.string()),
+                ], names=["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
     return cut
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """docs(doc_id, text) to one row for each document: doc_id, n_words, n_removed, kept (the
     words that stay, joined by one space; null where nothing was removed) and kept_sha256.
-    doc_id is unique; other columns of docs are not read."""
+    doc_id is unique; other columns of docs are not read.
+
+    Texts are read three times rather than stored. Of the windows, only those that the sketch
+    overestimated are kept: they occur once, are few, and are taken back when the words are cut."""
     docs = docs.select("doc_id", "text")
     marks = docs.sparkSession.sparkContext.broadcast(repeat_filter(docs, width))
-    suspects = stored(docs.mapInArrow(_suspects(marks, width), _SUSPECTS), "repeat_suspects")
-    windows = suspects.select("doc_id", F.explode(F.arrays_zip("at", "first", "second")).alias("w")).select("doc_id", "w.*")
-    # Windows that the sketch overestimated occur once: they are the few to take back.
-    singles = (windows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
-               .where("n = 1").groupBy("doc_id").agg(F.collect_list("at").alias("single")))
-    touched = F.size("at") > 0
-    cut = (suspects.where(touched).select("doc_id", "n_words", "text", "at").join(singles, "doc_id", "left")
-           .mapInArrow(_cut(width), "doc_id long, n_words long, n_removed long, kept string")
-           .withColumn("kept_sha256", F.sha2("kept", 256)))
-    whole = suspects.where(~touched).select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"),
-                                            F.lit(None).cast("string").alias("kept"), F.col("whole_sha256").alias("kept_sha256"))
-    return cut.unionByName(whole)
+    windows = docs.mapInArrow(_suspects(marks, width), "doc_id long, at int, first long, second int")
+    singles = stored(windows.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
+                     .where("n = 1").groupBy("doc_id").agg(F.collect_list("at").alias("single")), "single_windows")
+    # Spark sends the stored table to every task if it is small, and sorts both sides if not.
+    return docs.join(singles, "doc_id", "left").mapInArrow(_cut(marks, width), "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
