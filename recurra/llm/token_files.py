@@ -27,8 +27,10 @@ from recurra.llm.tables import read_table, tokenizer_file
 from recurra.session import state_path
 
 END_ID = 0
-SLOTS = 1 << 21         # words whose ids a worker remembers
+SLOTS = 1 << 22         # words whose ids a worker remembers
 JOINED_WORDS = 4096     # words given to the library in one text
+ASCII_LETTERS = np.zeros(256, bool)
+ASCII_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 FILE_OPTIONS = {
     "compression": "zstd", "parquet.writer.version": "v2", "parquet.block.size": str(16 << 20), "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000", "parquet.dictionary.page.size": str(1 << 20),
@@ -53,42 +55,61 @@ class WordIds:
     def _clear(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
         self.entry = np.zeros(SLOTS, np.int32)
-        self.ids, self.cuts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Words of letters with a leading space are split apart again wherever they are joined, and
-        only their first id can begin with that space; so thousands go into one call."""
-        plain = [i for i, w in enumerate(words) if w[0] == " " and w[1:].isalpha()]
-        out: list = [None] * len(words)
-        for lo in range(0, len(plain), JOINED_WORDS):
-            some = plain[lo:lo + JOINED_WORDS]
-            ids = np.array(self.tokenizer.encode("".join([words[i] for i in some]), add_special_tokens=False).ids, np.int32)
-            for i, x in zip(some, np.split(ids, np.flatnonzero(self.leads[ids])[1:])):
-                out[i] = x
-        rest = [i for i, x in enumerate(out) if x is None]
-        for i, x in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            out[i] = np.array(x.ids, np.int32)
-        return out
+        # Both grow by doubling: only the first `known` words and their ids are filled.
+        self.ids, self.cuts, self.known = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64), 0
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words of a block, how many each word has, and the words in the order used.
+
+        Words of letters with a leading space come first. They are split apart again wherever they are
+        joined, and only their first id can begin with that space; so thousands go into one text."""
+        text = lambda word: data[starts[word]:starts[word + 1]].tobytes().decode()
+        spaced = words[(data[starts[words]] == 0x20) & (starts[words + 1] - starts[words] > 1)]
+        second = data[starts[spaced] + 1]
+        letters = ASCII_LETTERS[second]
+        foreign = np.flatnonzero(second >= 0x80)
+        letters[foreign] = [text(w)[1:].isalpha() for w in spaced[foreign]]
+        plain = spaced[letters]
+        rest = np.setdiff1d(words, plain, assume_unique=True)
+        joined, ends = gathered(data, starts, plain)
+        cuts = [*ends[:-1:JOINED_WORDS], ends[-1]]
+        texts = [joined[a:b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:])] + [text(w) for w in rest]
+        found = [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        of_plain = np.concatenate([np.zeros(0, np.int32), *found[:len(cuts) - 1]])
+        found = found[len(cuts) - 1:]
+        sizes = np.diff(np.append(np.flatnonzero(self.leads[of_plain]), len(of_plain)))
+        return np.concatenate([of_plain, *found]), np.append(sizes, [len(x) for x in found]).astype(np.int64), np.append(plain, rest)
+
+    def _remember(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        used, known = self.cuts[self.known], self.known + len(sizes)
+        if used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids, np.zeros(max(len(self.ids), len(ids)), np.int32))
+        if known >= len(self.cuts):
+            self.cuts = np.append(self.cuts, np.zeros(max(len(self.cuts), len(sizes)), np.int64))
+        self.ids[used:used + len(ids)] = ids
+        self.cuts[self.known + 1:known + 1] = used + np.cumsum(sizes)
+        self.known = known
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts of a block, and where each text's ids begin."""
         starts, ranges = pretokens(data, bounds)
         hashes = run_hashes(data, starts[:-1], starts[1:])
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        if len(self.cuts) > 2 * SLOTS:
+        if self.known > SLOTS:
             self._clear()
-        missing = np.flatnonzero(self.keys[slot] != hashes)
-        new, at, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        known = len(self.cuts) - 1
-        if len(new):
-            found = self._encode([data[starts[k]:starts[k + 1]].tobytes().decode() for k in missing[at]])
-            self.ids = np.concatenate([self.ids, *found])
-            self.cuts = np.concatenate([self.cuts, self.cuts[-1] + np.cumsum([len(x) for x in found])])
         picks = self.entry[slot]
-        picks[missing] = known + place
-        self.keys[slot[missing]] = hashes[missing]
-        self.entry[slot[missing]] = known + place
-        ids, ends = gathered(self.ids, self.cuts, picks)
+        missing = np.flatnonzero(self.keys[slot] != hashes)
+        if len(missing):
+            _, at, place = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            first = self.known
+            ids, sizes, order = self._encode(data, starts, missing[at])
+            self._remember(ids, sizes)
+            position = np.zeros(len(slot), np.int32)
+            position[order] = np.arange(first, self.known)
+            picks[missing] = position[missing[at]][place]
+            self.keys[slot[missing]] = hashes[missing]
+            self.entry[slot[missing]] = picks[missing]
+        ids, ends = gathered(self.ids, self.cuts[:self.known + 1], picks)
         return ids, ends[ranges]
 
 
