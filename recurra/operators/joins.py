@@ -1,17 +1,14 @@
-"""Joins that stay even when one key holds a large share of the rows."""
+"""Joins whose memory does not grow with either table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-PARTS = 16
 
+def shuffled_join(rows: DataFrame, keyed: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows to a table with few rows for each key, both shuffled and sorted by that key.
 
-def spread_join(rows: DataFrame, narrow: DataFrame, key: str, spread_by: str, how: str, parts: int = PARTS) -> DataFrame:
-    """Join rows to a narrow table on key, with each key's rows dealt to several tasks by a hash of
-    spread_by. The narrow side is repeated once for each part, so keep it to the columns needed.
-    how: inner, left, left_semi or left_anti."""
-    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    repeated = narrow.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return dealt.join(repeated, [key, "__part"], how).drop("__part")
+    Spark judges a table's size by its compressed files, so it may broadcast millions of keys through
+    the driver; the hint rules that out. Where one key holds a large share of the rows, adaptive
+    execution splits its partition. how: inner, left, left_semi or left_anti."""
+    return rows.join(keyed.hint("merge"), key, how)

@@ -1,6 +1,6 @@
 """Integrity audits: rows that do not line up across tables, and dated anomalies the
 cleaning deliberately keeps. Each is an anti, semi or inner join on exact customer_id, or
-a filter. Joins from feedback deal a heavy account's rows to several tasks."""
+a filter. Joins from feedback never gather the customers in the driver."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
-from recurra.operators.joins import spread_join
+from recurra.operators.joins import shuffled_join
 from recurra.functions import ntz_lit, repair_customer_id, whole_days_between
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
@@ -23,7 +23,7 @@ def orphan_subscriptions(subscriptions: DataFrame, customers: DataFrame) -> Data
 
 def orphan_feedbacks(feedbacks: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean feedback whose customer_id matches no clean customer (the flagship loses them)."""
-    return spread_join(feedbacks, customers.select("customer_id"), "customer_id", "feedback_id", "left_anti").select(
+    return shuffled_join(feedbacks, customers.select("customer_id"), "customer_id", "left_anti").select(
         "feedback_id", "customer_id", "type")
 
 
@@ -61,7 +61,7 @@ def repair_feedback_customer_ids(feedbacks: DataFrame, customers: DataFrame) ->
     known = customers.select("customer_id", F.lit(True).alias("__hit"))
     repaired = feedbacks.select("feedback_id", F.col("customer_id").alias("raw_customer_id"),
                                 repair_customer_id("customer_id").alias("customer_id"))
-    return spread_join(repaired, known, "customer_id", "feedback_id", "left").select(
+    return shuffled_join(repaired, known, "customer_id", "left").select(
         "feedback_id", "raw_customer_id", "customer_id", F.coalesce("__hit", F.lit(False)).alias("matched"))
 
 

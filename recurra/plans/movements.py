@@ -12,7 +12,7 @@ from recurra.context import RunContext
 from recurra.functions import normalize_category, pct, r2
 from recurra.functions.numeric import exact_sum
 from recurra.operators import SOURCE_ORDER, drop_null_keys, fill_and_upper
-from recurra.operators.joins import spread_join
+from recurra.operators.joins import shuffled_join
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
 from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE, bronze_rows
@@ -66,12 +66,12 @@ def cancellations_after_feedback(feedbacks: DataFrame, subscriptions: DataFrame,
     many of those saw such a subscription cancelled within window_days.
 
     Entries of one customer, type and time are counted before the join, which brings a heavy account
-    down to few rows; what remains of it is dealt to several tasks."""
+    down to fewer rows."""
     entries = feedbacks.where(F.col("created_at").isNotNull()).groupBy("customer_id", "type", "created_at").agg(F.count("*").alias("n"))
     held = subscriptions.where(F.col("start_date").isNotNull()).select("customer_id", "status", "start_date", "end_date")
     t, end = F.col("created_at"), F.col("end_date")
     followed = F.coalesce((F.col("status") == "cancelled") & (end <= t + F.make_dt_interval(F.lit(window_days))), F.lit(False))
-    counted = spread_join(entries, held, "customer_id", "created_at", "inner").where(
+    counted = shuffled_join(entries, held, "customer_id", "inner").where(
         (F.col("start_date") <= t) & (end.isNull() | (end > t))).groupBy("customer_id", "type", "created_at").agg(
         F.first("n").alias("n"), F.max(followed).alias("followed"))
     return counted.groupBy("type").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.functions import WHITESPACE, pct, r2
-from recurra.operators.joins import spread_join
+from recurra.operators.joins import shuffled_join
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
 from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
@@ -30,7 +30,7 @@ def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_T
     neighbours = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b))
     said = feedbacks.select("customer_id", words.alias("words")).where(F.size("words") > 1).select(
         "customer_id", F.explode(F.array_distinct(neighbours)).alias("theme")).distinct()
-    counts = spread_join(said, customers.select("customer_id", "segment", "plan"), "customer_id", "theme", "inner").groupBy(
+    counts = shuffled_join(said, customers.select("customer_id", "segment", "plan"), "customer_id", "inner").groupBy(
         "segment", "plan", "theme").agg(F.count("*").alias("customers"))
     best = Window.partitionBy("segment", "plan").orderBy(F.desc("customers"), "theme")
     ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
