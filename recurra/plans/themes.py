@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.context import RunContext
@@ -18,6 +20,15 @@ SHORTEST_WORD = 4       # leaves out articles, prepositions and most pronouns in
 WORDS_AND_OTHERS = rf"\p{{L}}[\p{{L}}\p{{M}}]*|[^\p{{L}}{WHITESPACE}]+"
 
 
+def _neighbours(words: Column, pair: Callable[[Column, Column], Column]) -> Column:
+    """The distinct pairs of neighbouring words. The words are bound to a variable, as Spark would
+    otherwise work them out again at each mention."""
+    def pairs(w):
+        count = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.array_distinct(F.zip_with(F.slice(w, 1, count), F.slice(w, 2, count), pair))
+    return F.transform(F.array(words), pairs)[0]
+
+
 def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_THEMES) -> DataFrame:
     """The most frequent themes of each (segment, plan). A theme is a pair of neighbouring longer words
     of a message, in any case, such as "preço valor".
@@ -27,9 +38,8 @@ def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_T
     plan who wrote of the theme; a high one marks a theme of this pair in particular. Feedback from
     unknown customers has no segment and stays out."""
     words = F.filter(F.regexp_extract_all(F.lower("message"), F.lit(r"(\p{L}+)")), lambda w: F.length(w) >= SHORTEST_WORD)
-    neighbours = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat_ws(" ", a, b))
-    said = feedbacks.select("customer_id", words.alias("words")).where(F.size("words") > 1).select(
-        "customer_id", F.explode(F.array_distinct(neighbours)).alias("theme")).distinct()
+    neighbours = _neighbours(words, lambda a, b: F.concat_ws(" ", a, b))
+    said = feedbacks.select("customer_id", F.explode(neighbours).alias("theme")).distinct()
     counts = shuffled_join(said, customers.select("customer_id", "segment", "plan"), "customer_id", "inner").groupBy(
         "segment", "plan", "theme").agg(F.count("*").alias("customers"))
     best = Window.partitionBy("segment", "plan").orderBy(F.desc("customers"), "theme")

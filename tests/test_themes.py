@@ -28,3 +28,12 @@ def test_churn_rates_match_sql(spark, folder):
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
     assert assert_same(themes.theme_churn_rates_job(spark, path), duck_over(path), themes.THEME_CHURN_RATES_SQL) > 100
+
+
+def test_themes_are_counted_without_gathering_the_customers(spark):
+    feedbacks = spark.createDataFrame([("A", "Preço ou valor: preço, valor"), ("B", "preço valor"), ("B", "PREÇO VALOR"), ("C", "preço valor"), ("A", "preço"), ("A", None), ("A", "")],
+                                      "customer_id string, message string")
+    customers = spark.createDataFrame([("A", "SMB", "starter"), ("B", "SMB", "starter")], "customer_id string, segment string, plan string")
+    got = themes.feedback_themes(feedbacks, customers)
+    assert not [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line and "customer_id" in line]
+    assert [tuple(r) for r in got.orderBy("rank").collect()] == [("SMB", "starter", 1, "preço valor", 2, 1.0), ("SMB", "starter", 2, "valor preço", 1, 1.0)]
