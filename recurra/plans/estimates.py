@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from recurra.context import RunContext
 from recurra.functions import ntz_lit, r2
 from recurra.functions.numeric import exact_sum
+from recurra.operators.joins import shuffled_join
 from recurra.plans.gold import silver_frames
 from recurra.plans.models import churn_features, churn_pipeline, held_out
 from recurra.plans.silver import bronze_rows, clean_customers, clean_feedbacks, clean_subscriptions
@@ -56,13 +57,14 @@ def feedback_score_estimates(feedbacks: DataFrame, customers: DataFrame) -> Data
 
     Scores of held-out feedback are never used, so they can measure the estimates."""
     rows = (feedbacks.select("feedback_id", "customer_id", F.coalesce("type", F.lit("")).alias("type"), "nps_score")
-            .join(customers.select("customer_id", "status"), "customer_id", "left").withColumn("status", F.coalesce("status", F.lit(""))))
+            .transform(shuffled_join, customers.select("customer_id", "status"), "customer_id", "left").withColumn("status", F.coalesce("status", F.lit(""))))
     given = rows.where(~held_out("feedback_id") & F.col("nps_score").between(0, 10))
     median = F.percentile_approx("nps_score", 0.5, 10_000)
     enough = F.count("*") >= ENOUGH_SCORES
     alike = given.groupBy("status", "type").agg(F.when(enough, median).alias("__alike"))
     same_status = given.groupBy("status").agg(F.when(enough, median).alias("__same_status"))
-    return rows.join(alike, ["status", "type"], "left").join(same_status, "status", "left").select(
+    # A row for each status and type: sent to all tasks, as a shuffle would gather most feedback under a few keys.
+    return rows.join(F.broadcast(alike), ["status", "type"], "left").join(F.broadcast(same_status), "status", "left").select(
         "feedback_id", F.coalesce("__alike", "__same_status", given.agg(median).scalar(), F.lit(MIDDLE_SCORE)).alias("estimated_score"))
 
 
