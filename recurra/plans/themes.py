@@ -13,8 +13,10 @@ from recurra.operators.joins import shuffled_join
 from recurra.plans import duck
 from recurra.plans.gold import silver_frames
 from recurra.plans.silver import CLEAN_CUSTOMERS_CTE, CLEAN_FEEDBACKS_CTE, CLEAN_SUBSCRIPTIONS_CTE
+from recurra.sources import read_landing
 
 TOP_THEMES = 10
+ENTRIES_PER_PART = 50_000
 SHORTEST_WORD = 4       # leaves out articles, prepositions and most pronouns in any of the languages
 # Words (a letter and the letters and marks after it), and whatever else is not white space.
 WORDS_AND_OTHERS = rf"\p{{L}}[\p{{L}}\p{{M}}]*|[^\p{{L}}{WHITESPACE}]+"
@@ -49,31 +51,32 @@ def feedback_themes(feedbacks: DataFrame, customers: DataFrame, top: int = TOP_T
         "segment", "plan", "rank", "theme", "customers", (F.col("customers") / F.col("everywhere")).alias("share"))
 
 
-def theme_churn_rates(feedbacks: DataFrame, customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def theme_churn_rates(feedbacks: DataFrame, customers: DataFrame, subscriptions: DataFrame, parts: int = 8) -> DataFrame:
     """Churn rate of the customers who wrote of each theme, here any two words with only white space
     between them. What churned customers wrote after their last cancelled subscription ended does not
     count, as it cannot have preceded their leaving; it does where either date is missing.
 
     Entries are reduced to the earliest date of each customer and theme before they meet the customers,
-    so an account that sends much of all feedback is one row for each theme."""
+    so an account that sends much of all feedback is one row for each theme. Customers are dealt into
+    parts; more of them need less memory at a time."""
     tokens = F.regexp_extract_all(F.lower("message"), F.lit(f"({WORDS_AND_OTHERS})"))
-    said = feedbacks.select("customer_id", "created_at", tokens.alias("tokens")).where(F.size("tokens") > 1)
-    pairs = F.arrays_zip(F.slice("tokens", 1, F.size("tokens") - 1).alias("a"), F.slice("tokens", 2, F.size("tokens") - 1).alias("b"))
-    themes = said.select("customer_id", "created_at", F.explode(F.array_distinct(pairs)).alias("pair")).where(
-        F.col("pair.a").rlike(r"^\p{L}") & F.col("pair.b").rlike(r"^\p{L}"))
-    first = themes.groupBy("customer_id", F.concat_ws(" ", "pair.a", "pair.b").alias("theme")).agg(
+    pairs = _neighbours(tokens, lambda a, b: F.when(a.rlike(r"^\p{L}") & b.rlike(r"^\p{L}"), F.concat_ws(" ", a, b)))
+    themes = feedbacks.select("customer_id", "created_at", F.explode(pairs).alias("theme")).where(F.col("theme").isNotNull())
+    themes = themes.repartition(parts, "customer_id")
+    first = themes.groupBy("customer_id", "theme").agg(
         F.min("created_at").alias("earliest"), F.bool_or(F.col("created_at").isNull()).alias("undated"))
     left = subscriptions.where("status = 'cancelled'").groupBy("customer_id").agg(F.max("end_date").alias("left_at"))
     known = customers.select("customer_id", (F.coalesce(F.col("status"), F.lit("")) == "churned").alias("churned")).join(left, "customer_id", "left")
     before = ~F.col("churned") | F.col("undated") | F.col("left_at").isNull() | (F.col("earliest") <= F.col("left_at"))
-    return first.join(known, "customer_id").where(before).groupBy("theme").agg(
+    return shuffled_join(first, known, "customer_id", "inner").where(before).groupBy("theme").agg(
         F.count("*").alias("customers"), F.count_if("churned").alias("churned_customers")).withColumn("churn_rate_pct", r2(pct("churned_customers", "customers")))
 
 
 def theme_churn_rates_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:
     """Churn rates by theme: which themes precede leaving?"""
     customers, subscriptions, feedbacks = silver_frames(spark, source_dir, ctx)
-    return theme_churn_rates(feedbacks, customers, subscriptions)
+    entries = read_landing(spark, source_dir, "feedbacks").count()      # from the files' own row counts
+    return theme_churn_rates(feedbacks, customers, subscriptions, entries // ENTRIES_PER_PART + 1)
 
 
 def feedback_themes_job(spark: SparkSession, source_dir: str, ctx: RunContext = RunContext()) -> DataFrame:

@@ -37,3 +37,10 @@ def test_themes_are_counted_without_gathering_the_customers(spark):
     got = themes.feedback_themes(feedbacks, customers)
     assert not [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line and "customer_id" in line]
     assert [tuple(r) for r in got.orderBy("rank").collect()] == [("SMB", "starter", 1, "preço valor", 2, 1.0), ("SMB", "starter", 2, "valor preço", 1, 1.0)]
+
+
+def test_more_feedback_is_dealt_into_more_parts(spark, sf001, monkeypatch):
+    monkeypatch.setattr(themes, "ENTRIES_PER_PART", 1_000)
+    entries = spark.read.parquet(f"{sf001}/feedback_entries.parquet").count()
+    plan = themes.theme_churn_rates_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert f", {entries // 1_000 + 1}), REPARTITION_BY_NUM" in plan
