@@ -14,7 +14,7 @@ from recurra.functions.numeric import exact_sum
 from recurra.operators.joins import shuffled_join
 from recurra.plans.gold import silver_frames
 from recurra.plans.models import churn_features, churn_pipeline, held_out
-from recurra.plans.silver import bronze_rows, clean_customers, clean_feedbacks, clean_subscriptions
+from recurra.plans.silver import bronze_rows, clean_customers, clean_feedbacks, clean_subscriptions, keep_table
 from recurra.sources import read_extract_files
 
 CUTOFF = dt.date(2024, 7, 1)
@@ -39,7 +39,7 @@ def churn_early_warning(customers: DataFrame, subscriptions: DataFrame, feedback
     the share of churned ones."""
     features, columns = churn_features(customers, subscriptions, feedbacks)
     # Stored once: training passes over these rows many times.
-    features = features.where(F.col("status").isin("active", "churned")).withColumn("__label", (F.col("status") == "churned").cast("double")).checkpoint()
+    features = keep_table(features.where(F.col("status").isin("active", "churned")).withColumn("__label", (F.col("status") == "churned").cast("double")), "early_warning_features")
     active = features.where("status = 'active'")
     share = features.agg(F.avg("__label")).first()[0]
     if share in (None, 0.0, 1.0):

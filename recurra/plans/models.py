@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from recurra.context import RunContext
 from recurra.functions.numeric import exact_sum
 from recurra.plans.gold import silver_frames
+from recurra.plans.silver import keep_table
 from recurra.session import state_path
 
 SENTIMENTS = ("positive", "neutral", "negative")
@@ -169,10 +170,12 @@ def churn_pipeline(feature_cols) -> Pipeline:
 
 
 def train_churn_model(features: DataFrame, feature_cols, model_path: str) -> PipelineModel:
-    """Fit on churned (1) and active (0) customers outside the held-out ids."""
+    """Fit on churned (1) and active (0) customers outside the held-out ids. Pass stored features: every
+    level of every tree is a pass over them, and each of its tasks reports to the driver, so their number
+    has to follow the size of the features and not that of the tables behind them."""
     labelled = features.where(F.col("status").isin("churned", "active") & ~held_out("customer_id")).withColumn(
         "__label", F.when(F.col("status") == "churned", 1.0).otherwise(0.0))
-    return _save(_fit(churn_pipeline(feature_cols), labelled), model_path)
+    return _save(churn_pipeline(feature_cols).fit(labelled), model_path)
 
 
 def score_churn(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -185,6 +188,7 @@ def churn_propensity_model_job(spark: SparkSession, source_dir: str, ctx: RunCon
     """Churn probability for every clean customer, from feedback and subscription
     features. With model_path pointing at a saved model, scores without retraining."""
     features, cols = churn_features(*silver_frames(spark, source_dir, ctx))
+    features = keep_table(features, "churn_features")
     path = model_path or _model_path(spark, "churn_propensity", source_dir, ctx)
     model = _saved_model(spark, path) or train_churn_model(features, cols, path)
     return score_churn(model, features)

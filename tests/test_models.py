@@ -1,10 +1,13 @@
 """Held-out quality of the learned models on the sf0.01 tables."""
 
+import uuid
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from recurra.plans import models
 from recurra.plans.gold import silver_frames
+from tests.test_joins import plan_of
 
 
 def test_text_classifiers_held_out_accuracy_and_reuse(spark, sf001, scratch):
@@ -35,3 +38,18 @@ def test_churn_model_auc(spark, sf001):
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="label").evaluate(ev)
     assert auc >= 0.70
     assert scores.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
+
+
+def test_churn_model_learns_from_stored_features(spark, monkeypatch):
+    """Made-up customers. Training reads plain files, so its tasks do not grow with the feedback."""
+    frames = (spark.createDataFrame([("C1", "active"), ("C2", "churned")], "customer_id string, status string"),
+              spark.createDataFrame([("C1", 10.0, "annual", "starter", 5)], "customer_id string, mrr double, billing_cycle string, plan string, subscription_age_days long"),
+              spark.createDataFrame([("C2", "bug", "negative", 3.0, True)], "customer_id string, type string, sentiment string, nps_score double, resolved boolean"))
+    seen = []
+    monkeypatch.setattr(models, "silver_frames", lambda *_: frames)
+    monkeypatch.setattr(models, "train_churn_model", lambda features, *_: seen.append(features))
+    monkeypatch.setattr(models, "score_churn", lambda _, features: features)
+    scored = models.churn_propensity_model_job(spark, uuid.uuid4().hex)
+    for rows in (seen[0], scored):
+        assert "Exchange" not in plan_of(rows)
+    assert {(r.customer_id, r.fb_bug, r.sub_mrr) for r in seen[0].collect()} == {("C1", 0, 10.0), ("C2", 1, 0.0)}
