@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from recurra.context import RunContext
 from recurra.operators import stack
-from recurra.plans.backfill import backfill_gold_kpis
+from recurra.plans.backfill import backfill_gold_kpis, with_customer_by_month
 from recurra.plans.gold import KPI_TABLES, churn_by_dimension, customer_subscription_wide, feedback_kpis_by_dimension, kpi_rows, mrr_by_dimension
 from recurra.plans.silver import bronze_rows, clean_customers, clean_feedbacks, clean_subscriptions
 from tests.conftest import data_dir
 from tests.helpers import rows
+from tests.test_joins import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,15 @@ def test_a_late_correction_leaves_earlier_months_alone(spark, scratch):
     value = lambda measure: {r.month.month: r.value for r in got.where(F.col("measure") == measure).collect()}
     assert value("total_mrr") == {1: 10.0, 2: 10.0, 4: 30.0, 5: 30.0}        # unreadable in March
     assert value("churned_customers") == {1: 0.0, 2: 1.0, 4: 1.0, 5: 1.0}    # the older line of March changes nothing
+
+
+def test_periods_meet_their_customer_before_they_are_repeated(spark):
+    """Made-up periods: C moves from starter to growth in March, and D is unknown."""
+    month = lambda m: dt.date(2024, m, 1)
+    customers = spark.createDataFrame([("C", month(2), month(3), "starter", "SMB", "BR", "active"), ("C", month(3), month(5), "growth", "SMB", "BR", "churned")],
+                                      "customer_id string, since date, until date, plan string, segment string, country string, status string")
+    periods = spark.createDataFrame([("C", month(1), month(4)), ("D", month(4), month(5))], "customer_id string, since date, until date")
+    got = with_customer_by_month(periods, customers).select("customer_id", F.month("month").alias("month"), "customer.plan")
+    assert {tuple(r) for r in got.collect()} == {("C", 1, None), ("C", 2, "starter"), ("C", 3, "growth"), ("D", 4, None)}
+    plan = plan_of(with_customer_by_month(periods, customers))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Exchange")
