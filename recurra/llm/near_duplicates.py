@@ -6,12 +6,16 @@ links connect.
 
 * Documents with equal sets become one class; everything below works on classes.
 * Each class gets a MinHash signature. The forest puts all signatures into 24 sorted orders, each
-  reading other hashes of the signature. Neighbours in an order share the longest prefix there
-  is, three hashes at least: in a dense region only close texts stay neighbours, in a sparse one
-  a short prefix is enough. A pair at the threshold is missed by all orders about once in a million.
-* Signatures rate each candidate pair. In a large group most members are linked through its most
-  central member; only pairs that this leaves apart are compared as well. Every link that counts
-  is confirmed on the full sets.
+  reading other hashes of the signature. Rows of an order that share three hashes or more form a
+  run. In a run of up to three rows all are paired; a pair at the threshold is in no run of any
+  order about twice in a million. In a longer run each row is paired with the next one, which
+  shares the longest prefix, and its texts count as crowded.
+* Signatures rate each pair. In a large group most members are linked through its most central
+  member; only pairs that this leaves apart are compared as well.
+* Crowded texts may have partners further away in their runs. So those of different groups are
+  joined exactly: two linked sets share one of their rarest runs of words, near the start of both
+  if each set is sorted by how common its runs are. Runs that only one group has are passed over.
+* Every link is confirmed on the full sets.
 
 A text with one to four words is one run as a whole. Null texts and texts without words have no
 set and are linked with nothing.
@@ -34,12 +38,11 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 HASHES = 96             # length of a signature
 ORDERS, DEPTH = 24, 6   # sorted orders of the forest, and the hashes each reads
-LEAST_PREFIX = 3        # hashes that neighbours in an order must share to be candidates
-NEIGHBOURS = 2          # following rows of an order that each row is paired with
+LEAST_PREFIX = 3        # hashes that the rows of a run share
+RUN = 3                 # rows of a run that are all paired with each other
+CELL_BITS = 21          # crowded texts' runs of words are counted in 2**21 cells
 # Pairs rated lower than this are not compared: four standard deviations of a rating below 0.75.
 LEAST_RATING = 0.57
-# Texts that no centre confirms look further, twice: at the best partners of their best partners.
-WIDER, BEST, WIDER_RATING = 2, 10, 0.68
 
 _rng = np.random.default_rng(20)
 _FACTORS = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,24 +97,40 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that follow each other in an order and share the least prefix."""
-    tail = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = (np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint32).reshape(-1, DEPTH),
-                batch.column("order").to_numpy(), batch.column("doc_id").to_numpy())
-        known = 0 if tail is None else len(tail[1])
-        keys, order, ids = rows if tail is None else (np.concatenate(x) for x in zip(tail, rows))
-        found = []
-        for step in range(1, NEIGHBOURS + 1):
-            later = np.arange(max(step, known), len(ids))
-            same = (order[later] == order[later - step]) & (keys[later, :LEAST_PREFIX] == keys[later - step, :LEAST_PREFIX]).all(axis=1)
-            later = later[same]
-            found.append(np.stack([np.minimum(ids[later], ids[later - step]), np.maximum(ids[later], ids[later - step])]))
-        a, b = np.concatenate(found, axis=1)
-        tail = keys[-NEIGHBOURS:], order[-NEIGHBOURS:], ids[-NEIGHBOURS:]
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+    """Pairs of rows of one run, and each crowded row paired with itself.
+
+    A run may go on in the partition before or after, so the rows at either end are repeated: this
+    makes their runs long enough to count as crowded."""
+    def rows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        last = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint32).reshape(-1, DEPTH)[:, :LEAST_PREFIX]
+            keys = np.column_stack([batch.column("order").to_numpy().astype(np.uint32), keys])
+            ids = batch.column("doc_id").to_numpy()
+            if last is None:
+                yield keys[:1].repeat(RUN, axis=0), ids[:1].repeat(RUN)
+            yield keys, ids
+            last = keys[-1:], ids[-1:]
+        if last is not None:
+            yield last[0].repeat(RUN, axis=0), last[1].repeat(RUN)
+
+    keys, ids = np.zeros((0, 1 + LEAST_PREFIX), np.uint32), np.zeros(0, np.int64)
+    for more_keys, more_ids in rows():
+        keys, ids = np.concatenate([keys, more_keys]), np.concatenate([ids, more_ids])
+        crowded = np.zeros(len(ids), bool)
+        long = (keys[RUN:] == keys[:-RUN]).all(axis=1)
+        for k in range(RUN + 1):
+            crowded[k:k + len(long)] |= long
+        at = np.arange(RUN, len(ids) - RUN)     # rows whose whole surroundings are at hand
+        found = [(at[crowded[at]], 0)]
+        for step in range(1, RUN):
+            near = at if step == 1 else at[~crowded[at]]
+            found.append((near[(keys[near] == keys[near + step]).all(axis=1)], step))
+        a, b = (np.concatenate(x) for x in zip(*((ids[i], ids[i + step]) for i, step in found)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        keys, ids = keys[-2 * RUN:], ids[-2 * RUN:]
 
 
 def _ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +145,9 @@ def _ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, bounds in text_blocks(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(bounds) - 1).cast(pa.int64()),
-                                              pa.array([s.tobytes() for s in shingle_sets(data, bounds)], pa.binary())], names=["doc_id", "shingles"])
+            ids, crowded = (batch.column(c).slice(row, len(bounds) - 1) for c in ("doc_id", "crowded"))
+            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), crowded, pa.array([s.tobytes() for s in shingle_sets(data, bounds)], pa.binary())],
+                                             names=["doc_id", "crowded", "shingles"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,20 +172,68 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(_with_values(pairs, sets, "shingles").select("a", "b", "left", "right").mapInArrow(_confirmed, "a long, b long"), "near_links")
 
 
-def _rate(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+def _rate(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return (_with_values(pairs, classes, "signature").select("a", "b", "left", "right")
-            .mapInArrow(_ratings, "a long, b long, rating double").where(F.col("rating") >= least))
+            .mapInArrow(_ratings, "a long, b long, rating double").where(F.col("rating") >= LEAST_RATING))
 
 
-def _wider(rated: DataFrame, alone: DataFrame, classes: DataFrame) -> DataFrame:
-    """rated, with pairs of each lone text and the best partners of its best partners added."""
-    both = rated.unionByName(rated.select(F.col("b").alias("a"), F.col("a").alias("b"), "rating"))
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("rating"), "b"))
-    best = stored(both.withColumn("place", place).where(F.col("place") <= BEST).select("a", "b"), "near_best")
-    onward = best.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    reached = alone.select(F.col("doc_id").alias("a")).join(best, "a").join(onward, "b").where("a <> c")
-    new = reached.select(F.least("a", "c").alias("a"), F.greatest("a", "c").alias("b")).distinct().join(rated, ["a", "b"], "left_anti")
-    return stored(rated.unionByName(_rate(new, classes, WIDER_RATING)), "near_rated")
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many hashes of the sets fall into each cell."""
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for batch in batches:
+        for x in batch.column("shingles"):
+            np.add.at(counts, np.frombuffer(x.as_buffer(), np.uint64) >> np.uint64(64 - CELL_BITS), 1)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], names=["cell", "n"])
+
+
+def _rarest(levels: np.ndarray):
+    """The first hashes of each set, rarest first: as many as must hold one of any linked set.
+
+    The hashes from one place on bound what two sets can share if that place is the first they
+    have in common. So they also bound the size of the other set: `most`."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, x in zip(batch.column("doc_id").to_pylist(), batch.column("shingles")):
+                hashes = np.frombuffer(x.as_buffer(), np.uint64)
+                level = levels[hashes >> np.uint64(64 - CELL_BITS)].astype(np.uint64)
+                size = len(hashes)
+                first = np.sort((level << np.uint64(56)) | (hashes & np.uint64((1 << 56) - 1)))[:size + 1 - -(-PERCENT * size // 100)]
+                most = (100 + PERCENT) * (size - np.arange(len(first))) // PERCENT - size
+                yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64)), pa.array(np.full(len(first), doc_id)),
+                                                  pa.array(np.full(len(first), size)), pa.array(most)], names=["shingle", "doc_id", "size", "most"])
+    return rarest
+
+
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """sets(doc_id, shingles) to (shingle, doc_id, size, most) for the rarest shingles of each set."""
+    counts = sets.mapInArrow(_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
+    common = counts.select("cell", F.least(F.lit(255), F.floor(4 * F.log2("n"))).cast("int").alias("level")).toArrow()
+    levels = np.zeros(1 << CELL_BITS, np.uint8)
+    levels[common.column("cell").to_numpy()] = common.column("level").to_numpy()
+    return stored(sets.mapInArrow(_rarest(levels), "shingle long, doc_id long, size long, most long"), "near_rarest")
+
+
+def _across(rarest: DataFrame, groups: DataFrame, members: bool) -> DataFrame:
+    """Pairs of texts from different groups(node, component) that may be linked: all of them, or
+    without members one pair for each shingle that two groups share."""
+    rows = rarest.join(groups, rarest.doc_id == groups.node, "left").select(*rarest.columns, F.coalesce("component", "doc_id").alias("component"))
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.min("size").alias("smallest"))
+    rows = stored(rows.join(shared.where("first < last"), "shingle").where("most >= smallest").select(rows.columns), "near_shared")
+
+    # Groups meet first, so that the members of one group are never paired with each other.
+    held = rows.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("most").alias("most"), F.max_by("doc_id", "most").alias("best"))
+    held = stored(held, "near_held")
+    side = lambda node: held.select("shingle", *(F.col(c).alias(f"{c}_{node}") for c in ("component", "least", "most", "best")))
+    met = side("a").join(side("b"), "shingle").where("component_a < component_b and most_a >= least_b and most_b >= least_a")
+    if members:
+        member = lambda node: rows.select("shingle", F.col("component").alias(f"component_{node}"), F.col("doc_id").alias(node),
+                                          F.col("size").alias(f"size_{node}"), F.col("most").alias(f"reach_{node}"))
+        pairs = (met.join(member("a"), ["shingle", "component_a"]).where("reach_a >= least_b and most_b >= size_a")
+                 .join(member("b"), ["shingle", "component_b"]).where("reach_a >= size_b and reach_b >= size_a"))
+    else:
+        pairs = met.select(F.col("best_a").alias("a"), F.col("best_b").alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -173,11 +241,14 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     keys = classes.select("doc_id", "signature").mapInArrow(_keys, "`order` int, key binary, doc_id long")
     ordered = keys.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
     found = stored(ordered.mapInArrow(_neighbours, "a long, b long").distinct(), "near_candidates")
-    rated = stored(_rate(found, classes, LEAST_RATING), "near_rated")
+    rated = stored(_rate(found.where("a < b"), classes), "near_rated")
     ends = rated.select(F.explode(F.array("a", "b")).alias("doc_id"), "rating")
     nodes = stored(ends.groupBy("doc_id").agg(F.avg("rating").alias("rating")), "near_nodes")
-    wanted = nodes.select("doc_id").join(docs.select("doc_id", "text"), "doc_id")
-    sets = stored(wanted.mapInArrow(_sets, "doc_id long, shingles binary"), "near_sets")
+    crowded = found.where("a = b").select(F.col("a").alias("doc_id"), F.lit(True).alias("crowded"))
+    wanted = nodes.select("doc_id", F.lit(False).alias("crowded")).union(crowded).groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    # Stored first: while these ids are few, the texts need no shuffle.
+    wanted = stored(wanted, "near_wanted").join(docs.select("doc_id", "text"), "doc_id")
+    sets = stored(wanted.mapInArrow(_sets, "doc_id long, crowded boolean, shingles binary"), "near_sets")
 
     # The most central member of each likely group: its average rating is the highest.
     likely = connected_components(rated.where(F.col("rating") >= PERCENT / 100))
@@ -189,16 +260,15 @@ def near_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     hub = _confirm(spokes.select("a", "b"), sets)
     # A member that its centre confirms stands with it; every other one stands alone.
     at = stored(spokes.join(hub, ["a", "b"]).select("doc_id", "centre"), "near_hubs")
-    alone = stored(nodes.join(at, "doc_id", "left_anti").join(centres, nodes.doc_id == centres.centre, "left_anti").select("doc_id"), "near_alone")
-    for _ in range(WIDER):
-        rated = _wider(rated, alone, classes)
     apart = (rated.join(at.select(F.col("doc_id").alias("a"), F.col("centre").alias("of_a")), "a", "left")
              .join(at.select(F.col("doc_id").alias("b"), F.col("centre").alias("of_b")), "b", "left")
-             .select("a", "b", F.coalesce("of_a", "a").alias("of_a"), F.coalesce("of_b", "b").alias("of_b")).where("of_a <> of_b"))
-    # A text near the edge of a group may be close to its centre alone, so that pair is compared too.
-    tried = F.explode(F.array(*(F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")) for x, y in (("a", "b"), ("of_a", "b"), ("a", "of_b"))))).alias("pair")
-    apart = apart.select(tried).select("pair.*").where("a <> b").distinct()
-    return hub.unionByName(_confirm(apart, sets))
+             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    links = hub.unionByName(_confirm(apart, sets))
+    rarest = _rarest_shingles(sets.where("crowded"))
+    # The members with the fewest rare shingles connect most groups, which leaves few pairs to the full join.
+    for members in (False, True):
+        links = links.unionByName(_confirm(_across(rarest, connected_components(links), members), sets))
+    return links
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

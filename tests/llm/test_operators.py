@@ -97,6 +97,17 @@ def test_near_duplicates(docs, rows, nothing):
     assert near_duplicates.group_near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_texts_on_one_template(spark):
+    """Texts that share a template are 0.71 alike; made-up partners of a few of them reach 0.77."""
+    rng = random.Random(7)
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    template = own(174)
+    texts = [template + own(34) for _ in range(3_000)]
+    texts += [text[:-27] + own(27) for text in texts[:80]]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.where("not kept").collect()} == {3_000 + i: i for i in range(80)}
+
+
 def test_bpe_round_trip(docs, rows, nothing):
     ranks = bpe.read_ranks(tokenizer_file(RANKS))
     encoding = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
