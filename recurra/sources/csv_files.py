@@ -24,15 +24,18 @@ def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
         F.max("file_modification_time").cast("timestamp_ntz").alias("landed_at"))
 
 
-def scan_csv(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
-    """Rows of CSV files that share one header, every column as text, with src_file and line_no.
+def scan_csv(spark: SparkSession, folder: str, entity: str, width: int) -> DataFrame:
+    """Data rows of an entity's CSV files under folder, with path, src_file and line_no. Their first `width`
+    values are in an array of text named `cells`, in file order.
 
     Quoted values may hold commas, quotes and line breaks, so a file is read by one task. Spark keeps
     no line numbers for CSV: line_no grows in file order, but has gaps where a task reads several files."""
-    schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in header)
-    rows = spark.read.options(**OPTIONS).schema(schema).csv(paths)
+    cells = [f"_{i}" for i in range(width)]
+    rows = (spark.read.options(**OPTIONS).option("recursiveFileLookup", True).option("pathGlobFilter", f"{entity}_*.csv")
+            .schema(", ".join(f"{c} string" for c in cells)).csv(folder))
     position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33) + 1
-    return rows.select("*", F.col("_metadata.file_name").alias("src_file"), position.alias("line_no"))
+    return rows.select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("path"),
+                       F.col("_metadata.file_name").alias("src_file"), position.alias("line_no"))
 
 
 def land_csv(spark: SparkSession, folder: str, target: str) -> str:
@@ -40,23 +43,22 @@ def land_csv(spark: SparkSession, folder: str, target: str) -> str:
 
     A file belongs to the entity that its name begins with (customers_, subscriptions_, feedbacks_).
     Its values go to the columns that its own header names: the order does not matter, columns that
-    are not expected are ignored, and missing ones are null. Files are read together with all others
-    that have the same header, so the number of reads depends on the layouts in use, not on the files."""
+    are not expected are ignored, and missing ones are null. An entity's files are read together, each row
+    by the places that its file's header gives, so neither layouts nor files add reads of their own."""
     out = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
     known = F.coalesce(*[F.when(F.startswith("file_name", F.lit(f"{e}_")), F.lit(e)) for e in ENTITIES])
     csv_headers(spark, folder).withColumn("entity", known).where(F.col("entity").isNotNull()).write.parquet(f"{out}/headers")
     files = spark.read.parquet(f"{out}/headers")
-    layouts: dict[tuple[str, str], list[str]] = {}
-    for f in files.select("entity", "header", "path").orderBy("path").toLocalIterator():     # names, not rows
-        layouts.setdefault((f["entity"], f["header"]), []).append(f["path"])
-    names = {key: [n.strip() for n in next(csv.reader([key[1]]), [])] for key in layouts}
+    layouts = {(f["entity"], f["header"]): _unique([n.strip() for n in next(csv.reader([f["header"]]), [])])
+               for f in files.select("entity", "header").distinct().collect()}
     for name, ent in ENTITIES.items():
-        landing = spark.createDataFrame([], ", ".join(f"{c} string" for c in ent.columns) + ", src_file string, line_no long")
-        for key, paths in layouts.items():
-            if key[0] == name:
-                rows = scan_csv(spark, paths, _unique(names[key]))
-                landing = landing.unionByName(rows.select(*[c for c in landing.columns if c in rows.columns]), allowMissingColumns=True)
-        landing.write.parquet(f"{out}/{ent.landing_table}.parquet")
+        headers = {header: names for (entity, header), names in layouts.items() if entity == name}
+        places = spark.createDataFrame([(header, [names.index(c) if c in names else None for c in ent.columns]) for header, names in headers.items()],
+                                       "header string, places array<int>")
+        of_file = files.where(F.col("entity") == name).join(F.broadcast(places), "header").select("path", "places")
+        rows = scan_csv(spark, folder, name, max([1, *map(len, headers.values())])).join(F.broadcast(of_file), "path")     # a row for each file
+        rows.select(*[F.get("cells", F.col("places")[i]).alias(c) for i, c in enumerate(ent.columns)],
+                    "src_file", "line_no").write.parquet(f"{out}/{ent.landing_table}.parquet")
     plain = F.regexp_replace("header", '"', "")
     files.select("file_name", "entity", plain.alias("header"), "landed_at").write.parquet(f"{out}/extract_files.parquet")
     return out
@@ -67,6 +69,6 @@ def _unique(header: list[str]) -> list[str]:
     seen: set[str] = set()
     out = []
     for i, name in enumerate(header):
-        out.append(name if name and name.lower() not in seen and name not in ("src_file", "line_no") else f"__{i}")
+        out.append(name if name and name.lower() not in seen else f"__{i}")
         seen.add(name.lower())
     return out

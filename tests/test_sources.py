@@ -7,7 +7,7 @@ import pytest
 
 from recurra.operators import keep_latest
 from recurra.plans.quality import check_source_files_job
-from recurra.sources import land_csv, read_landing, read_table, to_bronze, write_table
+from recurra.sources import land_csv, read_landing, read_table, scan_csv, to_bronze, write_table
 from recurra.sources.tables import Loads
 
 
@@ -39,6 +39,14 @@ def test_csv_values_go_to_the_columns_of_their_own_header(spark, scratch):
     assert read_landing(spark, landed, "feedbacks").count() == 0
 
 
+def test_csv_files_with_different_headers_are_read_together(spark, scratch):
+    for name, text in {"customers_1.csv": "a,b\n1,2\n", "customers_2.csv": "b,c,a\n2,3,1\n", "feedbacks_1.csv": "a\n9\n"}.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+    rows = scan_csv(spark, scratch, "customers", 3)
+    assert {r.src_file: r.cells for r in rows.collect()} == {"customers_1.csv": ["1", "2", None], "customers_2.csv": ["2", "3", "1"]}
+
+
 def test_replaced_tables_keep_their_old_folders(spark, scratch):
     root = f"{scratch}/wh"
     first = write_table(spark.range(3), root, "t")
